@@ -53,5 +53,5 @@ def rebalance(df: DataFrame, p: int) -> DataFrame:
     ).select("_pid", "_start")
     indexed = keyed.join(F.broadcast(offsets), "_pid")
     targets = _hash_targets(spark, p)
-    lookup = F.element_at(F.array(*[F.lit(t) for t in targets]), (F.pmod(F.col("_start") + F.col("_local"), F.lit(p)) + 1).cast("int"))
+    lookup = F.element_at(F.array(*[F.lit(t).cast("bigint") for t in targets]), (F.pmod(F.col("_start") + F.col("_local"), F.lit(p)) + 1).cast("int"))
     return indexed.withColumn("_target", lookup).repartition(p, "_target").drop("_pid", "_mid", "_local", "_start", "_target")
