@@ -23,14 +23,16 @@ def dedup_topic(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(["partition", "offset"])
 
 
-def parse_person_lines(topic: DataFrame, trim: bool = True) -> DataFrame:
+def parse_person_lines(topic: DataFrame, trim: bool = True, deduplicate: bool = True) -> DataFrame:
     """Parse each distinct non-empty topic value into typed person fields.
 
     Columns: partition, offset, ts, name, age, height, gender, error.  ``error``
     is ``fields`` (fewer than four fields), ``age`` or ``height`` (not a 32-bit
     integer), else null; on error the person fields are null.
     """
-    rows = dedup_topic(topic.select("partition", "offset", "ts", "value"))
+    rows = topic.select("partition", "offset", "ts", "value")
+    if deduplicate:
+        rows = dedup_topic(rows)
     rows = rows.where(F.col("value").isNotNull() & (F.col("value") != ""))
     parts = split_fields(F.col("value"))
 
@@ -61,9 +63,9 @@ def parse_person_lines(topic: DataFrame, trim: bool = True) -> DataFrame:
     )
 
 
-def person_records(topic: DataFrame, trim: bool = True) -> DataFrame:
+def person_records(topic: DataFrame, trim: bool = True, deduplicate: bool = True) -> DataFrame:
     """The good rows of :func:`parse_person_lines` (quarantine excluded)."""
-    return parse_person_lines(topic, trim).where(F.col("error").isNull()).drop("error")
+    return parse_person_lines(topic, trim, deduplicate).where(F.col("error").isNull()).drop("error")
 
 
 def classify(records: DataFrame) -> DataFrame:
