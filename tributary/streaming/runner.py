@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,3 +64,28 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
             raise ValueError(f"no committed output in {folder}")
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*[f"{folder}/batch={b}" for b in ids])
+
+
+def run_until_idle(stream: DataFrame, folder: str, handler, max_empty_polls: int = 120,
+                   poll_seconds: float = 1.0) -> None:
+    """Keep a consumer running, polling every ``poll_seconds``; stop after
+    ``max_empty_polls`` consecutive polls that brought no rows.
+
+    Only the query's progress reports are read on the driver, never data.
+    """
+    query = (stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(processingTime=f"{poll_seconds} seconds").foreachBatch(handler).start())
+    empty, seen = 0, None
+    try:
+        while query.isActive and empty < max_empty_polls:
+            time.sleep(poll_seconds)
+            progress = query.lastProgress
+            if progress is None or progress.get("batchId") == seen:
+                empty += 1
+                continue
+            seen = progress.get("batchId")
+            empty = empty + 1 if progress.get("numInputRows", 0) == 0 else 0
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
