@@ -40,7 +40,7 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None)
     n = buckets or default_buckets(df)
     probe = df.select(_numeric(df, order_col).alias("_q")).where(F.col("_q").isNotNull())
     cuts = probe.approxQuantile("_q", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(cuts) or {0.0}) + [float("inf")]
     staged = df.withColumn("_q", F.coalesce(_numeric(df, order_col), F.lit(float("-inf"))))
     bucketizer = Bucketizer(splits=splits, inputCol="_q", outputCol=BUCKET, handleInvalid="keep")
     return bucketizer.transform(staged).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_q")
@@ -95,3 +95,35 @@ def _drop_right_keys(joined: DataFrame, right: DataFrame, cols: list[str]) -> Da
     for c in cols:
         joined = joined.drop(right[c])
     return joined
+
+
+def prefix_before(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, Column, str]],
+                  buckets: int | None = None) -> DataFrame:
+    """Exclusive prefix aggregates per key: for each row, over the earlier rows of its key.
+
+    ``specs`` lists (output name, column, 'max' | 'sum').  A 'max' over a
+    ``struct(seq, value)`` that is null except on events gives the latest event
+    before the row.  Computed over quantile ranges of ``order[0]`` like
+    :func:`running_count`, so a hot key is spread over many tasks.
+    """
+    fns = {"max": F.max, "sum": F.sum}
+    staged = df
+    for out, col, _ in specs:
+        staged = staged.withColumn(f"_v_{out}", col)
+    staged = with_range_bucket(staged, order[0], buckets)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    for out, _, fn in specs:
+        staged = staged.withColumn(f"_l_{out}", fns[fn](f"_v_{out}").over(local))
+    carry = staged.groupBy(*keys, BUCKET).agg(*[fns[fn](f"_v_{out}").alias(f"_b_{out}") for out, _, fn in specs])
+    across = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    for out, _, fn in specs:
+        carry = carry.withColumn(f"_c_{out}", fns[fn](f"_b_{out}").over(across)).drop(f"_b_{out}")
+    joined = staged.join(carry, on=_null_safe(staged, carry, keys + [BUCKET]), how="inner")
+    joined = _drop_right_keys(joined, carry, keys + [BUCKET])
+    for out, _, fn in specs:
+        if fn == "max":
+            value = F.greatest(f"_c_{out}", f"_l_{out}")
+        else:
+            value = F.coalesce(F.col(f"_c_{out}"), F.lit(0)) + F.coalesce(F.col(f"_l_{out}"), F.lit(0))
+        joined = joined.withColumn(out, value).drop(f"_v_{out}", f"_l_{out}", f"_c_{out}")
+    return joined.drop(BUCKET)
