@@ -19,6 +19,40 @@ from pyspark.sql import functions as F
 from tributary.operators.ordered import BUCKET, with_range_bucket
 
 
+def _walk_runs(batches: Iterator[pd.DataFrame], group_cols: list[str], fold, merge, names: list[str]):
+    """Fold runs of equal ``group_cols`` in key-sorted batches; a run may span batches.
+
+    Each piece of a run is folded on its own and merged with the run's carried
+    partial, so memory holds one batch and one partial, however long the run.
+    """
+    carry_key, carry = None, None
+
+    def keyed(key, part):
+        part = part.copy()
+        for col, value in zip(reversed(group_cols), reversed(key)):
+            part.insert(0, col, value)
+        return part
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        marks = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), "\0null")
+        run = (marks != marks.shift()).any(axis=1).cumsum()
+        out = []
+        for _, piece in pdf.groupby(run, sort=False):
+            key = tuple(piece[c].iloc[0] for c in group_cols)
+            part = fold(piece.reset_index(drop=True))
+            if carry is not None and key == carry_key:
+                part = merge(pd.concat([carry, part], ignore_index=True))
+            elif carry is not None:
+                out.append(keyed(carry_key, carry))
+            carry_key, carry = key, part
+        if out:
+            yield pd.concat(out, ignore_index=True)[names]
+    if carry is not None:
+        yield keyed(carry_key, carry)[names]
+
+
 def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame], pd.DataFrame],
                 merge: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                 order: list[str] | None = None, buckets: int | None = None) -> DataFrame:
@@ -28,51 +62,35 @@ def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame], p
     Together they must be associative: merging the folds of consecutive parts
     gives the fold of all rows.
 
-    Without ``order`` each task first folds its own rows per key, Arrow batch by
-    batch (a combiner); with ``order`` the rows are cut into ranges of the
-    order and each (key, range) is folded in order.  The partial results of a
-    key are then folded once more, in range order.
+    Without ``order`` each task first folds its own rows per key (a combiner);
+    with ``order`` the rows are cut into ranges of the order, and each (key,
+    range) run is folded in order.  The partial results are then shuffled by key,
+    sorted by range, and merged per key.  Both levels walk key-sorted partitions
+    with ``mapInPandas``, so a group is never gathered in one place.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_schema = [f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
+    value_names = [f.strip().split()[0] for f in schema.split(",")]
     if order:
         staged = with_range_bucket(df, order[0], buckets)
-        key_cols = keys + [BUCKET]
+        first_cols = keys + [BUCKET]
+        sorted_rows = staged.repartition(n, *first_cols).sortWithinPartitions(*first_cols, *order)
+        partial_schema = ", ".join(key_schema + [f"{BUCKET} int", schema])
+        partials = sorted_rows.mapInPandas(
+            lambda it: _walk_runs(it, first_cols, fold, merge, first_cols + value_names), partial_schema)
+        rank = [BUCKET]
+    else:
+        sorted_rows = df.sortWithinPartitions(*keys)
+        partials = sorted_rows.mapInPandas(
+            lambda it: _walk_runs(it, keys, fold, merge, keys + value_names), ", ".join(key_schema + [schema]))
+        rank = []
+    regrouped = partials.repartition(n, *keys).sortWithinPartitions(*keys, *rank)
 
-        def first(pdf: pd.DataFrame) -> pd.DataFrame:
-            out = fold(pdf.sort_values(order, kind="stable").drop(columns=[BUCKET]))
-            for k in reversed(key_cols):
-                out.insert(0, k, pdf[k].iloc[0])
-            return out
+    def merge_only(pdf: pd.DataFrame) -> pd.DataFrame:
+        return merge(pdf[value_names].reset_index(drop=True))
 
-        partials = staged.groupBy(*key_cols).applyInPandas(first, ", ".join(key_schema + [f"{BUCKET} int", schema]))
-        rank = BUCKET
-    else:
-        def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            held: dict = {}
-            for pdf in batches:
-                for key, rows in pdf.groupby(keys, sort=False, dropna=False):
-                    part = fold(rows)
-                    held[key] = merge(pd.concat([held[key], part], ignore_index=True)) if key in held else part
-            out = []
-            for key, part in held.items():
-                key = key if isinstance(key, tuple) else (key,)
-                for k, v in zip(reversed(keys), reversed(key)):
-                    part.insert(0, k, v)
-                out.append(part)
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-        partials = df.mapInPandas(combine, ", ".join(key_schema + [schema]))
-        rank = None
-
-    def second(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values(rank, kind="stable") if rank else pdf
-        out = merge(rows.drop(columns=[c for c in keys + ([rank] if rank else [])]).reset_index(drop=True))
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
-
-    return partials.groupBy(*keys).applyInPandas(second, ", ".join(key_schema + [schema]))
+    return regrouped.mapInPandas(lambda it: _walk_runs(it, keys, merge_only, merge, keys + value_names),
+                                 ", ".join(key_schema + [schema]))
 
 
 def keyed_steps(df: DataFrame, key: str, order: list[str], step: Callable, schema: str,
