@@ -71,20 +71,17 @@ def run_until_idle(stream: DataFrame, folder: str, handler, max_empty_polls: int
     """Keep a consumer running, polling every ``poll_seconds``; stop after
     ``max_empty_polls`` consecutive polls that brought no rows.
 
-    Only the query's progress reports are read on the driver, never data.
+    Only the query status is read on the driver, never data.
     """
     query = (stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(processingTime=f"{poll_seconds} seconds").foreachBatch(handler).start())
-    empty, seen = 0, None
+    empty = 0
     try:
         while query.isActive and empty < max_empty_polls:
             time.sleep(poll_seconds)
-            progress = query.lastProgress
-            if progress is None or progress.get("batchId") == seen:
-                empty += 1
-                continue
-            seen = progress.get("batchId")
-            empty = empty + 1 if progress.get("numInputRows", 0) == 0 else 0
+            status = query.status
+            idle = not status["isTriggerActive"] and status["message"].startswith("Waiting for data")
+            empty = empty + 1 if idle else 0
     finally:
         query.stop()
     if query.exception() is not None:
