@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.analysis import analyze
+from tributary.functions.rows import keep_rows
+from tributary.operators.dedup import drop_copies
 
 TEXT_FIELDS = ["id", "title", "content"]
 
@@ -26,8 +28,9 @@ def stored_documents(store: DataFrame) -> DataFrame:
     Columns: index_name, doc_id, version, source, v (the parsed variant), and
     one string column per text field: ``id`` only when it is a JSON string.
     """
-    docs = store.dropDuplicates(["index_name", "doc_id"]).withColumn("v", F.try_parse_json("source"))
-    docs = docs.where(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
+    docs = drop_copies(store.select("index_name", "doc_id", "version", "source"), ["index_name", "doc_id"])
+    docs = docs.withColumn("v", F.try_parse_json("source"))
+    docs = keep_rows(docs, F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
     return docs.select(
         "index_name", "doc_id", "version", "source", "v",
         F.when(field_type(F.col("v"), "id") == "STRING", F.try_variant_get("v", "$.id", "string")).alias("id"),

@@ -38,8 +38,11 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None)
     ``order_col`` share a bucket, and buckets rise with ``order_col``.
     """
     n = buckets or default_buckets(df)
-    probe = df.select(_numeric(df, order_col).alias("_q")).where(F.col("_q").isNotNull())
-    cuts = probe.approxQuantile("_q", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    cuts = []
+    if n > 1:
+        fractions = F.array(*[F.lit(i / n) for i in range(1, n)])
+        row = df.select(F.percentile_approx(_numeric(df, order_col), fractions, max(10000, 40 * n)).alias("q")).first()
+        cuts = [c for c in (row["q"] or []) if c is not None]
     splits = [float("-inf")] + sorted(set(cuts) or {0.0}) + [float("inf")]
     staged = df.withColumn("_q", F.coalesce(_numeric(df, order_col), F.lit(float("-inf"))))
     bucketizer = Bucketizer(splits=splits, inputCol="_q", outputCol=BUCKET, handleInvalid="keep")
@@ -48,53 +51,30 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None)
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "running_count",
                   buckets: int | None = None) -> DataFrame:
-    """Number each row 1, 2, 3, ... within its key, in ``order`` (inclusive count)."""
+    """Number each row 1, 2, 3, ... within its key, in ``order`` (inclusive count).
+
+    Key columns must not be null.  The per-bucket sizes are aggregated from the
+    windowed rows, which are already partitioned by (key, bucket), so the
+    windowed rows are shuffled once and the carry table is small.
+    """
     staged = with_range_bucket(df, order[0], buckets)
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    staged = staged.withColumn("_local", F.row_number().over(local))
+    windowed = staged.withColumn("_local", F.row_number().over(local))
     carry = (
-        staged.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_before",
-            F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(BUCKET)
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
+        windowed.groupBy(*keys, BUCKET).agg(F.max("_local").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .drop("_n")
     )
-    joined = staged.join(carry, on=_null_safe(staged, carry, keys + [BUCKET]), how="inner")
-    joined = _drop_right_keys(joined, carry, keys + [BUCKET])
-    return joined.withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_before", "_local", BUCKET)
+    joined = windowed.join(carry, keys + [BUCKET], "left")
+    return joined.withColumn(out, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
+        "_before", "_local", BUCKET)
 
 
 def previous_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
                  buckets: int | None = None) -> DataFrame:
     """For each row, the greatest ``value`` among earlier rows of its key (null for the first)."""
-    staged = with_range_bucket(df, order[0], buckets)
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_local", F.max(value).over(local))
-    carry = (
-        staged.groupBy(*keys, BUCKET).agg(F.max(value).alias("_m"))
-        .withColumn("_before", F.max("_m").over(Window.partitionBy(*keys).orderBy(BUCKET)
-                                                 .rowsBetween(Window.unboundedPreceding, -1)))
-        .drop("_m")
-    )
-    joined = staged.join(carry, on=_null_safe(staged, carry, keys + [BUCKET]), how="inner")
-    joined = _drop_right_keys(joined, carry, keys + [BUCKET])
-    return joined.withColumn(out, F.greatest("_before", "_local")).drop("_before", "_local", BUCKET)
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _drop_right_keys(joined: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined
+    return prefix_before(df, keys, order, [(out, F.col(value), "max")], buckets)
 
 
 def prefix_before(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, Column, str]],
@@ -104,26 +84,29 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], specs: list[
     ``specs`` lists (output name, column, 'max' | 'sum').  A 'max' over a
     ``struct(seq, value)`` that is null except on events gives the latest event
     before the row.  Computed over quantile ranges of ``order[0]`` like
-    :func:`running_count`, so a hot key is spread over many tasks.
+    :func:`running_count`, so a hot key is spread over many tasks.  Key columns
+    must not be null.
     """
     fns = {"max": F.max, "sum": F.sum}
     staged = df
     for out, col, _ in specs:
         staged = staged.withColumn(f"_v_{out}", col)
     staged = with_range_bucket(staged, order[0], buckets)
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    before_row = local.rowsBetween(Window.unboundedPreceding, -1)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for out, _, fn in specs:
-        staged = staged.withColumn(f"_l_{out}", fns[fn](f"_v_{out}").over(local))
-    carry = staged.groupBy(*keys, BUCKET).agg(*[fns[fn](f"_v_{out}").alias(f"_b_{out}") for out, _, fn in specs])
+        staged = staged.withColumn(f"_l_{out}", fns[fn](f"_v_{out}").over(before_row))
+        staged = staged.withColumn(f"_t_{out}", fns[fn](f"_v_{out}").over(whole))
+    carry = staged.groupBy(*keys, BUCKET).agg(*[F.first(f"_t_{out}").alias(f"_b_{out}") for out, _, _ in specs])
     across = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     for out, _, fn in specs:
         carry = carry.withColumn(f"_c_{out}", fns[fn](f"_b_{out}").over(across)).drop(f"_b_{out}")
-    joined = staged.join(carry, on=_null_safe(staged, carry, keys + [BUCKET]), how="inner")
-    joined = _drop_right_keys(joined, carry, keys + [BUCKET])
+    joined = staged.join(carry, keys + [BUCKET], "left")
     for out, _, fn in specs:
         if fn == "max":
             value = F.greatest(f"_c_{out}", f"_l_{out}")
         else:
             value = F.coalesce(F.col(f"_c_{out}"), F.lit(0)) + F.coalesce(F.col(f"_l_{out}"), F.lit(0))
-        joined = joined.withColumn(out, value).drop(f"_v_{out}", f"_l_{out}", f"_c_{out}")
+        joined = joined.withColumn(out, value).drop(f"_v_{out}", f"_l_{out}", f"_t_{out}", f"_c_{out}")
     return joined.drop(BUCKET)

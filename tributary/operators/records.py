@@ -13,6 +13,8 @@ from pyspark.sql.types import BooleanType
 
 from tributary.functions.parsing import java_trim, parse_int32, split_fields
 from tributary.functions.render import render_person
+from tributary.functions.rows import keep_rows
+from tributary.operators.dedup import drop_copies
 
 RECORD_ORDER = ["ts", "partition", "offset"]
 PERSON_FIELDS = ["name", "age", "height", "gender"]
@@ -20,7 +22,7 @@ PERSON_FIELDS = ["name", "age", "height", "gender"]
 
 def dedup_topic(topic: DataFrame) -> DataFrame:
     """One row per (partition, offset): redelivered copies removed."""
-    return topic.dropDuplicates(["partition", "offset"])
+    return drop_copies(topic, ["partition", "offset"])
 
 
 def parse_person_lines(topic: DataFrame, trim: bool = True, deduplicate: bool = True) -> DataFrame:
@@ -64,8 +66,14 @@ def parse_person_lines(topic: DataFrame, trim: bool = True, deduplicate: bool =
 
 
 def person_records(topic: DataFrame, trim: bool = True, deduplicate: bool = True) -> DataFrame:
-    """The good rows of :func:`parse_person_lines` (quarantine excluded)."""
-    return parse_person_lines(topic, trim, deduplicate).where(F.col("error").isNull()).drop("error")
+    """The good rows of :func:`parse_person_lines` (quarantine excluded).
+
+    The good rows are kept by exploding a one-element array (empty on error)
+    rather than by a filter (see :func:`tributary.functions.rows.keep_rows`), so
+    each line is parsed once.
+    """
+    parsed = parse_person_lines(topic, trim, deduplicate)
+    return keep_rows(parsed, F.col("error").isNull()).drop("error")
 
 
 def classify(records: DataFrame) -> DataFrame:

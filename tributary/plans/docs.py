@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.rows import keep_rows
 from tributary.operators import docwrites, documents
 from tributary.operators.ordered import running_count
 from tributary.session import run_folder
@@ -120,7 +121,7 @@ def doc_bulk(spark: SparkSession, root: str) -> DataFrame:
 def doc_get(spark: SparkSession, root: str) -> DataFrame:
     """Stored document (found, version, source) for every address named by a write request."""
     probes = _writes(spark, root).select(*KEY).distinct()
-    stored = _store(spark, root).dropDuplicates(KEY).select(*KEY, "version", "source", F.lit(True).alias("_hit"))
+    stored = _store(spark, root).select(*KEY, "version", "source").distinct().withColumn("_hit", F.lit(True))
     joined = probes.join(stored, KEY, "left")
     return joined.select(*KEY, F.coalesce("_hit", F.lit(False)).alias("found"), "version", "source")
 
@@ -128,13 +129,13 @@ def doc_get(spark: SparkSession, root: str) -> DataFrame:
 def doc_multi_get(spark: SparkSession, root: str) -> DataFrame:
     """The update requests' ids as one list (position by seq); stored ones returned, repeats kept."""
     listed = running_count(_writes(spark, root, "update").select("seq", *KEY), [], ["seq"], out="position")
-    stored = _store(spark, root).dropDuplicates(KEY).select(*KEY, "version", "source")
+    stored = _store(spark, root).select(*KEY, "version", "source").distinct()
     return listed.join(stored, KEY).select("position", *KEY, "version", "source")
 
 
 def doc_mapping(spark: SparkSession, root: str, collection: str = "log") -> DataFrame:
     """Documents of ``collection`` loaded by its mapping: id long, title and content text."""
-    docs = _store(spark, root).where(F.col("index_name") == collection).dropDuplicates(KEY)
+    docs = _store(spark, root).where(F.col("index_name") == collection).select(*KEY, "version", "source").distinct()
     v = F.try_parse_json("source")
     docs = docs.withColumn("_v", v)
     kind = documents.field_type(F.col("_v"), "id")
@@ -151,8 +152,8 @@ def doc_mapping(spark: SparkSession, root: str, collection: str = "log") -> Data
 
 def json_documents(spark: SparkSession, root: str) -> DataFrame:
     """JSON-object sources as typed columns (id as text, title, content, views) and back to JSON."""
-    docs = _store(spark, root).dropDuplicates(KEY).withColumn("_v", F.try_parse_json("source"))
-    docs = docs.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+    docs = _store(spark, root).select(*KEY, "version", "source").distinct().withColumn("_v", F.try_parse_json("source"))
+    docs = keep_rows(docs, F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     id_kind = documents.field_type(F.col("_v"), "id")
     id_text = (F.when(id_kind == "STRING", F.try_variant_get("_v", "$.id", "string"))
                .when(id_kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
@@ -167,13 +168,13 @@ def json_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def join_inner(spark: SparkSession, root: str) -> DataFrame:
     """Write requests joined with their stored documents on (collection, id)."""
-    stored = _store(spark, root).dropDuplicates(KEY).select(*KEY, "version")
+    stored = _store(spark, root).select(*KEY, "version").distinct()
     return _writes(spark, root).join(stored, KEY).select("req_id", *KEY, "op", "version")
 
 
 def join_right_outer(spark: SparkSession, root: str) -> DataFrame:
     """Every write request with the stored id it matches, or 'other'."""
-    stored = _store(spark, root).dropDuplicates(KEY).select(*KEY, "version")
+    stored = _store(spark, root).select(*KEY, "version").distinct()
     w = _writes(spark, root)
     joined = stored.join(w, (stored["index_name"] == w["index_name"]) & (stored["doc_id"] == w["doc_id"]), "right")
     return joined.select("req_id", w["index_name"], w["doc_id"],
@@ -204,4 +205,4 @@ def drop_collection(spark: SparkSession, name: str) -> None:
 def doc_collection(spark: SparkSession, root: str) -> DataFrame:
     """Create a collection table from the stored snapshot and return it."""
     name = f"collection_{uuid.uuid4().hex[:8]}"
-    return create_collection(spark, name, run_folder(spark, name), _store(spark, root).dropDuplicates(KEY))
+    return create_collection(spark, name, run_folder(spark, name), _store(spark, root).select(*KEY, "version", "source").distinct())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.render import render_account
+from tributary.functions.rows import keep_rows
 from tributary.operators import bitmap, lookups
 from tributary.session import run_folder
 from tributary.sources import logs
@@ -171,7 +172,7 @@ def source_log(spark: SparkSession, root: str) -> DataFrame:
 
 def bitmap_contains(spark: SparkSession, root: str) -> DataFrame:
     """Membership of every distinct parsed log source id in the resident-id bitmap."""
-    probes = source_log(spark, root).where(F.col("id").isNotNull()).select(F.col("id").alias("probe")).distinct()
+    probes = keep_rows(source_log(spark, root), F.col("id").isNotNull()).select(F.col("id").alias("probe")).distinct()
     return bitmap.contains(bitmap_build(spark, root), probes)
 
 

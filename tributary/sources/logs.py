@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tributary.functions.parsing import parse_int32, split_fields
 from tributary.functions.render import render_log
+from tributary.functions.rows import keep_rows
+from tributary.operators.dedup import drop_copies
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -16,7 +18,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     trimmed; content is the third field only.  ``error`` is ``fields``, ``id``
     or ``time``; on error the parsed columns are null.
     """
-    rows = lines.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line")
+    rows = drop_copies(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"])
     staged = rows.withColumn("_f", split_fields(F.col("line"))).select(
         "file_name", "line_no", F.size("_f").alias("_n"),
         parse_int32(F.get("_f", 0)).alias("_id"), parse_int32(F.get("_f", 1)).alias("_time"),
@@ -35,6 +37,6 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 def hourly_activity(parsed: DataFrame) -> DataFrame:
     """Per (source id, hour of the week): line count and distinct messages."""
-    good = parsed.where(F.col("error").isNull())
+    good = keep_rows(parsed, F.col("error").isNull())
     return good.groupBy("id", F.floor(F.col("time") / 3600).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("content").alias("messages"))
