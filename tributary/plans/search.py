@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tributary.functions.analysis import analyze, fuzzy_distance, wildcard_to_like
 from tributary.operators import documents
 from tributary.operators.lookups import bounded_broadcast
+from tributary.session import ensure_rdd_checkpoint_dir
 from tributary.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -170,7 +171,8 @@ def search_agg_filters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored_terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(request_id, index_name, field, term) of every scored request, and its hit set."""
+    """(request_id, index_name, field, term) of every scored request's must terms,
+    and the (request_id, index_name, field, term) of its must-not clauses."""
     all_reqs = read_table(spark, root, "search_requests")
 
     def of(kind):
@@ -185,11 +187,10 @@ def _scored_terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
         _request_terms(of("term"), F.col("fields")[0], F.col("query_text"), analysed=False),
     ]
     terms = parts[0]
-    for p in parts[1:]:
-        terms = terms.unionByName(p)
-    hits = (_match_hits(spark, root).unionByName(search_multi_match(spark, root)).unionByName(search_bool(spark, root))
-            .unionByName(search_all_fields(spark, root)).unionByName(search_term(spark, root)))
-    return terms, hits
+    for part in parts[1:]:
+        terms = terms.unionByName(part)
+    excl = of("bool").where(F.col("exclude_field").isNotNull() & F.col("exclude_text").isNotNull())
+    return terms.distinct(), _request_terms(excl, F.col("exclude_field"), F.col("exclude_text"))
 
 
 def search_top_hits(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
@@ -197,30 +198,29 @@ def search_top_hits(spark: SparkSession, root: str, size: int = 10) -> DataFrame
 
     Field score: sum over distinct query terms of idf*tf*(k1+1)/(tf + k1*(1-b+b*dl/avgdl)),
     idf = ln(1 + (N - df + 0.5)/(df + 0.5)); the document takes its best field.
-    The per-request top ``size`` is a row_number filter that Spark runs as a
-    group limit before the shuffle.
+    Hits are the documents the must terms reach, less the must-not matches.
+    The postings table is built once and checkpointed, since scoring, the
+    field statistics and the exclusions all read it.  The per-request top
+    ``size`` is a row_number filter that Spark runs as a group limit before
+    the shuffle.
     """
-    post = postings_table(spark, root)
-    terms, hits = _scored_terms(spark, root)
-    stats = post.groupBy("index_name", "field").agg(
-        F.count(F.lit(1)).alias("_postings"), F.countDistinct("doc_id").alias("N"))
-    per_doc = post.select("index_name", "field", "doc_id", "field_len").distinct().groupBy("index_name", "field").agg(
-        F.avg("field_len").alias("avgdl"))
-    rt = bounded_broadcast(terms)
-    matched = post.join(rt, ["index_name", "field", "term"])
-    df_ = matched.groupBy("request_id", "index_name", "field", "term").agg(F.countDistinct("doc_id").alias("df"))
-    scored = (matched.join(df_, ["request_id", "index_name", "field", "term"])
-              .join(stats.select("index_name", "field", "N"), ["index_name", "field"])
-              .join(per_doc, ["index_name", "field"]))
+    ensure_rdd_checkpoint_dir(spark)
+    post = postings_table(spark, root).checkpoint()
+    terms, excluded_terms = _scored_terms(spark, root)
+    stats = (post.select("index_name", "field", "doc_id", "field_len").distinct()
+             .groupBy("index_name", "field").agg(F.count(F.lit(1)).alias("N"), F.avg("field_len").alias("avgdl")))
+    matched = post.join(bounded_broadcast(terms), ["index_name", "field", "term"])
+    df_ = matched.groupBy("request_id", "index_name", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+    scored = matched.join(df_, ["request_id", "index_name", "field", "term"]).join(stats, ["index_name", "field"])
     idf = F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("field_len") / F.col("avgdl"))
     contrib = idf * F.col("tf") * (K1 + 1) / norm
     field_scores = scored.groupBy("request_id", "doc_id", "field").agg(F.sum(contrib).alias("s"))
     doc_scores = field_scores.groupBy("request_id", "doc_id").agg(F.round(F.max("s"), 6).alias("score"))
-    ranked = hits.join(doc_scores, ["request_id", "doc_id"], "left").withColumn(
-        "score", F.coalesce("score", F.lit(0.0)))
+    excluded = post.join(bounded_broadcast(excluded_terms), ["index_name", "field", "term"]).select(
+        "request_id", "doc_id").distinct()
+    hits = doc_scores.join(excluded, ["request_id", "doc_id"], "left_anti")
     total = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("total_hits"))
     w = Window.partitionBy("request_id").orderBy(F.desc("score"), "doc_id")
-    top = ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
+    top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
     return top.join(total, "request_id").select("request_id", F.col("rank").cast("int"), "doc_id", "score", "total_hits")
-
