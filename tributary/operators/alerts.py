@@ -11,25 +11,26 @@ NOT_STANDARD = "your height is not standard,please be care of yourself"
 CHANGE_BIG = "your height change big,over the range of threshold"
 
 
-def with_previous(records: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+def with_previous(records: DataFrame, key: str, order: list[str], value: str, out: str,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Attach the previous record's ``value`` within ``key`` (null for the first).
 
     Records are numbered per key without a per-key window, then each is joined
     with its predecessor on (key, number); the join key is unique per row, so a
     hot key spreads over all tasks.
     """
-    numbered = running_count(records, [key], order, out="_n")
+    numbered = running_count(records, [key], order, out="_n", bounds_from=bounds_from)
     prev = numbered.select(F.col(key).alias("_pk"), (F.col("_n") + 1).alias("_pn"), F.col(value).alias(out))
     joined = numbered.join(prev, (numbered[key] == prev["_pk"]) & (numbered["_n"] == prev["_pn"]), "left")
     return joined.drop("_pk", "_pn")
 
 
 def height_alerts(records: DataFrame, low: int = 175, high: int = 180, threshold: int = 10,
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Alert when height is outside [low, high], else when it jumps by more than
     ``threshold`` from the name's previous record whose height is positive."""
     order = order or ["ts", "partition", "offset"]
-    staged = with_previous(records, "name", order, "height", "_prev")
+    staged = with_previous(records, "name", order, "height", "_prev", bounds_from)
     out_of_range = (F.col("height") < low) | (F.col("height") > high)
     jump = (F.col("_prev") > 0) & (F.abs(F.col("height").cast("bigint") - F.col("_prev")) > threshold)
     alert = F.when(out_of_range, F.lit(NOT_STANDARD)).when(jump, F.lit(CHANGE_BIG))
@@ -37,10 +38,10 @@ def height_alerts(records: DataFrame, low: int = 175, high: int = 180, threshold
 
 
 def height_alerts_named(records: DataFrame, low: int = 175, high: int = 180, threshold: int = 10,
-                        order: list[str] | None = None) -> DataFrame:
+                        order: list[str] | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Like :func:`height_alerts`, with a first-record case and the name in the message."""
     order = order or ["ts", "partition", "offset"]
-    staged = with_previous(records, "name", order, "height", "_prev")
+    staged = with_previous(records, "name", order, "height", "_prev", bounds_from)
     out_of_range = (F.col("height") < low) | (F.col("height") > high)
     first = F.col("_n") == 1
     alert = (

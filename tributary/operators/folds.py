@@ -55,7 +55,8 @@ def _walk_runs(batches: Iterator[pd.DataFrame], group_cols: list[str], fold, mer
 
 def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame], pd.DataFrame],
                 merge: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                order: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+                order: list[str] | None = None, buckets: int | None = None,
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Fold each group: ``fold`` turns rows into a one-row partial result with the
     columns of ``schema``; ``merge`` turns consecutive partials into one.
 
@@ -72,7 +73,7 @@ def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame], p
     key_schema = [f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
     value_names = [f.strip().split()[0] for f in schema.split(",")]
     if order:
-        staged = with_range_bucket(df, order[0], buckets)
+        staged = with_range_bucket(df, order[0], buckets, bounds_from)
         first_cols = keys + [BUCKET]
         sorted_rows = staged.repartition(n, *first_cols).sortWithinPartitions(*first_cols, *order)
         partial_schema = ", ".join(key_schema + [f"{BUCKET} int", schema])

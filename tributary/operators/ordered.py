@@ -30,18 +30,23 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
+def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``_range_bucket``: the quantile range of ``order_col`` a row falls in.
 
-    Bucket boundaries come from ``approxQuantile`` (one small pass over one
-    column) and are applied by a binary search on the JVM.  Rows with equal
+    Bucket boundaries come from ``percentile_approx`` over ``order_col`` of
+    ``bounds_from`` (default ``df``) and are applied by a binary search on the
+    JVM.  Any rising boundaries give correct results; good ones only balance
+    the buckets, so a raw input table (one pruned column) can stand in for a
+    derived ``df`` and spare a pass over its whole lineage.  Rows with equal
     ``order_col`` share a bucket, and buckets rise with ``order_col``.
     """
     n = buckets or default_buckets(df)
     cuts = []
     if n > 1:
+        source = bounds_from if bounds_from is not None else df
         fractions = F.array(*[F.lit(i / n) for i in range(1, n)])
-        row = df.select(F.percentile_approx(_numeric(df, order_col), fractions, max(10000, 40 * n)).alias("q")).first()
+        row = source.select(F.percentile_approx(_numeric(source, order_col), fractions, max(10000, 40 * n)).alias("q")).first()
         cuts = [c for c in (row["q"] or []) if c is not None]
     splits = [float("-inf")] + sorted(set(cuts) or {0.0}) + [float("inf")]
     staged = df.withColumn("_q", F.coalesce(_numeric(df, order_col), F.lit(float("-inf"))))
@@ -50,14 +55,14 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "running_count",
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Number each row 1, 2, 3, ... within its key, in ``order`` (inclusive count).
 
     Key columns must not be null.  The per-bucket sizes are aggregated from the
     windowed rows, which are already partitioned by (key, bucket), so the
     windowed rows are shuffled once and the carry table is small.
     """
-    staged = with_range_bucket(df, order[0], buckets)
+    staged = with_range_bucket(df, order[0], buckets, bounds_from)
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     windowed = staged.withColumn("_local", F.row_number().over(local))
     carry = (
@@ -72,13 +77,13 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "
 
 
 def previous_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """For each row, the greatest ``value`` among earlier rows of its key (null for the first)."""
-    return prefix_before(df, keys, order, [(out, F.col(value), "max")], buckets)
+    return prefix_before(df, keys, order, [(out, F.col(value), "max")], buckets, bounds_from)
 
 
 def prefix_before(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, Column, str]],
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Exclusive prefix aggregates per key: for each row, over the earlier rows of its key.
 
     ``specs`` lists (output name, column, 'max' | 'sum').  A 'max' over a
@@ -91,7 +96,7 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], specs: list[
     staged = df
     for out, col, _ in specs:
         staged = staged.withColumn(f"_v_{out}", col)
-    staged = with_range_bucket(staged, order[0], buckets)
+    staged = with_range_bucket(staged, order[0], buckets, bounds_from)
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     before_row = local.rowsBetween(Window.unboundedPreceding, -1)
     whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -34,12 +34,13 @@ def time_window_max(records: DataFrame, key: str, size: str, slide: str | None =
     )
 
 
-def count_window_max(records: DataFrame, key: str, size: int, order: list[str]) -> DataFrame:
+def count_window_max(records: DataFrame, key: str, size: int, order: list[str],
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Tallest of each successive ``size`` records per key; an unfinished window emits nothing.
 
     Columns: key, window_index (from 1), partition, offset, age, height, gender.
     """
-    numbered = running_count(records, [key], order, out="_n")
+    numbered = running_count(records, [key], order, out="_n", bounds_from=bounds_from)
     numbered = numbered.withColumn("window_index", F.floor((F.col("_n") - 1) / size) + 1)
     agg = numbered.groupBy(key, "window_index").agg(
         _tallest(["_n"]).alias("_r"), F.count(F.lit(1)).alias("_size"))
@@ -48,14 +49,17 @@ def count_window_max(records: DataFrame, key: str, size: int, order: list[str])
         *[F.col(f"_r.{c}").alias(c) for c in KEEP])
 
 
-def sliding_count_window_max(records: DataFrame, key: str, size: int, slide: int, order: list[str]) -> DataFrame:
+def sliding_count_window_max(records: DataFrame, key: str, size: int, slide: int, order: list[str],
+                             bounds_from: DataFrame | None = None) -> DataFrame:
     """At every ``slide``-th record per key, the tallest of that key's last ``size`` records.
 
     Record ``m`` belongs to the windows ending at each multiple ``n`` of
     ``slide`` with ``m <= n < m + size``; a window exists when record ``n`` does.
+    ``bounds_from`` optionally names a table whose ``order[0]`` column sets the
+    range boundaries (see :func:`tributary.operators.ordered.with_range_bucket`).
     Columns: key, record_number, partition, offset, age, height, gender.
     """
-    numbered = running_count(records, [key], order, out="_m")
+    numbered = running_count(records, [key], order, out="_m", bounds_from=bounds_from)
     first_end = F.ceil(F.col("_m") / slide) * slide
     last_end = F.floor((F.col("_m") + size - 1) / slide) * slide
     ends = F.sequence(first_end.cast("bigint"), last_end.cast("bigint"), F.lit(slide).cast("bigint"))

@@ -115,12 +115,12 @@ def job_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_state_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Height alerts per name: out of range, or a jump from a positive previous height."""
-    return alerts.height_alerts(_persons(spark, root, True), order=ORDER)
+    return alerts.height_alerts(_persons(spark, root, True), order=ORDER, bounds_from=_topic(spark, root))
 
 
 def optional_state_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Height alerts per name with a first-record case and the name in the message."""
-    return alerts.height_alerts_named(_persons(spark, root, True), order=ORDER)
+    return alerts.height_alerts_named(_persons(spark, root, True), order=ORDER, bounds_from=_topic(spark, root))
 
 
 def project_map(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +187,13 @@ def sliding_time_max(spark: SparkSession, root: str) -> DataFrame:
 
 def tumbling_count_max(spark: SparkSession, root: str) -> DataFrame:
     """Tallest of each full group of three records per name."""
-    return windows.count_window_max(_persons(spark, root, True), "name", 3, ORDER)
+    return windows.count_window_max(_persons(spark, root, True), "name", 3, ORDER, bounds_from=_topic(spark, root))
 
 
 def sliding_count_max(spark: SparkSession, root: str) -> DataFrame:
     """At every second record per name, the tallest of the last five."""
-    return windows.sliding_count_window_max(_persons(spark, root, True), "name", 5, 2, ORDER)
+    return windows.sliding_count_window_max(_persons(spark, root, True), "name", 5, 2, ORDER,
+                                            bounds_from=_topic(spark, root))
 
 
 def sorted_group_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +235,7 @@ def running_keyed_sum_batch(spark: SparkSession, root: str) -> DataFrame:
     """Running count per class (adult/young) in record order, over the whole table at once."""
     recs = _persons(spark, root, True).withColumn(
         "class", F.when(F.col("age") > 17, "adult").otherwise("young"))
-    return running_count(recs, ["class"], ORDER, out="running_count").select(
+    return running_count(recs, ["class"], ORDER, out="running_count", bounds_from=_topic(spark, root)).select(
         "partition", "offset", "class", "running_count")
 
 

@@ -36,7 +36,7 @@ def late_record_audit(spark: SparkSession, root: str, delay_seconds: int = 600)
     """
     rows = records.dedup_topic(_topic(spark, root).select("partition", "offset", "ts"))
     rows = rows.withColumn("_us", F.unix_micros("ts"))
-    marked = previous_max(rows, ["partition"], ["offset"], "_us", "_high_us")
+    marked = previous_max(rows, ["partition"], ["offset"], "_us", "_high_us", bounds_from=_topic(spark, root))
     late = marked.where(F.col("_us") < F.col("_high_us") - F.lit(delay_seconds * 1_000_000))
     return late.select("partition", "offset", "ts", F.timestamp_micros("_high_us").alias("high_ts"),
                        ((F.col("_high_us") - F.col("_us")) / 1e6).alias("lag_seconds"))

@@ -47,7 +47,8 @@ def group_reduce_udf(spark: SparkSession, root: str) -> DataFrame:
     """A user fold per name, in record order: count, summed height and the last height."""
     recs = _persons(spark, root).select("name", "height", *ORDER)
     return folds.fold_groups(recs, ["name"], _fold_heights, _merge_heights,
-                             "records bigint, total_height bigint, last_height int", order=ORDER)
+                             "records bigint, total_height bigint, last_height int", order=ORDER,
+                             bounds_from=read_table(spark, root, "topic_records"))
 
 
 def named_alert_step(row: dict, state):
