@@ -71,3 +71,9 @@ def test_approx_distinct_names_within_two_percent(spark, small):
     assert est.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.02 * n
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_key_audit(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(topic.topic_key_audit(spark, root), root, q.KEY_AUDIT_SQL)

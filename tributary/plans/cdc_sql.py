@@ -102,3 +102,29 @@ SELECT id,
        list_filter(image, lambda c: c.name = 'height')[1].value AS height,
        list_filter(image, lambda c: c.name = 'gender')[1].value AS gender
 FROM last WHERE op = 'set'"""
+
+_ALL_ROWS = f"""
+SELECT schema_name, table_name, logfile, log_offset, ri, p.event_type AS event_type, p.rows[ri + 1] AS r FROM (
+  SELECT *, unnest(range(len(p.rows))) AS ri FROM (
+    SELECT *, from_json(payload, '{_PAYLOAD_TYPE}') AS p FROM ({DISTINCT_ENTRIES_SQL})
+    WHERE entry_type = 'ROWDATA' AND {_OK}))"""
+
+# Every table's rows at the end of the log, one row per (table, id, column) of the last image.
+MIRRORED_TABLE_CELLS_SQL = f"""
+WITH ops AS (
+  SELECT schema_name, table_name, {_ID.format(img='r.after')} AS id, logfile, log_offset, ri, 'set' AS op, r.after AS image
+  FROM ({_ALL_ROWS}) WHERE event_type IN ('INSERT', 'UPDATE')
+  UNION ALL
+  SELECT schema_name, table_name, {_ID.format(img='r.before')}, logfile, log_offset, ri, 'remove', NULL
+  FROM ({_ALL_ROWS}) WHERE event_type IN ('INSERT', 'UPDATE')
+    AND {_ID.format(img='r.before')} IS DISTINCT FROM {_ID.format(img='r.after')} AND {_ID.format(img='r.before')} IS NOT NULL
+  UNION ALL
+  SELECT schema_name, table_name, {_ID.format(img='r.before')}, logfile, log_offset, ri, 'remove', NULL
+  FROM ({_ALL_ROWS}) WHERE event_type = 'DELETE'
+), last AS (
+  SELECT * FROM ops WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY schema_name, table_name, id ORDER BY logfile DESC, log_offset DESC, ri DESC) = 1
+)
+SELECT schema_name, table_name, id, CAST(ci AS INTEGER) AS column_index, image[ci + 1].name AS column_name,
+       image[ci + 1].value AS value
+FROM (SELECT *, unnest(range(len(image))) AS ci FROM last WHERE op = 'set')"""

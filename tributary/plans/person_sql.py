@@ -211,3 +211,11 @@ SELECT partition, "offset", ts, high_ts, (epoch_us(high_ts) - epoch_us(ts)) / 1e
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
   FROM (SELECT DISTINCT partition, "offset", ts FROM topic_records))
 WHERE ts < high_ts - INTERVAL 10 MINUTE"""
+
+# Good records whose producer key is missing or differs from the parsed name.
+KEY_AUDIT_SQL = f"""
+SELECT p.partition, p."offset", k.key, p.name,
+       CASE WHEN k.key IS NULL THEN 'unkeyed' WHEN lower(k.key) = lower(p.name) THEN 'case' ELSE 'mismatch' END AS status
+FROM ({PERSONS_TRIMMED_SQL}) p
+JOIN (SELECT DISTINCT partition, "offset", key FROM topic_records) k USING (partition, "offset")
+WHERE k.key IS DISTINCT FROM p.name"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.rows import keep_rows
 from tributary.operators import partitions, records
 from tributary.operators.ordered import previous_max
 from tributary.sources.tables import read_table
@@ -58,3 +59,19 @@ def approx_distinct_names(spark: SparkSession, root: str, rsd: float = 0.005) ->
     recs = records.person_records(read_table(spark, root, "topic_records"), trim=True)
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
     return recs.groupBy(day.alias("day")).agg(F.approx_count_distinct("name", rsd).cast("bigint").alias("est_names"))
+
+
+def topic_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Good person records whose producer key is not their parsed name.
+
+    status: ``unkeyed`` (no key), ``case`` (equal ignoring case), ``mismatch``
+    (anything else).  Records keyed by their exact name give no row.
+    """
+    topic = read_table(spark, root, "topic_records")
+    recs = records.parse_person_lines(topic.select("partition", "offset", "ts", "value"), trim=True)
+    keys = records.dedup_topic(topic.select("partition", "offset", "key"))
+    good = keep_rows(recs, F.col("error").isNull()).join(keys, ["partition", "offset"])
+    status = (F.when(F.col("key").isNull(), "unkeyed").when(F.col("key") == F.col("name"), None)
+              .when(F.lower("key") == F.lower("name"), "case").otherwise("mismatch"))
+    audited = good.select("partition", "offset", "key", "name", status.alias("status"))
+    return audited.where(F.col("status").isNotNull())
