@@ -1,6 +1,6 @@
 """Stream jobs stopped and restarted on the same folder continue without loss or repeats."""
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tributary.plans import person_sql as q
@@ -15,7 +15,7 @@ from tests.oracle import assert_same, rows_of
 def _split_table(spark, root, name, folder, parts, order):
     """Write ``name`` as ``parts`` files in ``folder``, cut by ``order`` into consecutive ranges."""
     df = read_table(spark, root, name)
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(*order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     paths = []
     for i in range(1, parts + 1):
         path = f"{folder}/{name}-{i:03d}.parquet"

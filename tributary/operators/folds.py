@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tributary.operators.ordered import BUCKET, with_range_bucket
 

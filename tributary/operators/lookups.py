@@ -14,7 +14,6 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.parsing import java_trim
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -88,7 +87,3 @@ def decode_with_cached_file(spark: SparkSession, residents: DataFrame, path: str
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return residents.select("id", "name", "gender_code", "address").mapInPandas(
         dictionary_file_decoder(name, default), "id bigint, name string, gender string, address string")
-
-
-def trimmed(col: str):
-    return java_trim(F.col(col))
