@@ -1,4 +1,4 @@
-"""A sequential reference model of document writes, for checking the set-based engine."""
+"""A sequential model of document writes, one request at a time, for checking the set-based engine."""
 
 from __future__ import annotations
 

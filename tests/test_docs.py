@@ -78,3 +78,16 @@ def test_collection_create_and_drop(spark, small, tmp_path):
     docs.drop_collection(spark, "test_collection")
     assert not spark.catalog.tableExists("test_collection")
     assert sum(rows_of(docs.doc_collection(spark, small)).values()) > 0
+
+
+def test_mapping_id_rules(spark, tmp_path):
+    # Made-up documents for the test: integral, fractional, text, null, absent, non-object and overflowing ids.
+    rows = [("a", '{"id": 12.0, "title": "t"}'), ("b", '{"id": 1.5}'), ("c", '{"id": "7"}'), ("d", '{"id": null}'),
+            ("e", '{"title": "x"}'), ("f", "[1]"), ("g", '{"id": 99999999999999999999}'), ("h", '{"id": 42}')]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame([(d, "log", 1, src) for d, src in rows],
+                          "doc_id string, index_name string, version bigint, source string").write.parquet(f"{folder}/doc_store.parquet")
+    got = {r["doc_id"]: (r["id"], r["error"]) for r in docs.doc_mapping(spark, folder).collect()}
+    assert got == {"a": (12, None), "b": (None, "id"), "c": (None, "id"), "d": (None, None), "e": (None, None),
+                   "f": (None, "json"), "g": (None, "id"), "h": (42, None)}
+    assert_same(docs.doc_mapping(spark, folder), folder, docs.LOG_MAPPING_SQL)

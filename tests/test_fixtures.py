@@ -90,3 +90,10 @@ def test_running_count_and_prefix_across_buckets(spark):
     assert got[("hot", 0)] == (0, None)
     assert got[("hot", 299)] == (sum(i % 7 for i in range(299)), 6)
     assert got[("cold", 250)] == (5, 1)
+
+
+def test_scan_select_by_name(spark, small):
+    from tributary.sources.tables import read_table, scan_select
+    read_table(spark, small, "text_lines").createOrReplaceTempView("lines_by_name")
+    got = scan_select(spark, "lines_by_name", "line")
+    assert got.columns == ["line"] and got.count() == read_table(spark, small, "text_lines").count()

@@ -52,12 +52,11 @@ SELECT req_id, CASE WHEN ok THEN 'ok' ELSE 'failed' END AS status, bool_or(NOT o
 FROM (SELECT req_id, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
       FROM doc_writes WHERE op = 'index')"""
 
-_NUMERIC = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
-
 # Documents of collection 'log' typed by its mapping (id long, title and content text).
 LOG_MAPPING_SQL = f"""
 SELECT doc_id,
-       CASE WHEN err IS NULL THEN TRY_CAST(source ->> '$.id' AS BIGINT) END AS id,
+       CASE WHEN err IS NULL AND json_type(source, '$.id') = 'DOUBLE' THEN TRY_CAST(TRY_CAST(source ->> '$.id' AS DOUBLE) AS BIGINT)
+            WHEN err IS NULL THEN TRY_CAST(source ->> '$.id' AS BIGINT) END AS id,
        CASE WHEN err IS NULL THEN source ->> '$.title' END AS title,
        CASE WHEN err IS NULL THEN source ->> '$.content' END AS content, err AS error
 FROM (
@@ -65,6 +64,9 @@ FROM (
                  WHEN json_type(source, '$.id') IS NULL OR json_type(source, '$.id') = 'NULL' THEN NULL
                  WHEN json_type(source, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
                       AND TRY_CAST(source ->> '$.id' AS BIGINT) IS NOT NULL THEN NULL
+                 WHEN json_type(source, '$.id') = 'DOUBLE'
+                      AND TRY_CAST(source ->> '$.id' AS DOUBLE) = floor(TRY_CAST(source ->> '$.id' AS DOUBLE))
+                      AND TRY_CAST(TRY_CAST(source ->> '$.id' AS DOUBLE) AS BIGINT) IS NOT NULL THEN NULL
                  ELSE 'id' END AS err
   FROM (SELECT DISTINCT doc_id, source FROM doc_store WHERE index_name = 'log'))"""
 
@@ -140,9 +142,12 @@ def doc_mapping(spark: SparkSession, root: str, collection: str = "log") -> Data
     docs = docs.withColumn("_v", v)
     kind = documents.field_type(F.col("_v"), "id")
     is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    id_long = F.try_variant_get("_v", "$.id", "bigint")
-    error = (F.when(~is_obj, "json").when(kind.isNull() | (kind == "NULL"), None)
-             .when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT)$") & id_long.isNotNull(), None).otherwise("id"))
+    as_double = F.try_variant_get("_v", "$.id", "double")
+    integral = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT)$") | (
+        kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (as_double == F.floor(as_double)))
+    id_long = F.when(integral, F.try_variant_get("_v", "$.id", "decimal(38,0)").try_cast("bigint"))
+    error = (F.when(~is_obj, "json").when(kind.isNull() | kind.isin("NULL", "VOID"), None)
+             .when(id_long.isNotNull(), None).otherwise("id"))
     docs = docs.withColumn("error", error)
     ok = F.col("error").isNull()
     return docs.select("doc_id", F.when(ok, id_long).alias("id"),

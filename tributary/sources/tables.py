@@ -26,3 +26,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def scan_select(spark: SparkSession, name: str, *columns: str) -> DataFrame:
+    """Scan the registered table or view ``name`` and keep ``columns`` (pruned at the scan)."""
+    return spark.table(name).select(*columns)
