@@ -27,3 +27,12 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_jobs_read_a_saved_postings_index(spark, small, tmp_path):
+    index = str(tmp_path / "postings")
+    assert_same(search.search_postings(spark, small, out=index), small, q.POSTINGS_SQL)
+    for job, sql in CASES[1:]:
+        if job is search.search_match_all or job is search.search_agg_max:
+            continue
+        assert_same(job(spark, small, postings_path=index), small, sql)

@@ -19,13 +19,14 @@ def test_keyed_steps_match_alert_sql(spark, request, which):
 
 
 def test_unordered_fold_combines_per_task(spark):
-    import pandas as pd
     from tributary.operators.folds import fold_groups
     # Made-up rows for the test: one hot key and a few cold ones.
     rows = [("hot", i) for i in range(500)] + [("a", 1), ("b", 2), ("b", 3)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(7)
-    total = fold_groups(df, ["k"], lambda r: pd.DataFrame({"s": [int(r["v"].sum())]}),
-                        lambda p: pd.DataFrame({"s": [int(p["s"].sum())]}), "s bigint")
+    def add(rows, by, col):
+        return rows.groupby(by, sort=False)[col].sum().rename("s").reset_index()
+
+    total = fold_groups(df, ["k"], lambda r, by: add(r, by, "v"), lambda p, by: add(p, by, "s"), "s bigint")
     assert {r["k"]: r["s"] for r in total.collect()} == {"hot": sum(range(500)), "a": 1, "b": 5}
 
 
@@ -34,3 +35,11 @@ def test_source_collection_bands(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(udfs.source_collection(spark, root), root,
                 udfs.AGE_BAND_COUNTS_SQL)
+
+
+def test_group_fold_with_groups_spanning_batches(spark, small):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_same(udfs.group_reduce_udf(spark, small), small, udfs.NAME_HEIGHT_FOLD_SQL)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")

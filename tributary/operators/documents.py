@@ -53,3 +53,24 @@ def postings(docs: DataFrame, fields: list[str] = TEXT_FIELDS) -> DataFrame:
     terms = ft.select("index_name", "doc_id", "field", "field_len", F.explode("terms").alias("term"))
     return terms.groupBy("index_name", "doc_id", "field", "term").agg(
         F.count(F.lit(1)).cast("int").alias("tf"), F.first("field_len").cast("int").alias("field_len"))
+
+
+def term_occurrences(docs: DataFrame, fields: list[str] = TEXT_FIELDS) -> DataFrame:
+    """(index_name, doc_id, field, term) for every term occurrence, not aggregated.
+
+    Enough to find which documents hold a term: joined map-side with a small
+    table of query terms, only the matching occurrences are shuffled.
+    """
+    return field_terms(docs, fields).select("index_name", "doc_id", "field", F.explode("terms").alias("term"))
+
+
+def write_postings_index(post: DataFrame, out: str, partitions: int | None = None) -> None:
+    """Save postings range-partitioned and sorted by (index_name, field, term).
+
+    Sorted files keep tight min/max statistics per row group, so scans that
+    filter on terms skip most of the index.
+    """
+    n = partitions or int(post.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (post.repartitionByRange(n, "index_name", "field", "term")
+     .sortWithinPartitions("index_name", "field", "term", "doc_id")
+     .write.mode("overwrite").parquet(out))

@@ -16,80 +16,75 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tributary.operators.ordered import BUCKET, with_range_bucket
+from tributary.session import ensure_python_package
 
 
-def _walk_runs(batches: Iterator[pd.DataFrame], group_cols: list[str], fold, merge, names: list[str]):
-    """Fold runs of equal ``group_cols`` in key-sorted batches; a run may span batches.
+def _same_key(a: tuple, b: tuple) -> bool:
+    return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
 
-    Each piece of a run is folded on its own and merged with the run's carried
-    partial, so memory holds one batch and one partial, however long the run.
-    """
-    carry_key, carry = None, None
 
-    def keyed(key, part):
-        part = part.copy()
-        for col, value in zip(reversed(group_cols), reversed(key)):
-            part.insert(0, col, value)
-        return part
+def _walk_batches(batches: Iterator[pd.DataFrame], by: list[str], fold, merge, names: list[str]):
+    """Fold key-sorted batches group-wise, once per batch; a group may span batches.
 
+    ``fold(rows, by)`` returns one row per group of ``by`` in order of
+    appearance.  The last group of a batch is held back and merged with the
+    first group of the next batch when the keys are equal, so memory holds one
+    batch and one partial row.
+    """
+    carry = None
     for pdf in batches:
         if pdf.empty:
             continue
-        marks = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), "\0null")
-        run = (marks != marks.shift()).any(axis=1).cumsum()
-        out = []
-        for _, piece in pdf.groupby(run, sort=False):
-            key = tuple(piece[c].iloc[0] for c in group_cols)
-            part = fold(piece.reset_index(drop=True))
-            if carry is not None and key == carry_key:
-                part = merge(pd.concat([carry, part], ignore_index=True))
-            elif carry is not None:
-                out.append(keyed(carry_key, carry))
-            carry_key, carry = key, part
-        if out:
-            yield pd.concat(out, ignore_index=True)[names]
+        res = fold(pdf.reset_index(drop=True), by).reset_index(drop=True)
+        if carry is not None:
+            if _same_key(tuple(carry.iloc[0][by]), tuple(res.iloc[0][by])):
+                head = merge(pd.concat([carry, res.iloc[:1]], ignore_index=True), by)
+                res = pd.concat([head, res.iloc[1:]], ignore_index=True)
+            else:
+                res = pd.concat([carry, res], ignore_index=True)
+        carry, done = res.iloc[-1:], res.iloc[:-1]
+        if len(done):
+            yield done[names]
     if carry is not None:
-        yield keyed(carry_key, carry)[names]
+        yield carry[names]
 
 
-def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame], pd.DataFrame],
-                merge: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+def fold_groups(df: DataFrame, keys: list[str], fold: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
+                merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame], schema: str,
                 order: list[str] | None = None, buckets: int | None = None,
                 bounds_from: DataFrame | None = None) -> DataFrame:
-    """Fold each group: ``fold`` turns rows into a one-row partial result with the
-    columns of ``schema``; ``merge`` turns consecutive partials into one.
+    """Fold each group of ``keys`` with vectorised user functions.
 
-    Together they must be associative: merging the folds of consecutive parts
-    gives the fold of all rows.
+    ``fold(rows, by)`` gets a pandas frame of rows sorted by ``by`` (and by
+    ``order`` within a group) and returns one row per group: the ``by`` columns
+    and the columns of ``schema`` (a partial result).  ``merge(partials, by)``
+    combines consecutive partial rows per group the same way.  Together they
+    must be associative: merging the folds of consecutive parts gives the fold
+    of all rows (``rows.groupby(by, sort=False).agg(...)`` usually is).
 
     Without ``order`` each task first folds its own rows per key (a combiner);
-    with ``order`` the rows are cut into ranges of the order, and each (key,
-    range) run is folded in order.  The partial results are then shuffled by key,
-    sorted by range, and merged per key.  Both levels walk key-sorted partitions
-    with ``mapInPandas``, so a group is never gathered in one place.
+    with ``order`` the rows are cut into ranges of the order and each (key,
+    range) is folded in order.  The partials are then shuffled by key, sorted
+    by range, and merged.  Both levels call the user functions once per Arrow
+    batch, never gathering a group in one place.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_python_package(df.sparkSession)
     key_schema = [f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
     value_names = [f.strip().split()[0] for f in schema.split(",")]
     if order:
         staged = with_range_bucket(df, order[0], buckets, bounds_from)
-        first_cols = keys + [BUCKET]
-        sorted_rows = staged.repartition(n, *first_cols).sortWithinPartitions(*first_cols, *order)
-        partial_schema = ", ".join(key_schema + [f"{BUCKET} int", schema])
+        first_by = keys + [BUCKET]
+        sorted_rows = staged.repartition(*first_by).sortWithinPartitions(*first_by, *order)
         partials = sorted_rows.mapInPandas(
-            lambda it: _walk_runs(it, first_cols, fold, merge, first_cols + value_names), partial_schema)
+            lambda it: _walk_batches(it, first_by, fold, merge, first_by + value_names),
+            ", ".join(key_schema + [f"{BUCKET} int", schema]))
         rank = [BUCKET]
     else:
-        sorted_rows = df.sortWithinPartitions(*keys)
-        partials = sorted_rows.mapInPandas(
-            lambda it: _walk_runs(it, keys, fold, merge, keys + value_names), ", ".join(key_schema + [schema]))
+        partials = df.sortWithinPartitions(*keys).mapInPandas(
+            lambda it: _walk_batches(it, keys, fold, merge, keys + value_names), ", ".join(key_schema + [schema]))
         rank = []
-    regrouped = partials.repartition(n, *keys).sortWithinPartitions(*keys, *rank)
-
-    def merge_only(pdf: pd.DataFrame) -> pd.DataFrame:
-        return merge(pdf[value_names].reset_index(drop=True))
-
-    return regrouped.mapInPandas(lambda it: _walk_runs(it, keys, merge_only, merge, keys + value_names),
+    regrouped = partials.repartition(*keys).sortWithinPartitions(*keys, *rank)
+    return regrouped.mapInPandas(lambda it: _walk_batches(it, keys, merge, merge, keys + value_names),
                                  ", ".join(key_schema + [schema]))
 
 
@@ -100,8 +95,9 @@ def keyed_steps(df: DataFrame, key: str, order: list[str], step: Callable, schem
     ``row`` is a dict of the record's columns, ``state`` the key's previous
     state (None at first); ``outputs`` is a list of dicts matching ``schema``.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, key).sortWithinPartitions(key, *order)
+    ensure_python_package(df.sparkSession)
+    shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
+    ordered = shuffled.sortWithinPartitions(key, *order)
     names = [f.split()[0] for f in schema.split(",")]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

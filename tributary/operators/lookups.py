@@ -14,6 +14,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.session import ensure_python_package
+
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -83,6 +85,7 @@ def dictionary_file_decoder(file_name: str, default: str = "o"):
 
 def decode_with_cached_file(spark: SparkSession, residents: DataFrame, path: str, default: str = "o") -> DataFrame:
     """Enrich residents from a dictionary text file shipped to every executor once."""
+    ensure_python_package(spark)
     spark.sparkContext.addFile(path)
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return residents.select("id", "name", "gender_code", "address").mapInPandas(

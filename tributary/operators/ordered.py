@@ -26,8 +26,17 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
+TARGET_BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 10_000
+
+
 def default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """About one range per 64 MB of input (Catalyst's size estimate, no job), at most 10,000."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))
 
 
 def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,

@@ -8,10 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import ensure_python_package
+
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema=None) -> DataFrame:
     """Apply ``fn`` to each partition as a stream of Arrow batches (pandas frames)."""
+    ensure_python_package(df.sparkSession)
     return df.mapInPandas(fn, schema or df.schema)
 
 

@@ -15,6 +15,7 @@ from tributary.functions.parsing import java_trim, parse_int32, split_fields
 from tributary.functions.render import render_person
 from tributary.functions.rows import keep_rows
 from tributary.operators.dedup import drop_copies
+from tributary.session import ensure_python_package
 
 RECORD_ORDER = ["ts", "partition", "offset"]
 PERSON_FIELDS = ["name", "age", "height", "gender"]
@@ -131,5 +132,6 @@ def wrap_int32(total: Column) -> Column:
 
 def user_predicate_filter(records: DataFrame, predicate, columns: list[str]) -> DataFrame:
     """Filter with a user predicate over pandas Series (Arrow-batched, not row by row)."""
+    ensure_python_package(records.sparkSession)
     udf = F.pandas_udf(predicate, BooleanType())
     return records.where(udf(*[F.col(c) for c in columns]))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.tokens import whitespace_tokens
+from tributary.session import ensure_python_package
 
 __all__ = ["tokens", "word_counts", "approx_top_words", "misra_gries_partition", "whitespace_tokens"]
 
@@ -53,6 +54,7 @@ def approx_top_words(lines: DataFrame, top: int = 100, k: int = 2000, line_col:
     gives estimates that undercount by at most N/(k+1) in total, N being the
     number of tokens.
     """
+    ensure_python_package(lines.sparkSession)
     toks = lines.select(F.explode(whitespace_tokens(F.col(line_col))).alias("word"))
     summaries = toks.mapInPandas(misra_gries_partition(k), "word string, est bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"))

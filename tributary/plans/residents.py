@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tributary.functions.render import render_account
 from tributary.functions.rows import keep_rows
 from tributary.operators import bitmap, lookups
-from tributary.session import run_folder
+from tributary.session import ensure_python_package, run_folder
 from tributary.sources import logs
 from tributary.sources.tables import read_table, stream_table
 
@@ -220,4 +220,5 @@ def rich_flat_map(spark: SparkSession, root: str, factory=DivertingFlatMap) -> D
         finally:
             fn.close()
 
+    ensure_python_package(spark)
     return _residents(spark, root).select("id", "name").mapInPandas(run, "id bigint, name string")

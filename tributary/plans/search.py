@@ -1,9 +1,11 @@
 """Search jobs: every request of table ``search_requests`` answered against ``doc_store``.
 
-Documents are analysed once into a postings table (:func:`postings_table`);
-each request kind becomes a join of the (small, size-checked, broadcast)
-request table with the postings or with the distinct terms of a field, so the
-work is a scan of the postings, not a loop over requests.
+Documents are analysed into term occurrences and postings; each request kind
+becomes a join of the (small, size-checked, broadcast) request table with the
+occurrences or with the distinct terms of a field, so the work is one scan,
+not a loop over requests.  Every job takes ``postings_path``: the folder of a
+postings index saved by :func:`search_postings` (sorted by collection, field
+and term), read instead of analysing the stored documents again.
 """
 
 from __future__ import annotations
@@ -30,19 +32,27 @@ def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return read_table(spark, root, "search_requests").where(F.col("kind") == kind)
 
 
-def postings_table(spark: SparkSession, root: str) -> DataFrame:
+def postings_table(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
+    if postings_path:
+        return spark.read.parquet(postings_path)
     return documents.postings(_docs(spark, root))
 
 
+def _occurrences(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
+    if postings_path:
+        return spark.read.parquet(postings_path).select("index_name", "doc_id", "field", "term")
+    return documents.term_occurrences(_docs(spark, root))
+
+
 def _request_terms(reqs: DataFrame, field: Column, text: Column, analysed: bool = True) -> DataFrame:
     """(request_id, index_name, field, term) for each distinct query term of each request field."""
     terms = F.array_distinct(analyze(text)) if analysed else F.array(text)
     return reqs.select("request_id", "index_name", field.alias("field"), F.explode(terms).alias("term"))
 
 
-def _term_hits(post: DataFrame, req_terms: DataFrame) -> DataFrame:
+def _term_hits(occ: DataFrame, req_terms: DataFrame) -> DataFrame:
     rt = bounded_broadcast(req_terms)
-    return post.join(rt, ["index_name", "field", "term"]).select("request_id", "doc_id").distinct()
+    return occ.join(rt, ["index_name", "field", "term"]).select("request_id", "doc_id").distinct()
 
 
 def _term_predicate_hits(post: DataFrame, reqs: DataFrame, predicate) -> DataFrame:
@@ -59,9 +69,17 @@ def _term_predicate_hits(post: DataFrame, reqs: DataFrame, predicate) -> DataFra
     return _term_hits(post, matched)
 
 
-def search_postings(spark: SparkSession, root: str) -> DataFrame:
-    """The postings table: (index_name, doc_id, field, term, tf, field_len)."""
-    return postings_table(spark, root)
+def search_postings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The postings table: (index_name, doc_id, field, term, tf, field_len).
+
+    With ``out`` the table is also saved there as a term-sorted index that the
+    other search jobs can read through ``postings_path``.
+    """
+    post = postings_table(spark, root)
+    if out:
+        documents.write_postings_index(post, out)
+        return spark.read.parquet(out)
+    return post
 
 
 def search_match_all(spark: SparkSession, root: str) -> DataFrame:
@@ -70,39 +88,40 @@ def search_match_all(spark: SparkSession, root: str) -> DataFrame:
     return _docs(spark, root).join(reqs, "index_name").select("request_id", "doc_id")
 
 
-def _match_hits(spark: SparkSession, root: str, kind: str = "match") -> DataFrame:
-    reqs = _requests(spark, root, kind)
-    return _term_hits(postings_table(spark, root), _request_terms(reqs, F.col("fields")[0], F.col("query_text")))
+def _match_hits(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
+    reqs = _requests(spark, root, "match")
+    return _term_hits(_occurrences(spark, root, postings_path),
+                      _request_terms(reqs, F.col("fields")[0], F.col("query_text")))
 
 
-def search_match(spark: SparkSession, root: str) -> DataFrame:
+def search_match(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents whose first requested field holds any analysed query term."""
-    return _match_hits(spark, root)
+    return _match_hits(spark, root, postings_path)
 
 
-def search_multi_match(spark: SparkSession, root: str) -> DataFrame:
+def search_multi_match(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents where any requested field holds any analysed query term."""
     reqs = _requests(spark, root, "multi_match").withColumn("field", F.explode("fields"))
-    return _term_hits(postings_table(spark, root), _request_terms(reqs, F.col("field"), F.col("query_text")))
+    return _term_hits(_occurrences(spark, root, postings_path), _request_terms(reqs, F.col("field"), F.col("query_text")))
 
 
-def search_all_fields(spark: SparkSession, root: str) -> DataFrame:
+def search_all_fields(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents where any text field holds any analysed query term (no query syntax)."""
     reqs = _requests(spark, root, "query_string").withColumn(
         "field", F.explode(F.array(*[F.lit(f) for f in documents.TEXT_FIELDS])))
-    return _term_hits(postings_table(spark, root), _request_terms(reqs, F.col("field"), F.col("query_text")))
+    return _term_hits(_occurrences(spark, root, postings_path), _request_terms(reqs, F.col("field"), F.col("query_text")))
 
 
-def search_term(spark: SparkSession, root: str) -> DataFrame:
+def search_term(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents whose first requested field holds the query text exactly as a term."""
     reqs = _requests(spark, root, "term")
-    return _term_hits(postings_table(spark, root),
+    return _term_hits(_occurrences(spark, root, postings_path),
                       _request_terms(reqs, F.col("fields")[0], F.col("query_text"), analysed=False))
 
 
-def search_bool(spark: SparkSession, root: str) -> DataFrame:
+def search_bool(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Must: fields[0] matches the query text; must not: exclude_field matches exclude_text."""
-    post = postings_table(spark, root)
+    post = _occurrences(spark, root, postings_path)
     reqs = _requests(spark, root, "bool")
     must = _term_hits(post, _request_terms(reqs, F.col("fields")[0], F.col("query_text")))
     excl_reqs = reqs.where(F.col("exclude_field").isNotNull() & F.col("exclude_text").isNotNull())
@@ -110,27 +129,27 @@ def search_bool(spark: SparkSession, root: str) -> DataFrame:
     return must.join(must_not, ["request_id", "doc_id"], "left_anti")
 
 
-def search_prefix(spark: SparkSession, root: str) -> DataFrame:
+def search_prefix(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents where some term of fields[0] starts with the prefix (as given)."""
-    return _term_predicate_hits(postings_table(spark, root), _requests(spark, root, "prefix"),
+    return _term_predicate_hits(_occurrences(spark, root, postings_path), _requests(spark, root, "prefix"),
                                 lambda t, r: t.startswith(r["query_text"]))
 
 
-def search_wildcard(spark: SparkSession, root: str) -> DataFrame:
+def search_wildcard(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents where some whole term of fields[0] matches the ``*``/``?`` pattern."""
-    return _term_predicate_hits(postings_table(spark, root), _requests(spark, root, "wildcard"),
+    return _term_predicate_hits(_occurrences(spark, root, postings_path), _requests(spark, root, "wildcard"),
                                 lambda t, r: F.like(t, wildcard_to_like(r["query_text"])))
 
 
-def search_fuzzy(spark: SparkSession, root: str) -> DataFrame:
+def search_fuzzy(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Documents where some term of fields[0] is within the allowed edit distance of the query."""
     return _term_predicate_hits(
-        postings_table(spark, root), _requests(spark, root, "fuzzy"),
+        _occurrences(spark, root, postings_path), _requests(spark, root, "fuzzy"),
         lambda t, r: (F.abs(F.char_length(t) - F.char_length(r["query_text"])) <= fuzzy_distance(r["query_text"]))
         & (F.levenshtein(t, r["query_text"]) <= fuzzy_distance(r["query_text"])))
 
 
-def search_range(spark: SparkSession, root: str) -> DataFrame:
+def search_range(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Inclusive range on fields[0]: numeric fields by value, text fields term by term."""
     reqs = _requests(spark, root, "range")
     numeric = F.lit(False)
@@ -140,7 +159,7 @@ def search_range(spark: SparkSession, root: str) -> DataFrame:
     num_reqs = reqs.where(numeric)
     lo, hi = F.col("range_from"), F.col("range_to")
     text_hits = _term_predicate_hits(
-        postings_table(spark, root), text_reqs,
+        _occurrences(spark, root, postings_path), text_reqs,
         lambda t, r: (r["range_from"].isNull() | (t >= r["range_from"])) & (r["range_to"].isNull() | (t <= r["range_to"])))
     docs = _docs(spark, root)
     r = bounded_broadcast(num_reqs.select("request_id", "index_name", F.col("fields")[0].alias("field"), lo.alias("lo"), hi.alias("hi")))
@@ -163,9 +182,9 @@ def search_agg_max(spark: SparkSession, root: str) -> DataFrame:
     return names.join(per, "index_name", "left").select("index_name", F.col("max_views").cast("double"))
 
 
-def search_agg_filters(spark: SparkSession, root: str) -> DataFrame:
+def search_agg_filters(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
     """Document count per match request (a named filter bucket), zero included."""
-    hits = _match_hits(spark, root).groupBy("request_id").agg(F.count(F.lit(1)).alias("doc_count"))
+    hits = _match_hits(spark, root, postings_path).groupBy("request_id").agg(F.count(F.lit(1)).alias("doc_count"))
     reqs = _requests(spark, root, "match").select("request_id")
     return reqs.join(hits, "request_id", "left").select("request_id", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"))
 
@@ -193,7 +212,7 @@ def _scored_terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     return terms.distinct(), _request_terms(excl, F.col("exclude_field"), F.col("exclude_text"))
 
 
-def search_top_hits(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
+def search_top_hits(spark: SparkSession, root: str, size: int = 10, postings_path: str | None = None) -> DataFrame:
     """First page of hits by BM25 relevance per scored request, with the total hit count.
 
     Field score: sum over distinct query terms of idf*tf*(k1+1)/(tf + k1*(1-b+b*dl/avgdl)),
@@ -204,8 +223,11 @@ def search_top_hits(spark: SparkSession, root: str, size: int = 10) -> DataFrame
     ``size`` is a row_number filter that Spark runs as a group limit before
     the shuffle.
     """
-    ensure_rdd_checkpoint_dir(spark)
-    post = postings_table(spark, root).checkpoint()
+    if postings_path:
+        post = postings_table(spark, root, postings_path)
+    else:
+        ensure_rdd_checkpoint_dir(spark)
+        post = postings_table(spark, root).checkpoint()
     terms, excluded_terms = _scored_terms(spark, root)
     stats = (post.select("index_name", "field", "doc_id", "field_len").distinct()
              .groupBy("index_name", "field").agg(F.count(F.lit(1)).alias("N"), F.avg("field_len").alias("avgdl")))

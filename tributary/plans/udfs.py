@@ -33,14 +33,17 @@ def _persons(spark: SparkSession, root: str) -> DataFrame:
     return records.person_records(read_table(spark, root, "topic_records"), trim=True)
 
 
-def _fold_heights(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"records": [len(rows)], "total_height": [int(rows["height"].astype("int64").sum())],
-                         "last_height": [int(rows["height"].iloc[-1])]})
+def _fold_heights(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    """Per group: record count, summed height and the last height (rows arrive in record order)."""
+    g = rows.groupby(by, sort=False, dropna=False)["height"]
+    return pd.DataFrame({"records": g.size(), "total_height": g.sum().astype("int64"),
+                         "last_height": g.last()}).reset_index()
 
 
-def _merge_heights(parts: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"records": [int(parts["records"].sum())], "total_height": [int(parts["total_height"].sum())],
-                         "last_height": [int(parts["last_height"].iloc[-1])]})
+def _merge_heights(parts: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    g = parts.groupby(by, sort=False, dropna=False)
+    return pd.DataFrame({"records": g["records"].sum(), "total_height": g["total_height"].sum(),
+                         "last_height": g["last_height"].last()}).reset_index()
 
 
 def group_reduce_udf(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,24 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def ensure_python_package(spark: SparkSession) -> None:
+    """Ship this package to the executors' Python workers once per session.
+
+    Functions that run in Python tasks (pandas functions, partition walkers)
+    refer to modules of this package; ``addPyFile`` distributes a zip of it
+    with the job, so executors need nothing installed beforehand.
+    """
+    if spark.conf.get("spark.tributary.pythonPackageShipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tributary-py-"), "tributary.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.tributary.pythonPackageShipped", "true")
