@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from tributary.session import build_session  # noqa: E402
+from tributary.session import build_session
 
 
 def _data_dir() -> str:
