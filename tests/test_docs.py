@@ -68,7 +68,8 @@ def test_json_documents_round_trip(spark, small):
         idv = back.get("id")
         assert (None if idv is None else str(idv)) == r["id"]
         views = back.get("views")
-        assert r["views"] == (views if isinstance(views, int) else None)
+        integral = isinstance(views, (int, float)) and not isinstance(views, bool) and float(views).is_integer()
+        assert r["views"] == (int(views) if integral else None)
 
 
 def test_collection_create_and_drop(spark, small, tmp_path):

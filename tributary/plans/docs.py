@@ -164,7 +164,10 @@ def json_documents(spark: SparkSession, root: str) -> DataFrame:
                .when(id_kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
                      F.to_json(F.try_variant_get("_v", "$.id", "variant"))))
     views_kind = documents.field_type(F.col("_v"), "views")
-    views = F.when(views_kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT)"), F.try_variant_get("_v", "$.views", "bigint"))
+    views_double = F.try_variant_get("_v", "$.views", "double")
+    integral = views_kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT)") | (
+        views_kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (views_double == F.floor(views_double)))
+    views = F.when(integral, F.try_variant_get("_v", "$.views", "decimal(38,0)").try_cast("bigint"))
     return docs.select(*KEY, id_text.alias("id"),
                        F.try_variant_get("_v", "$.title", "string").alias("title"),
                        F.try_variant_get("_v", "$.content", "string").alias("content"),
