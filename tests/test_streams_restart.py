@@ -64,3 +64,29 @@ def test_windowed_word_count_over_several_batches(spark, small, tmp_path):
     from tributary.plans import text
     got = text_streams.windowed_word_count(spark, stream, str(tmp_path / "w"))
     assert_same(got, small, text.WINDOWED_WORD_COUNTS_SQL)
+
+
+def test_keyed_step_function_stream_resumes_state(spark, small, tmp_path):
+    import shutil
+
+    from tributary.plans import udfs
+    from tributary.streaming.steps import keyed_steps_stream
+
+    _split_table(spark, small, "topic_records", str(tmp_path / "parts"), 3, ["ts", "partition", "offset"])
+    parts = sorted((tmp_path / "parts").iterdir())
+    staged = tmp_path / "topic"
+    staged.mkdir()
+    work = str(tmp_path / "work")
+    schema = "partition int, offset bigint, name string, height int, alert string"
+
+    def run():
+        stream = spark.readStream.schema(read_table(spark, small, "topic_records").schema).option(
+            "maxFilesPerTrigger", "1").parquet(str(staged) + "/*")
+        recs = records.person_records(stream, trim=True).select("partition", "offset", "name", "height", "ts")
+        return keyed_steps_stream(spark, recs, "name", ["ts", "partition", "offset"], udfs.named_alert_step, schema, work)
+
+    shutil.copytree(parts[0], staged / parts[0].name)
+    run()
+    for p in parts[1:]:
+        shutil.copytree(p, staged / p.name)
+    assert_same(run(), small, q.NAMED_HEIGHT_ALERTS_SQL)
