@@ -1,5 +1,6 @@
 """Stream jobs stopped and restarted on the same folder continue without loss or repeats."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -90,3 +91,33 @@ def test_keyed_step_function_stream_resumes_state(spark, small, tmp_path):
     for p in parts[1:]:
         shutil.copytree(p, staged / p.name)
     assert_same(run(), small, q.NAMED_HEIGHT_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("case", ["tumbling", "sliding", "alerts"])
+def test_keyed_stream_forms_match_batch_sql(spark, small, tmp_path, case):
+    import shutil
+
+    from tributary.streaming import keyed
+    from tributary.streaming.steps import keyed_steps_stream
+
+    step, schema, sql = {
+        "tumbling": (keyed.tumbling_count_step(3), keyed.COUNT_WINDOW_SCHEMA, q.TALLEST_PER_TUMBLING_COUNT_WINDOW_SQL),
+        "sliding": (keyed.sliding_count_step(5, 2), keyed.SLIDING_WINDOW_SCHEMA, q.TALLEST_PER_SLIDING_COUNT_WINDOW_SQL),
+        "alerts": (keyed.height_alert_step(), keyed.ALERT_SCHEMA, q.HEIGHT_ALERTS_SQL),
+    }[case]
+    _split_table(spark, small, "topic_records", str(tmp_path / "parts"), 2, ["ts", "partition", "offset"])
+    parts = sorted((tmp_path / "parts").iterdir())
+    staged = tmp_path / "topic"
+    staged.mkdir()
+    work = str(tmp_path / "work")
+
+    def run():
+        stream = spark.readStream.schema(read_table(spark, small, "topic_records").schema).option(
+            "maxFilesPerTrigger", "1").parquet(str(staged) + "/*")
+        recs = records.person_records(stream, trim=True)
+        return keyed_steps_stream(spark, recs, "name", ["ts", "partition", "offset"], step, schema, work)
+
+    shutil.copytree(parts[0], staged / parts[0].name)
+    run()
+    shutil.copytree(parts[1], staged / parts[1].name)
+    assert_same(run(), small, sql)
