@@ -68,3 +68,34 @@ def windowed_word_count(spark: SparkSession, root: str, folder: str | None = Non
     """Token counts per word in 10-second tumbling windows of line time, from the text stream."""
     lines = stream_table(spark, root, "text_lines")
     return text_streams.windowed_word_count(spark, lines, folder or run_folder(spark, "windowed_word_count"))
+
+
+def _keyed_person_stream(spark: SparkSession, root: str, step, schema: str, folder: str) -> DataFrame:
+    from tributary.streaming.steps import keyed_steps_stream
+
+    recs = records.person_records(topic_streams.topic_stream(spark, root), trim=True)
+    return keyed_steps_stream(spark, recs, "name", ORDER, step, schema, folder)
+
+
+def tumbling_count_max_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Tallest of each full group of three records per name, from the topic read as a stream."""
+    from tributary.streaming import keyed
+
+    return _keyed_person_stream(spark, root, keyed.tumbling_count_step(3), keyed.COUNT_WINDOW_SCHEMA,
+                                folder or run_folder(spark, "tumbling_count_stream"))
+
+
+def sliding_count_max_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """At every second record per name, the tallest of the last five, from the topic read as a stream."""
+    from tributary.streaming import keyed
+
+    return _keyed_person_stream(spark, root, keyed.sliding_count_step(5, 2), keyed.SLIDING_WINDOW_SCHEMA,
+                                folder or run_folder(spark, "sliding_count_stream"))
+
+
+def keyed_state_alerts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Height alerts per name with the previous height kept as stream state."""
+    from tributary.streaming import keyed
+
+    return _keyed_person_stream(spark, root, keyed.height_alert_step(), keyed.ALERT_SCHEMA,
+                                folder or run_folder(spark, "alerts_stream"))
