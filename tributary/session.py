@@ -59,22 +59,34 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
+_ARCHIVE: dict[str, str] = {}
+_SHIPPED: set[str] = set()
+
+
+def _package_archive() -> str:
+    """A zip of this package, built once per Python process."""
+    if "path" not in _ARCHIVE:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tributary-py-"), "tributary.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        _ARCHIVE["path"] = archive
+    return _ARCHIVE["path"]
+
+
 def ensure_python_package(spark: SparkSession) -> None:
-    """Ship this package to the executors' Python workers once per session.
+    """Ship this package to the executors' Python workers once per application.
 
     Functions that run in Python tasks (pandas functions, partition walkers)
     refer to modules of this package; ``addPyFile`` distributes a zip of it
     with the job, so executors need nothing installed beforehand.
     """
-    if spark.conf.get("spark.tributary.pythonPackageShipped", "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tributary-py-"), "tributary.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("spark.tributary.pythonPackageShipped", "true")
+    spark.sparkContext.addPyFile(_package_archive())
+    _SHIPPED.add(app)
