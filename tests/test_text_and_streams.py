@@ -51,3 +51,15 @@ def test_watermark_window_max_runs(spark, small):
     df = streams.watermark_window_max(spark, small)
     full = rows_of(df)
     assert sum(full.values()) > 0
+
+
+def test_single_text_file_replaces_earlier_output(spark, tmp_path):
+    import glob
+
+    from tributary.sources.sinks import write_single_text_file
+    out = str(tmp_path / "out")
+    # Made-up lines for the test.
+    write_single_text_file(spark.createDataFrame([("old",), ("older",)], "v string"), "v", out)
+    write_single_text_file(spark.createDataFrame([("(yan,3)",)], "v string"), "v", out)
+    assert len(glob.glob(out + "/part-*")) == 1
+    assert [r[0] for r in spark.read.text(out).collect()] == ["(yan,3)"]
