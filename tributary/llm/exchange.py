@@ -8,14 +8,13 @@ and ``with_notes`` brings what was found about a document back to its text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.words import text_bytes
 from tributary.session import ensure_python_package, run_folder
 
 
@@ -45,30 +44,23 @@ def packed_schema(*names: str) -> str:
     return ", ".join(["part int", *(f"{n} binary" for n in names)])
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second bytes, and so on: small numbers leave runs of zeros, which compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+
+
+def from_planes(data: pa.Scalar, kind: str) -> np.ndarray:
+    """The values that ``to_planes`` stored."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def packed_rows(part: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each part, with the values that belong to it in the order they came in."""
-    order = np.argsort(part.astype(np.uint16 if not len(part) or part.max() < 1 << 16 else np.int64), kind="stable")
-    sorted_part = part[order]
-    starts = np.flatnonzero(np.concatenate(([True], sorted_part[1:] != sorted_part[:-1]))) if len(part) else np.empty(0, int)
-    ends = np.append(starts[1:], len(part))
-    columns = {"part": pa.array(sorted_part[starts].astype(np.int32))}
-    for name, value in values.items():
-        value = np.ascontiguousarray(value[order])
-        step = value.dtype.itemsize
-        offsets = np.append(starts, len(part)).astype(np.int64) * step
-        columns[name] = pa.Array.from_buffers(
-            pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(value)]).cast(pa.binary())
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def unpacked(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], types: dict[str, str]) -> dict[str, np.ndarray]:
-    """The packed arrays of all rows, joined; every name of ``types`` says how its values are stored."""
-    parts: dict[str, list[np.ndarray]] = {name: [] for name in types}
-    for batch in batches:
-        for name, kind in types.items():
-            data, _ = text_bytes(batch.column(name))
-            parts[name].append(np.frombuffer(data.tobytes(), dtype=kind))
-    return {name: np.concatenate(found) if found else np.empty(0, types[name]) for name, found in parts.items()}
+    """One row for each part, with the values that belong to it; ``part`` is sorted."""
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[:len(part)])
+    cuts = np.append(starts, len(part)).tolist()
+    columns = {name: pa.array([to_planes(value[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for name, value in values.items()}
+    return pa.RecordBatch.from_pydict({"part": pa.array(part[starts].astype(np.int32))} | columns)
 
 
 def by_part(packed: DataFrame, parts: int, fn: Callable, schema: str) -> DataFrame:

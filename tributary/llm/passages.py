@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.exchange import (bucket_count, bucket_of, by_part, id_values, packed_rows, packed_schema, part_count,
-                                    with_notes)
+from tributary.llm.exchange import (bucket_count, bucket_of, by_part, from_planes, id_values, packed_rows, packed_schema,
+                                    part_count, with_notes)
 from tributary.llm.words import (covered, find_words, mix, span_hashes, sums_by_text, text_bytes, text_slices,
                                  window_hashes, window_starts, within)
 from tributary.session import ensure_python_package
@@ -20,14 +20,14 @@ from tributary.session import ensure_python_package
 BLOCK_BYTES = 8 << 20
 
 _MARKS = ("ids", "digests", "counts", "starts")
-_KINDS = {"ids": "i8", "digests": "i8", "counts": "i4", "starts": "i4", "hashes": "u8"}
+_KINDS = {"ids": "i8", "digests": "i4", "counts": "i4", "starts": "i4", "hashes": "u8"}
 
 
 def _packed(part: np.ndarray, doc: np.ndarray, ids: np.ndarray, digests: np.ndarray, starts: np.ndarray,
             **values: np.ndarray) -> pa.RecordBatch:
     """Rows for each part: its documents, how many windows each has there, and those windows in order.
 
-    Starts are stored as steps from one to the next, which compress well.
+    Starts are stored as steps from one to the next.
     """
     order = np.argsort(part, kind="stable")
     part, doc, starts = part[order], doc[order], starts[order]
@@ -46,7 +46,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> dict
     for batch in batches:
         for row in range(batch.num_rows):
             for name in names:
-                values = np.frombuffer(batch.column(name)[row].as_buffer(), dtype=_KINDS[name])
+                values = from_planes(batch.column(name)[row], _KINDS[name])
                 found[name].append(np.cumsum(values, dtype=np.int64) if name == "starts" else values)
     return {name: np.concatenate(values) for name, values in found.items()}
 
@@ -202,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_column: str =
     ensure_python_package(spark)
     parts, buckets = part_count(spark), bucket_count(spark)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
-                        F.xxhash64(text_column).alias("digest"))
+                        F.hash(text_column).alias("digest"))
     hashed = texts.mapInArrow(_hash_windows(width, parts, buckets), packed_schema(*_MARKS, "hashes") + ", marks boolean")
     marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*_MARKS))
     schema = "id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,stop:bigint>>, text string"
