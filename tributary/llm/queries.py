@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
 from tributary.llm.passages import remove_repeated_passages
+from tributary.llm.quality import COUNTS, judge_quality, train_quality
+from tributary.llm.ratings import rate, train_ratings
 from tributary.sources.tables import read_table
 
 
@@ -28,3 +30,17 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by at most 2 differing bits."""
     found = near_duplicates(read_table(spark, root, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of each document, and whether the rules and the classifier trained on ``labels`` keep it."""
+    docs = read_table(spark, root, "documents")
+    judged = judge_quality(docs, train_quality(docs, read_table(spark, root, "labels")))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "good_probability")
+
+
+def quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of each document (0 poor, 1 toxic, 2 good), learned from ``labels``, and whether it is selected."""
+    docs = read_table(spark, root, "documents")
+    grades = read_table(spark, root, "labels").withColumn("grade", F.col("quality") * (2 - F.col("toxic")))
+    return rate(docs, train_ratings(docs, grades))
