@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.exchange import spare_name
 from tributary.llm.words import (ALPHANUMERIC, LOWER, find_words, span_hashes, text_bytes, text_slices, window_starts,
                                  within)
 from tributary.session import ensure_python_package, run_folder
@@ -202,3 +203,12 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, width: int = 10, s
     return (indexed_documents(index).join(by_document, ["shard", "place"], "left")
             .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"), "spans"))
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, width: int = 10, text_column: str = "text", item_id_column: str = "item_id",
+                    item_text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of ``width`` words of an item, unchanged."""
+    digest = spare_name(docs, "digest")
+    keyed = docs.withColumn(digest, F.xxhash64(text_column))
+    found = contaminated_documents(keyed, items, width, 0, digest, text_column, item_id_column, item_text_column)
+    return keyed.join(found.where("n_hit > 0").select(digest).distinct(), digest, "left_anti").select(docs.columns)

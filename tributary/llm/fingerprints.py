@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.exchange import saved
+from tributary.llm.exchange import saved, spare_name
 from tributary.llm.graph import components, local_components
 from tributary.llm.words import text_slices, within
 from tributary.session import ensure_python_package
@@ -200,3 +200,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_colum
     classes = classes.join(firsts, "root").select("fingerprint", "least")
     return marked.join(classes, "fingerprint").select(
         F.col("id").alias(id_column), "digest", "fingerprint", F.col("least.id").alias("component_id"), F.col("least.digest").alias("first_digest"))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, then the least digest."""
+    found = near_duplicates(docs, shingle, radius, id_column, text_column)
+    kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("first_digest")))
+    id_, digest = spare_name(docs, "kept_id"), spare_name(docs, "kept_digest")
+    kept = kept.select(F.col(id_column).alias(id_), F.col("digest").alias(digest)).distinct()
+    same = docs[id_column].cast("bigint").eqNullSafe(kept[id_]) & (F.xxhash64(docs[text_column]) == kept[digest])
+    return docs.join(kept, same).dropDuplicates([id_, digest]).drop(id_, digest)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.byte_pairs import decoded, encode, read_ranks
 from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
+from tributary.llm.lines import repeated_lines
 from tributary.llm.passages import remove_repeated_passages
 from tributary.llm.quality import COUNTS, judge_quality, train_quality
 from tributary.llm.ratings import rate, train_ratings
@@ -44,3 +48,16 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     grades = read_table(spark, root, "labels").withColumn("grade", F.col("quality") * (2 - F.col("toxic")))
     return rate(docs, train_ratings(docs, grades))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Each document as byte-level BPE tokens and back: the number of ids, and digests of the ids and of the decoded bytes."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = encode(read_table(spark, root, "documents"), ranks)
+    return found.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+                        F.sha2(decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+
+
+def line_matches(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, how many of its lines match others and which repeat an earlier one."""
+    return repeated_lines(read_table(spark, root, "documents")).drop("digest")
