@@ -6,13 +6,16 @@ import base64
 import heapq
 import json
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.words import text_bytes
 from tributary.session import ensure_python_package
 
 #: The split pattern of the rank files, for regular expressions in Java with Unicode character classes.
@@ -22,7 +25,11 @@ TABLE_MAPS = 65_521
 #: Words of more bytes are merged with a heap: folding takes time that grows with the square of the length.
 FOLD_BYTES = 200
 #: Words whose distinct ones are encoded together.
-BLOCK_WORDS = 6_000_000
+BLOCK_WORDS = 2_000_000
+#: Most frequent words of the corpus, encoded once and sent to all tasks; at most about 30 MB.
+COMMON_WORDS = 1 << 19
+#: Longer words are not sent to all tasks.
+COMMON_BYTES = 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,49 +103,77 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-def _number_words(ranks: dict[bytes, int]):
-    """Blocks of texts as numbers of distinct words; words come as byte tokens, long ones as finished ids at the end."""
+def _pieces(words: pa.Array, ranks: dict[bytes, int]) -> pa.ListArray:
+    """Each word as the tokens of its bytes."""
     byte_token = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    data, offsets = text_bytes(words)
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(byte_token[data]))
 
-    def number(ids: list[pa.Array], texts: list[pa.Array]) -> pa.RecordBatch:
-        texts = pa.chunked_array(texts).combine_chunks()
-        found = texts.flatten().dictionary_encode()
-        words, codes = found.dictionary.cast(pa.binary()), found.indices.to_numpy(zero_copy_only=False)
-        long = pc.greater(pc.binary_length(words), FOLD_BYTES).to_numpy(zero_copy_only=False)
-        order = np.argsort(long, kind="stable")
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order))
-        short, rest = words.take(pa.array(order[:len(order) - long.sum()])), words.filter(pa.array(long)).to_pylist()
-        _, offsets, data = short.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[short.offset:short.offset + len(short) + 1] if len(short) else np.zeros(1, np.int32)
-        data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data is not None else np.empty(0, np.uint8)
-        pieces = pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), pa.array(byte_token[data]))
-        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        return pa.RecordBatch.from_pydict({
-            "ids": one(pa.concat_arrays(ids)), "counts": one(pc.fill_null(pc.list_value_length(texts), 0)),
-            "codes": [place[codes].tobytes()], "words": one(pieces),
-            "long": pa.array([[merge_long(w, ranks) for w in rest]], pa.list_(pa.list_(pa.int32())))})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
-        for batch in batches:
-            ids.append(batch.column("id"))
-            texts.append(batch.column("found"))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and lists of words, joined until a block has ``BLOCK_WORDS`` words."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            ids.append(part.column("id"))
+            texts.append(part.column("found"))
             size += len(texts[-1].flatten())
             if size >= BLOCK_WORDS:
-                yield number(ids, texts)
+                yield pa.concat_arrays(ids), pa.concat_arrays(texts)
                 ids, texts, size = [], [], 0
-        if ids:
-            yield number(ids, texts)
+    if ids:
+        yield pa.concat_arrays(ids), pa.concat_arrays(texts)
+
+
+def common_words(split: DataFrame, ranks: dict[bytes, int]) -> tuple[pa.Array, pa.Array]:
+    """The corpus's most frequent words and the ids of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _blocks(batches):
+            found = pc.value_counts(texts.flatten())
+            words, n = found.field(0).cast(pa.binary()), found.field(1)
+            used = pc.and_(pc.greater(n, 1), pc.less_equal(pc.binary_length(words), COMMON_BYTES))
+            words, n = words.filter(used), n.filter(used)
+            yield pa.RecordBatch.from_pydict({"word": words, "n": n, "pieces": _pieces(words, ranks)})
+
+    counted = split.mapInArrow(count, "word binary, n bigint, pieces array<int>").groupBy("word", "pieces").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(split.sparkSession.sparkContext.defaultParallelism)
+    found = most.select("word", merged(F.col("pieces"), ranks).alias("ids")).toArrow().combine_chunks()
+    one = lambda column: column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return one(found.column("word")).cast(pa.binary()), one(found.column("ids")).cast(pa.list_(pa.int32()))
+
+
+def _number_words(ranks: dict[bytes, int], common: Broadcast):
+    """Blocks of texts as numbers of distinct words: first those to be merged, as byte tokens, then long ones with their ids, then common ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words = common.value[0]
+        for ids, texts in _blocks(batches):
+            found = texts.flatten().dictionary_encode()
+            words, codes = found.dictionary.cast(pa.binary()), found.indices.to_numpy(zero_copy_only=False)
+            known = pc.index_in(words, value_set=known_words)
+            long = pc.greater(pc.binary_length(words), FOLD_BYTES)
+            kind = np.where(known.is_valid(), 2, np.where(long, 1, 0))
+            place = np.empty(len(words), np.int32)
+            for k in (0, 1):
+                place[kind == k] = np.arange((kind == k).sum()) + (k and (kind == 0).sum())
+            place[kind == 2] = known.drop_null().to_numpy() + (kind < 2).sum()
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            rest = words.filter(pa.array(kind == 1)).to_pylist()
+            yield pa.RecordBatch.from_pydict({
+                "ids": one(ids), "counts": one(pc.fill_null(pc.list_value_length(texts), 0)),
+                "codes": [place[codes].tobytes()], "words": one(_pieces(words.filter(pa.array(kind == 0)), ranks)),
+                "long": pa.array([[merge_long(w, ranks) for w in rest]], pa.list_(pa.list_(pa.int32())))})
 
     return run
 
 
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell_out(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The token ids of each text, from the numbers of its words and the ids of each word."""
     for batch in batches:
         for row in range(batch.num_rows):
-            words = pa.concat_arrays([batch.column(name)[row].values for name in ("words", "long")])
+            words = pa.concat_arrays([*(batch.column(name)[row].values for name in ("words", "long")), common.value[1]])
             codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
             ids, counts = batch.column("ids")[row].values, batch.column("counts")[row].values.to_numpy()
             ends = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
@@ -157,16 +192,17 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id, its ``tokens`` and the same ids ``packed`` as little-endian unsigned 32-bit integers.
 
-    A text is split by ``SPLIT_PATTERN``, and the bytes of every match are merged by rank.  Texts are taken in large blocks:
-    the distinct words of a block are encoded once, in Spark, and then stand for all their occurrences, so no words travel
-    between tasks.  Null and empty texts have no tokens.
+    A text is split by ``SPLIT_PATTERN``, and the bytes of every match are merged by rank.  The ``COMMON_WORDS`` most frequent
+    words are encoded first and sent to all tasks.  Texts are taken in blocks: the other distinct words of a block are
+    encoded once and then stand for all their occurrences, so no words travel between tasks.  Null and empty texts have no tokens.
     """
     ensure_python_package(docs.sparkSession)
     split = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.regexp_extract_all(text_column, F.lit(SPLIT_PATTERN), F.lit(0)).alias("found"))
-    numbered = split.mapInArrow(_number_words(ranks), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
+    common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks))
+    numbered = split.mapInArrow(_number_words(ranks, common), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
     encoded = numbered.withColumn("words", F.transform("words", lambda word: merged(word, ranks)))
-    return encoded.mapInArrow(_spell_out, "id bigint, tokens array<int>, packed binary").withColumnRenamed("id", id_column)
+    return encoded.mapInArrow(partial(_spell_out, common), "id bigint, tokens array<int>, packed binary").withColumnRenamed("id", id_column)
 
 
 def decoded(tokens: Column, ranks: dict[bytes, int]) -> Column:
