@@ -27,16 +27,18 @@ def _numeric(df: DataFrame, name: str) -> Column:
 
 
 TARGET_BUCKET_BYTES = 64 << 20
-MAX_BUCKETS = 10_000
 
 
 def default_buckets(df: DataFrame) -> int:
-    """About one range per 64 MB of input (Catalyst's size estimate, no job), at most 10,000."""
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))
+    """About one range per 64 MB of the tables that ``df`` reads, by their sizes as the optimizer knows them (no job).
+
+    A source of unknown size counts as one range for each shuffle partition.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 1 << 60)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if any(size >= 1 << 60 for size in sizes) else 1
+    return max(least, -(-known // TARGET_BUCKET_BYTES))
 
 
 def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
@@ -50,7 +52,7 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
     derived ``df`` and spare a pass over its whole lineage.  Rows with equal
     ``order_col`` share a bucket, and buckets rise with ``order_col``.
     """
-    n = buckets or default_buckets(df)
+    n = buckets or default_buckets(df if bounds_from is None else bounds_from)
     cuts = []
     if n > 1:
         source = bounds_from if bounds_from is not None else df

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import ensure_python_package
+from tributary.session import ensure_python_package, ensure_rdd_checkpoint_dir
 
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
@@ -23,38 +23,24 @@ def pass_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from batches
 
 
-def _hash_targets(spark: SparkSession, p: int) -> list[int]:
-    """For each output partition i, a small integer that hash-partitions to i.
-
-    ``repartition(p, col)`` places a row by ``pmod(hash(col), p)``; looking the
-    target up through these values places row i exactly in partition i mod p.
-    """
-    probe = spark.range(0, 64 * p + 1024).select("id", F.expr(f"pmod(hash(id), {p})").alias("t"))
-    found = probe.groupBy("t").agg(F.min("id").alias("id")).collect()
-    table = {row["t"]: row["id"] for row in found}
-    if len(table) < p:
-        raise RuntimeError("could not find a hash key for every partition")
-    return [table[i] for i in range(p)]
-
-
 def rebalance(df: DataFrame, p: int) -> DataFrame:
     """Spread rows over ``p`` partitions whose sizes differ by at most one row.
 
     Each row gets a dense global index from (input partition, position within
     it): per-partition counts are summed into offsets on a table with one row
     per input partition.  Row i then goes to partition i mod p.  Rows are not
-    changed, only moved.
+    changed, only moved.  The input is checkpointed first: numbering reads it
+    twice, and a shuffle before it could be split differently each time.
     """
-    spark = df.sparkSession
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     keyed = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # Position within the input partition: ids are (partition << 33) + local index.
     keyed = keyed.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     sizes = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     offsets = sizes.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_pid", "_start")
     indexed = keyed.join(F.broadcast(offsets), "_pid")
-    targets = _hash_targets(spark, p)
-    lookup = F.element_at(F.array(*[F.lit(t).cast("bigint") for t in targets]), (F.pmod(F.col("_start") + F.col("_local"), F.lit(p)) + 1).cast("int"))
-    return indexed.withColumn("_target", lookup).repartition(p, "_target").drop("_pid", "_mid", "_local", "_start", "_target")
+    target = F.pmod(F.col("_start") + F.col("_local"), F.lit(p)).cast("int")
+    return indexed.withColumn("_target", target).repartitionById(p, "_target").drop("_pid", "_mid", "_local", "_start", "_target")

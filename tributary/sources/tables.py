@@ -17,15 +17,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name``.
 
-    The folder is watched as a file source; ``pathGlobFilter`` keeps only this
-    table's files, so a folder holding many tables (or a folder of arriving
-    part files named ``name*.parquet``) can be followed.
+    Followed are all files ``name*.parquet`` under ``root`` and the part files
+    of folders of that name, also those that arrive later.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def scan_select(spark: SparkSession, name: str, *columns: str) -> DataFrame:
