@@ -2,7 +2,7 @@
 
 import random
 
-from tributary.llm.passages import remove_repeated_passages
+from tributary.llm.passages import remove_repeated_passages, remove_repeated_strings
 
 
 def brute_force(rows, width):
@@ -56,3 +56,19 @@ def test_null_ids_clashing_columns_and_empty_table(spark):
     docs = docs.selectExpr("*", "1 AS bucket", "2 AS part", "3 AS n_words", "4 AS digest")
     assert result(remove_repeated_passages(docs, 3)) == {9: (3, 0, "a b c"), None: (3, 3, "")}
     assert remove_repeated_passages(docs.limit(0), 3).collect() == []
+
+
+def test_strings_of_bytes(spark):
+    rows, width = made_up_rows(2, 80), 25
+    seen, want = set(), {}
+    for doc_id, text in sorted(set(rows), key=lambda r: r[0]):
+        data, gone = (text or "").encode(), set()
+        for i in range(len(data) - width + 1):
+            if data[i:i + width] in seen:
+                gone.update(range(i, i + width))
+            seen.add(data[i:i + width])
+        runs = sum(i - 1 not in gone for i in gone)
+        want[doc_id] = (len(data), len(gone), runs, bytes(b for i, b in enumerate(data) if i not in gone))
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), width).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept)) for r in found} == want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tributary.llm.exchange import (bucket_count, bucket_of, by_part, from_planes, id_values, packed_rows, packed_schema,
                                     part_count, with_notes)
-from tributary.llm.words import (covered, find_words, mix, span_hashes, sums_by_text, text_bytes, text_slices,
+from tributary.llm.words import (Words, covered, find_words, mix, span_hashes, sums_by_text, text_bytes, text_slices,
                                  window_hashes, window_starts, within)
 from tributary.session import ensure_python_package
 
 #: Text that a task hashes at once.
 BLOCK_BYTES = 8 << 20
+#: The same where every byte starts a window.
+BYTE_BLOCK = 2 << 20
+#: Parts of the hashes of byte windows for each shuffle partition.
+WINDOW_PARTS = 8
 
 _MARKS = ("ids", "digests", "counts", "starts")
 _KINDS = {"ids": "i8", "digests": "i4", "counts": "i4", "starts": "i4", "hashes": "u8"}
@@ -67,17 +71,26 @@ def _first_of_key(ids: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.
     return order, np.concatenate(([True], (i[1:] != i[:-1]) | (d[1:] != d[:-1])))[:len(ids)]
 
 
-def _hash_windows(width: int, parts: int, buckets: int):
+def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    words = find_words(data, offsets)
+    return words, span_hashes(data, words.start, words.stop)
+
+
+def _hashed_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    place = np.arange(len(data))
+    return Words(place, place + 1, offsets), mix(np.arange(1, 257, dtype=np.uint64))[data]
+
+
+def _hash_windows(width: int, parts: int, buckets: int, split: Callable, block_bytes: int):
     """Sends each window's hash to its part; windows that repeat within the block are marked at once and not sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, "text", BLOCK_BYTES):
+        for block in text_slices(batches, "text", block_bytes):
             order, fresh = _first_of_key(id_values(block.column("id")), block.column("digest").to_numpy())
             block = block.take(pa.array(order[fresh]))
             ids, digests = id_values(block.column("id")), block.column("digest").to_numpy()
             data, offsets = text_bytes(block.column("text"))
-            words = find_words(data, offsets)
-            hashes = span_hashes(data, words.start, words.stop)
+            words, hashes = split(data, offsets)
             at = np.flatnonzero(window_starts(words.first, width))
             if not len(at):
                 continue
@@ -203,7 +216,42 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_column: str =
     parts, buckets = part_count(spark), bucket_count(spark)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
                         F.hash(text_column).alias("digest"))
-    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets), packed_schema(*_MARKS, "hashes") + ", marks boolean")
+    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets, _hashed_words, BLOCK_BYTES), packed_schema(*_MARKS, "hashes") + ", marks boolean")
     marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*_MARKS))
     schema = "id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,stop:bigint>>, text string"
     return with_notes(texts, marks, buckets, _remove(width), schema, "id").withColumnRenamed("id", id_column)
+
+
+def _remove_bytes(width: int):
+    def run(docs: pa.Table, notes: pa.Table) -> pa.Table:
+        marks = _unpacked(notes.to_batches(), _MARKS)
+        done = []
+        for block in text_slices(docs.to_batches(), "text", BYTE_BLOCK):
+            data, offsets = text_bytes(block.column("text"))
+            doc, starts = marked_windows(id_values(block.column("id")), block.column("digest").to_numpy(), marks)
+            removed = covered(offsets[doc] + starts, width, len(data))
+            left = np.concatenate(([0], np.cumsum(~removed)))[offsets].astype(np.int32)
+            done.append(pa.RecordBatch.from_pydict({
+                "id": block.column("id"), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(sums_by_text(removed, offsets)),
+                "removed": _spans(removed, offsets),
+                "kept": pa.Array.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(left), pa.py_buffer(data[~removed])])}))
+        return pa.Table.from_batches(done)
+
+    return run
+
+
+def remove_repeated_strings(docs: DataFrame, width: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Remove every byte inside a string of ``width`` UTF-8 bytes that also starts earlier in the corpus.
+
+    As ``remove_repeated_passages``, for bytes instead of words.  Returns the id, ``n_bytes``, ``n_removed``,
+    ``removed`` (maximal runs of removed bytes) and ``kept``, the bytes that are left, which may end inside a character.  A
+    window starts at every byte, so about ten bytes are shuffled for each byte of text.
+    """
+    spark = docs.sparkSession
+    ensure_python_package(spark)
+    parts, buckets = part_count(spark) * WINDOW_PARTS, bucket_count(spark)
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("digest"))
+    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets, _hashed_bytes, BYTE_BLOCK), packed_schema(*_MARKS, "hashes") + ", marks boolean")
+    marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*_MARKS))
+    schema = "id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary"
+    return with_notes(texts, marks, buckets, _remove_bytes(width), schema, "id").withColumnRenamed("id", id_column)

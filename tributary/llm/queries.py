@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tributary.llm.byte_pairs import decoded, encode, read_ranks
 from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
+from tributary.llm.licences import scan_licences, train_licences
 from tributary.llm.lines import repeated_lines
-from tributary.llm.passages import remove_repeated_passages
+from tributary.llm.passages import remove_repeated_passages, remove_repeated_strings
+from tributary.llm.piece_counts import count_pieces, read_vocabulary
 from tributary.llm.quality import COUNTS, judge_quality, train_quality
 from tributary.llm.ratings import rate, train_ratings
 from tributary.sources.tables import read_table
@@ -61,3 +63,20 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def line_matches(spark: SparkSession, root: str) -> DataFrame:
     """For each document, how many of its lines match others and which repeat an earlier one."""
     return repeated_lines(read_table(spark, root, "documents")).drop("digest")
+
+
+def piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many pieces a unigram tokenizer makes of each document."""
+    return count_pieces(read_table(spark, root, "documents"), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence families that each document carries a notice of."""
+    docs = read_table(spark, root, "documents")
+    return scan_licences(docs, train_licences(docs))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier in the corpus."""
+    found = remove_repeated_strings(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
