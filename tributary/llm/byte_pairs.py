@@ -25,7 +25,9 @@ TABLE_MAPS = 65_521
 #: Words of more bytes are merged with a heap: folding takes time that grows with the square of the length.
 FOLD_BYTES = 200
 #: Words whose distinct ones are encoded together.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
+#: Texts that go to Python at once; their lists of words take several times the room of the texts.
+BATCH_ROWS = 1000
 #: Most frequent words of the corpus, encoded once and sent to all tasks; at most about 30 MB.
 COMMON_WORDS = 1 << 19
 #: Longer words are not sent to all tasks.
@@ -122,6 +124,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             if size >= BLOCK_WORDS:
                 yield pa.concat_arrays(ids), pa.concat_arrays(texts)
                 ids, texts, size = [], [], 0
+                pa.default_memory_pool().release_unused()
     if ids:
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
 
@@ -194,9 +197,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
 
     A text is split by ``SPLIT_PATTERN``, and the bytes of every match are merged by rank.  The ``COMMON_WORDS`` most frequent
     words are encoded first and sent to all tasks.  Texts are taken in blocks: the other distinct words of a block are
-    encoded once and then stand for all their occurrences, so no words travel between tasks.  Null and empty texts have no tokens.
+    encoded once and then stand for all their occurrences, so no words travel between tasks.  The session's limit on rows in an Arrow batch is lowered to ``BATCH_ROWS``.  Null and empty texts have no tokens.
     """
     ensure_python_package(docs.sparkSession)
+    if int(docs.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     split = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.regexp_extract_all(text_column, F.lit(SPLIT_PATTERN), F.lit(0)).alias("found"))
     common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks))
