@@ -46,7 +46,7 @@ def _merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
             for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
 
 
-def _merge_table(ranks: dict[bytes, int]) -> Column:
+def merge_table(ranks: dict[bytes, int]) -> Column:
     """The merges as a literal array of small maps, keyed by left * 2**20 + right."""
     table: list[dict[str, int]] = [{} for _ in range(TABLE_MAPS)]
     for (left, right), rank in _merges(ranks).items():
@@ -55,9 +55,8 @@ def _merge_table(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(table)), "array<map<string,int>>").cast("array<map<bigint,int>>")
 
 
-def merged(pieces: Column, ranks: dict[bytes, int]) -> Column:
-    """Fold an array of byte tokens: each step joins the first pair of the lowest rank, until no pair is a token."""
-    table = _merge_table(ranks)
+def merged(pieces: Column, table: Column) -> Column:
+    """Fold an array of byte tokens: each step joins the first pair of the lowest rank in ``table``, until no pair is a token."""
 
     def rank(left: Column, right: Column) -> Column:
         key = F.shiftleft(left.cast("bigint"), 20) + right
@@ -129,7 +128,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
 
 
-def common_words(split: DataFrame, ranks: dict[bytes, int]) -> tuple[pa.Array, pa.Array]:
+def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tuple[pa.Array, pa.Array]:
     """The corpus's most frequent words and the ids of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +141,7 @@ def common_words(split: DataFrame, ranks: dict[bytes, int]) -> tuple[pa.Array, p
 
     counted = split.mapInArrow(count, "word binary, n bigint, pieces array<int>").groupBy("word", "pieces").agg(F.sum("n").alias("n"))
     most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(split.sparkSession.sparkContext.defaultParallelism)
-    found = most.select("word", merged(F.col("pieces"), ranks).alias("ids")).toArrow().combine_chunks()
+    found = most.select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
     one = lambda column: column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return one(found.column("word")).cast(pa.binary()), one(found.column("ids")).cast(pa.list_(pa.int32()))
 
@@ -204,9 +203,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
         docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     split = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.regexp_extract_all(text_column, F.lit(SPLIT_PATTERN), F.lit(0)).alias("found"))
-    common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks))
+    table = merge_table(ranks)
+    common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks, table))
     numbered = split.mapInArrow(_number_words(ranks, common), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
-    encoded = numbered.withColumn("words", F.transform("words", lambda word: merged(word, ranks)))
+    encoded = numbered.withColumn("words", F.transform("words", lambda word: merged(word, table)))
     return encoded.mapInArrow(partial(_spell_out, common), "id bigint, tokens array<int>, packed binary").withColumnRenamed("id", id_column)
 
 

@@ -90,9 +90,10 @@ def training_sample(docs: DataFrame, ratings: DataFrame, levels: int, rows: int
                 "counts": [np.minimum(c, 65535).astype(np.uint16).tobytes() for _, c in found]})
 
     rated = docs.join(F.broadcast(chosen), "id").select("id", "level", "text")
-    sample = rated.mapInArrow(run, "id bigint, level int, features binary, counts binary").collect()
-    sample.sort(key=lambda r: (r.id, r.features))
-    return [(r.level, np.frombuffer(r.features, np.int32), np.frombuffer(r.counts, np.uint16)) for r in sample]
+    sample = rated.mapInArrow(run, "id bigint, level int, features binary, counts binary").toArrow().sort_by([("id", "ascending"), ("features", "ascending")])
+    columns = [sample.column(name).combine_chunks() for name in ("level", "features", "counts")]
+    return [(level.as_py(), np.frombuffer(features.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.uint16))
+            for level, features, counts in zip(*columns)]
 
 
 def _fit(x: tuple[np.ndarray, np.ndarray, np.ndarray], level: np.ndarray, thresholds: int, size: int, steps: int = 400,
@@ -132,7 +133,14 @@ def fit_levels(sample: list[tuple[int, np.ndarray, np.ndarray]], levels: int, le
     if len(np.unique(level)) < levels:
         return Levels(weights, np.full(levels - 1, -50.0), 1.0)
     held = np.arange(len(sample)) % 5 == 4
-    seen = lambda which: np.bincount(np.concatenate([s[1] for s, w in zip(sample, which) if w] or [np.empty(0, int)]), minlength=1 << BITS)
+
+    def seen(which: np.ndarray) -> np.ndarray:
+        """In how many of the chosen texts each feature occurs; a text lists a feature once."""
+        total = np.zeros(1 << BITS, np.int32)
+        for k in np.flatnonzero(which):
+            total[sample[k][1]] += 1
+        return total
+
     good, n_good = seen(top & ~held), max(1, int((top & ~held).sum()))
     marks = np.zeros(1 << BITS, bool)
     for k in range(levels - 1):
@@ -141,10 +149,10 @@ def fit_levels(sample: list[tuple[int, np.ndarray, np.ndarray]], levels: int, le
         z = (bad / n_bad - good / n_good) / np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n_good + 1 / n_bad))
         marks |= (z > least_z) & (good < 0.02 * n_good)
     number = np.cumsum(marks) - 1
-    used = [marks[s[1]] for s in sample]
-    row = np.repeat(np.arange(len(sample)), [u.sum() for u in used])
-    column = number[np.concatenate([s[1][u] for s, u in zip(sample, used)])]
-    value = np.concatenate([s[2][u] for s, u in zip(sample, used)]).astype(float)
+    used = [(s[1][marks[s[1]]], s[2][marks[s[1]]]) for s in sample]
+    row = np.repeat(np.arange(len(sample)), [len(features) for features, _ in used])
+    column = number[np.concatenate([features for features, _ in used])]
+    value = np.concatenate([counts for _, counts in used]).astype(float)
     train = ~held[row]
     place = np.cumsum(~held) - 1
     fitted, _ = _fit((place[row[train]], column[train], value[train]), level[~held], levels - 1, int(marks.sum()))
