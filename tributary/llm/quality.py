@@ -61,7 +61,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     ratings = labels.select(F.col(id_column).cast("bigint").alias("id"), good.cast("int").alias("level")).dropna()
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return fit_levels(training_sample(texts, ratings, 2, rows), 2)
+    model = fit_levels(training_sample(texts, ratings, 2, rows), 2)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def judge_quality(docs: DataFrame, model: Levels, text_column: str = "text") -> DataFrame:
