@@ -30,7 +30,7 @@ NOTICES = {
 #: Features are numbers of this many bits.
 BITS = 18
 #: Paragraphs of the corpus that a model learns other text from, at most.
-OTHER_PARAGRAPHS = 4000
+OTHER_PARAGRAPHS = 600
 #: Share of a notice's words that a paragraph must have to confirm its family.
 CONFIRM_SHARE = 0.6
 
@@ -85,13 +85,13 @@ def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, tex
     """
     families = sorted(notices)
     paragraphs = docs.select(F.explode(F.split(text_column, "\n")).alias("p")).where(F.length("p") > 0)
-    picked = paragraphs.select(F.substring("p", 1, 2000).alias("p")).distinct().orderBy(F.xxhash64("p"), "p").limit(OTHER_PARAGRAPHS)
+    picked = paragraphs.distinct().orderBy(F.xxhash64("p"), "p").limit(OTHER_PARAGRAPHS)
     others = [r.p for r in picked.collect() if not any(_confirmed(r.p, notices[f]) for f in families)]
     rng = np.random.default_rng(1)
     filler = _words(" ".join(others)) or ["text"]
     texts, label = list(others), [len(families)] * len(others)
     for k, family in enumerate(families):
-        for _ in range(300):
+        for _ in range(100):
             words = [w for w in _words(notices[family][rng.integers(len(notices[family]))]) if rng.random() > 0.1]
             texts.append(" ".join(list(rng.choice(filler, rng.integers(0, 8))) + words + list(rng.choice(filler, rng.integers(0, 8)))))
             label.append(k)
