@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +12,20 @@ from pyspark.sql import functions as F
 
 from tributary.llm.exchange import (bucket_count, bucket_of, by_part, from_planes, id_values, packed_rows, packed_schema,
                                     part_count, with_notes)
-from tributary.llm.words import (Words, covered, find_words, mix, span_hashes, sums_by_text, text_bytes, text_slices,
+from tributary.llm.words import (covered, find_words, mix, span_hashes, sums_by_text, text_bytes, text_slices,
                                  window_hashes, window_starts, within)
 from tributary.session import ensure_python_package
 
 #: Text that a task hashes at once.
 BLOCK_BYTES = 8 << 20
-#: The same where every byte starts a window.
-BYTE_BLOCK = 2 << 20
-#: Parts of the hashes of byte windows for each shuffle partition.
-WINDOW_PARTS = 8
 
-_MARKS = ("ids", "digests", "counts", "starts")
-_KINDS = {"ids": "i8", "digests": "i4", "counts": "i4", "starts": "i4", "hashes": "u8"}
+MARKS = ("ids", "digests", "counts", "starts")
+KINDS = {"ids": "i8", "digests": "i4", "counts": "i4", "starts": "i4", "hashes": "u8",
+         "sizes": "i4", "anchors": "u4"}
 
 
-def _packed(part: np.ndarray, doc: np.ndarray, ids: np.ndarray, digests: np.ndarray, starts: np.ndarray,
-            **values: np.ndarray) -> pa.RecordBatch:
+def packed_windows(part: np.ndarray, doc: np.ndarray, ids: np.ndarray, digests: np.ndarray, starts: np.ndarray,
+                   **values: np.ndarray) -> pa.RecordBatch:
     """Rows for each part: its documents, how many windows each has there, and those windows in order.
 
     Starts are stored as steps from one to the next.
@@ -45,17 +42,17 @@ def _packed(part: np.ndarray, doc: np.ndarray, ids: np.ndarray, digests: np.ndar
     return pa.RecordBatch.from_arrays(documents.columns + windows.columns[1:], documents.schema.names + windows.schema.names[1:])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> dict[str, np.ndarray]:
-    found: dict[str, list[np.ndarray]] = {name: [np.empty(0, _KINDS[name])] for name in names}
+def unpacked(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> dict[str, np.ndarray]:
+    found: dict[str, list[np.ndarray]] = {name: [np.empty(0, KINDS[name])] for name in names}
     for batch in batches:
         for row in range(batch.num_rows):
             for name in names:
-                values = from_planes(batch.column(name)[row], _KINDS[name])
+                values = from_planes(batch.column(name)[row], KINDS[name])
                 found[name].append(np.cumsum(values, dtype=np.int64) if name == "starts" else values)
     return {name: np.concatenate(values) for name, values in found.items()}
 
 
-def _repeats(hashes: np.ndarray) -> np.ndarray:
+def repeats(hashes: np.ndarray) -> np.ndarray:
     """Flags every value that also stands earlier in the array."""
     order = np.argsort(hashes, kind="stable")
     found = hashes[order]
@@ -64,46 +61,37 @@ def _repeats(hashes: np.ndarray) -> np.ndarray:
     return later
 
 
-def _first_of_key(ids: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def first_of_key(ids: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of documents by id, then digest, and which of them in that order do not repeat the one before."""
     order = np.lexsort((digests, ids))
     i, d = ids[order], digests[order]
     return order, np.concatenate(([True], (i[1:] != i[:-1]) | (d[1:] != d[:-1])))[:len(ids)]
 
 
-def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
-    words = find_words(data, offsets)
-    return words, span_hashes(data, words.start, words.stop)
-
-
-def _hashed_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
-    place = np.arange(len(data))
-    return Words(place, place + 1, offsets), mix(np.arange(1, 257, dtype=np.uint64))[data]
-
-
-def _hash_windows(width: int, parts: int, buckets: int, split: Callable, block_bytes: int):
+def _hash_windows(width: int, parts: int, buckets: int):
     """Sends each window's hash to its part; windows that repeat within the block are marked at once and not sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, "text", block_bytes):
-            order, fresh = _first_of_key(id_values(block.column("id")), block.column("digest").to_numpy())
+        for block in text_slices(batches, "text", BLOCK_BYTES):
+            order, fresh = first_of_key(id_values(block.column("id")), block.column("digest").to_numpy())
             block = block.take(pa.array(order[fresh]))
             ids, digests = id_values(block.column("id")), block.column("digest").to_numpy()
             data, offsets = text_bytes(block.column("text"))
-            words, hashes = split(data, offsets)
+            words = find_words(data, offsets)
+            hashes = span_hashes(data, words.start, words.stop)
             at = np.flatnonzero(window_starts(words.first, width))
             if not len(at):
                 continue
             doc = words.text[at]
             starts = at - words.first[doc]
             found, place = window_hashes(hashes, width)[at], window_hashes(hashes, width, "other")[at]
-            later = _repeats(found)
+            later = repeats(found)
             sent = ~later
-            batch = _packed((place[sent] % np.uint64(parts)).astype(np.int32), doc[sent], ids, digests, starts[sent],
+            batch = packed_windows((place[sent] % np.uint64(parts)).astype(np.int32), doc[sent], ids, digests, starts[sent],
                             hashes=found[sent])
             yield batch.append_column("marks", pa.array(np.zeros(batch.num_rows, dtype=bool)))
             if later.any():
-                batch = _packed(bucket_of(ids, buckets)[doc[later]], doc[later], ids, digests, starts[later])
+                batch = packed_windows(bucket_of(ids, buckets)[doc[later]], doc[later], ids, digests, starts[later])
                 batch = batch.append_column("hashes", pa.nulls(batch.num_rows, pa.binary()))
                 yield batch.append_column("marks", pa.array(np.ones(batch.num_rows, dtype=bool)))
 
@@ -121,22 +109,22 @@ def _find_repeats(buckets: int):
         for batch in batches:
             marks = batch.column("marks")
             hashed.append(batch.filter(pc.invert(marks)))
-            yield batch.filter(marks).select(["part", *_MARKS])
-        got = _unpacked(hashed, (*_MARKS, "hashes"))
-        order, fresh = _first_of_key(got["ids"], got["digests"])
+            yield batch.filter(marks).select(["part", *MARKS])
+        got = unpacked(hashed, (*MARKS, "hashes"))
+        order, fresh = first_of_key(got["ids"], got["digests"])
         order = order[fresh]
         ids, digests, counts = got["ids"][order], got["digests"][order], got["counts"][order].astype(np.int64)
         take = within((np.cumsum(got["counts"], dtype=np.int64) - got["counts"])[order], counts)
         starts = got["starts"][take]
-        later = _repeats(got["hashes"][take])
+        later = repeats(got["hashes"][take])
         doc = np.repeat(np.arange(len(ids)), counts)[later]
         if len(doc):
-            yield _packed(bucket_of(ids, buckets)[doc], doc, ids, digests, starts[later])
+            yield packed_windows(bucket_of(ids, buckets)[doc], doc, ids, digests, starts[later])
 
     return run
 
 
-def _spans(flags: np.ndarray, first: np.ndarray) -> pa.Array:
+def flagged_runs(flags: np.ndarray, first: np.ndarray) -> pa.Array:
     """For each text, the maximal runs of flagged places as [start, stop) counted from the text's start."""
     edge = np.zeros(len(flags) + 1, dtype=bool)
     edge[first] = True
@@ -163,7 +151,7 @@ def _joined_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, stop
 
 
 def marked_windows(ids: np.ndarray, digests: np.ndarray, marks: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For documents by position, and marks about them: the document and the start of every marked window."""
+    """For documents by position, and marks about them: the document and the number of every mark that is about it."""
     key = lambda i, d: mix(mix(i.astype(np.uint64)) + d.astype(np.uint64))
     about = key(marks["ids"], marks["digests"])
     order = np.argsort(about, kind="stable")
@@ -172,22 +160,22 @@ def marked_windows(ids: np.ndarray, digests: np.ndarray, marks: dict[str, np.nda
     head = order[within(low, high - low)]
     counts = marks["counts"].astype(np.int64)
     take = within((np.cumsum(counts) - counts)[head], counts[head])
-    return np.repeat(np.repeat(np.arange(len(ids)), high - low), counts[head]), marks["starts"][take]
+    return np.repeat(np.repeat(np.arange(len(ids)), high - low), counts[head]), take
 
 
 def _remove(width: int):
     def run(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        marks = _unpacked(notes.to_batches(), _MARKS)
+        marks = unpacked(notes.to_batches(), MARKS)
         done = []
         for block in text_slices(docs.to_batches(), "text", BLOCK_BYTES):
             data, offsets = text_bytes(block.column("text"))
             words = find_words(data, offsets)
-            doc, starts = marked_windows(id_values(block.column("id")), block.column("digest").to_numpy(), marks)
-            removed = covered(words.first[doc] + starts, width, len(words.start))
+            doc, mark = marked_windows(id_values(block.column("id")), block.column("digest").to_numpy(), marks)
+            removed = covered(words.first[doc] + marks["starts"][mark], width, len(words.start))
             kept = ~removed
             done.append(pa.RecordBatch.from_pydict({
                 "id": block.column("id"), "n_words": pa.array(words.counts.astype(np.int64)),
-                "n_removed": pa.array(sums_by_text(removed, words.first)), "removed": _spans(removed, words.first),
+                "n_removed": pa.array(sums_by_text(removed, words.first)), "removed": flagged_runs(removed, words.first),
                 "text": _joined_words(data, offsets, words.start[kept], words.stop[kept], words.text[kept])}))
         return pa.Table.from_batches(done)
 
@@ -216,42 +204,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_column: str =
     parts, buckets = part_count(spark), bucket_count(spark)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
                         F.hash(text_column).alias("digest"))
-    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets, _hashed_words, BLOCK_BYTES), packed_schema(*_MARKS, "hashes") + ", marks boolean")
-    marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*_MARKS))
+    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets), packed_schema(*MARKS, "hashes") + ", marks boolean")
+    marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*MARKS))
     schema = "id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,stop:bigint>>, text string"
     return with_notes(texts, marks, buckets, _remove(width), schema, "id").withColumnRenamed("id", id_column)
-
-
-def _remove_bytes(width: int):
-    def run(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        marks = _unpacked(notes.to_batches(), _MARKS)
-        done = []
-        for block in text_slices(docs.to_batches(), "text", BYTE_BLOCK):
-            data, offsets = text_bytes(block.column("text"))
-            doc, starts = marked_windows(id_values(block.column("id")), block.column("digest").to_numpy(), marks)
-            removed = covered(offsets[doc] + starts, width, len(data))
-            left = np.concatenate(([0], np.cumsum(~removed)))[offsets].astype(np.int32)
-            done.append(pa.RecordBatch.from_pydict({
-                "id": block.column("id"), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(sums_by_text(removed, offsets)),
-                "removed": _spans(removed, offsets),
-                "kept": pa.Array.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(left), pa.py_buffer(data[~removed])])}))
-        return pa.Table.from_batches(done)
-
-    return run
-
-
-def remove_repeated_strings(docs: DataFrame, width: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove every byte inside a string of ``width`` UTF-8 bytes that also starts earlier in the corpus.
-
-    As ``remove_repeated_passages``, for bytes instead of words.  Returns the id, ``n_bytes``, ``n_removed``,
-    ``removed`` (maximal runs of removed bytes) and ``kept``, the bytes that are left, which may end inside a character.  A
-    window starts at every byte, so about ten bytes are shuffled for each byte of text.
-    """
-    spark = docs.sparkSession
-    ensure_python_package(spark)
-    parts, buckets = part_count(spark) * WINDOW_PARTS, bucket_count(spark)
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("digest"))
-    hashed = texts.mapInArrow(_hash_windows(width, parts, buckets, _hashed_bytes, BYTE_BLOCK), packed_schema(*_MARKS, "hashes") + ", marks boolean")
-    marks = by_part(hashed, parts, _find_repeats(buckets), packed_schema(*_MARKS))
-    schema = "id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary"
-    return with_notes(texts, marks, buckets, _remove_bytes(width), schema, "id").withColumnRenamed("id", id_column)

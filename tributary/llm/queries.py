@@ -12,10 +12,11 @@ from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
 from tributary.llm.licences import scan_licences, train_licences
 from tributary.llm.lines import repeated_lines
-from tributary.llm.passages import remove_repeated_passages, remove_repeated_strings
+from tributary.llm.passages import remove_repeated_passages
 from tributary.llm.piece_counts import count_pieces, read_vocabulary
 from tributary.llm.quality import COUNTS, judge_quality, train_quality
 from tributary.llm.ratings import rate, train_ratings
+from tributary.llm.strings import remove_repeated_strings
 from tributary.sources.tables import read_table
 
 
