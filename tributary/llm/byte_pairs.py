@@ -212,9 +212,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
 
 
 def decoded(tokens: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes of an array of token ids, joined.  Pieces are strings with one character for each byte until then."""
-    pieces = [""] * (max(ranks.values()) + 1)
+    """The bytes of an array of token ids: their binary pieces, one after the other.  Null stays null."""
+    pieces = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token.decode("latin-1")
-    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    return F.encode(F.array_join(F.transform(tokens, lambda token: F.get(table, token)), ""), "ISO-8859-1")
+        pieces[rank] = token
+    table = pa.array(pieces, pa.large_binary())
+
+    def join(ids: pa.Array) -> pa.Array:
+        data, ends = text_bytes(table.take(ids.flatten()))
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        offsets = ends[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pc.if_else(ids.is_valid(), texts, None).cast(pa.binary())
+
+    return F.arrow_udf(join, "binary")(tokens)
