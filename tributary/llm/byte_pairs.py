@@ -135,13 +135,13 @@ def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tu
         for _, texts in _blocks(batches):
             found = pc.value_counts(texts.flatten())
             words, n = found.field(0).cast(pa.binary()), found.field(1)
-            used = pc.and_(pc.greater(n, 1), pc.less_equal(pc.binary_length(words), COMMON_BYTES))
-            words, n = words.filter(used), n.filter(used)
-            yield pa.RecordBatch.from_pydict({"word": words, "n": n, "pieces": _pieces(words, ranks)})
+            short = pc.less_equal(pc.binary_length(words), COMMON_BYTES)
+            yield pa.RecordBatch.from_pydict({"word": words.filter(short), "n": n.filter(short)})
 
-    counted = split.mapInArrow(count, "word binary, n bigint, pieces array<int>").groupBy("word", "pieces").agg(F.sum("n").alias("n"))
+    counted = split.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(split.sparkSession.sparkContext.defaultParallelism)
-    found = most.select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
+    pieces = F.arrow_udf(partial(_pieces, ranks=ranks), "array<int>")("word")
+    found = most.withColumn("pieces", pieces).select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
     pa.default_memory_pool().release_unused()
     one = lambda column: column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return one(found.column("word")).cast(pa.binary()), one(found.column("ids")).cast(pa.list_(pa.int32()))
