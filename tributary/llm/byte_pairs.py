@@ -140,7 +140,7 @@ def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tu
 
     counted = split.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(split.sparkSession.sparkContext.defaultParallelism)
-    pieces = F.arrow_udf(partial(_pieces, ranks=ranks), "array<int>")("word")
+    pieces = F.arrow_udf(lambda words: _pieces(words, ranks), "array<int>")("word")
     found = most.withColumn("pieces", pieces).select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
     pa.default_memory_pool().release_unused()
     one = lambda column: column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
