@@ -25,7 +25,7 @@ TABLE_MAPS = 65_521
 #: Words of more bytes are merged with a heap: folding takes time that grows with the square of the length.
 FOLD_BYTES = 200
 #: Words whose distinct ones are encoded together.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 #: Texts that go to Python at once; their lists of words take several times the room of the texts.
 BATCH_ROWS = 1000
 #: Most frequent words of the corpus, encoded once and sent to all tasks; at most about 30 MB.
@@ -172,8 +172,25 @@ def _number_words(ranks: dict[bytes, int], common: Broadcast):
     return run
 
 
-def _spell_out(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The token ids of each text, from the numbers of its words and the ids of each word."""
+def _piece_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of every token, by id."""
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token
+    return pa.array(pieces, pa.large_binary())
+
+
+def _joined(tokens: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The pieces of each list of tokens, joined."""
+    data, ends = text_bytes(table.take(tokens.flatten()))
+    sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+    offsets = ends[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pc.if_else(tokens.is_valid(), texts, None).cast(pa.binary())
+
+
+def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The token ids of each text, from the numbers of its words and the ids of each word; decoded again if there is a ``table``."""
     for batch in batches:
         for row in range(batch.num_rows):
             words = pa.concat_arrays([*(batch.column(name)[row].values for name in ("words", "long")), common.value[1]])
@@ -188,16 +205,18 @@ def _spell_out(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
                 tokens = found.flatten()
                 packed = pa.Array.from_buffers(pa.binary(), len(part) - 1, [
                     None, pa.py_buffer(offsets * 4), pa.py_buffer(np.ascontiguousarray(tokens.to_numpy(), "<i4"))])
-                yield pa.RecordBatch.from_pydict({
-                    "id": ids[at:at + 1000], "tokens": pa.ListArray.from_arrays(pa.array(offsets), tokens), "packed": packed})
+                lists = pa.ListArray.from_arrays(pa.array(offsets), tokens)
+                back = {} if table is None else {"decoded": _joined(lists, table)}
+                yield pa.RecordBatch.from_pydict({"id": ids[at:at + 1000], "tokens": lists, "packed": packed} | back)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
     """Each document's id, its ``tokens`` and the same ids ``packed`` as little-endian unsigned 32-bit integers.
 
     A text is split by ``SPLIT_PATTERN``, and the bytes of every match are merged by rank.  The ``COMMON_WORDS`` most frequent
     words are encoded first and sent to all tasks.  Texts are taken in blocks: the other distinct words of a block are
     encoded once and then stand for all their occurrences, so no words travel between tasks.  The session's limit on rows in an Arrow batch is lowered to ``BATCH_ROWS``.  Null and empty texts have no tokens.
+    With ``decode``, a column ``decoded`` has the bytes that the tokens stand for, found in the same tasks.
     """
     ensure_python_package(docs.sparkSession)
     if int(docs.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
@@ -208,21 +227,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks, table))
     numbered = split.mapInArrow(_number_words(ranks, common), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
     encoded = numbered.withColumn("words", F.transform("words", lambda word: merged(word, table)))
-    return encoded.mapInArrow(partial(_spell_out, common), "id bigint, tokens array<int>, packed binary").withColumnRenamed("id", id_column)
+    schema = "id bigint, tokens array<int>, packed binary" + (", decoded binary" if decode else "")
+    return encoded.mapInArrow(partial(_spell_out, common, _piece_table(ranks) if decode else None), schema).withColumnRenamed("id", id_column)
 
 
 def decoded(tokens: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes of an array of token ids: their binary pieces, one after the other.  Null stays null."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token
-    table = pa.array(pieces, pa.large_binary())
-
-    def join(ids: pa.Array) -> pa.Array:
-        data, ends = text_bytes(table.take(ids.flatten()))
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-        offsets = ends[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pc.if_else(ids.is_valid(), texts, None).cast(pa.binary())
-
-    return F.arrow_udf(join, "binary")(tokens)
+    table = _piece_table(ranks)
+    return F.arrow_udf(lambda ids: _joined(ids, table), "binary")(tokens)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.byte_pairs import decoded, encode, read_ranks
+from tributary.llm.byte_pairs import encode, read_ranks
 from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
 from tributary.llm.licences import scan_licences, train_licences
@@ -56,9 +56,9 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Each document as byte-level BPE tokens and back: the number of ids, and digests of the ids and of the decoded bytes."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    found = encode(read_table(spark, root, "documents"), ranks)
+    found = encode(read_table(spark, root, "documents"), ranks, decode=True)
     return found.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
-                        F.sha2(decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def line_matches(spark: SparkSession, root: str) -> DataFrame:
