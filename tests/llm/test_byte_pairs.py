@@ -27,11 +27,12 @@ def test_same_ids_as_tiktoken_and_back(spark, ranks, monkeypatch):
     monkeypatch.setattr(bp, "BLOCK_WORDS", 3000)
     known = tiktoken.Encoding("known", pat_str=bp.SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
     rows = texts()
-    found = bp.encode(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), ranks)
+    found = bp.encode(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), ranks, decode=True)
     found = found.withColumn("text", bp.decoded(found.tokens, ranks)).collect()
     want = [(i, known.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows]
     assert sorted(((r.doc_id, r.tokens, bytes(r.text)) for r in found), key=repr) == sorted(want, key=repr)
     assert all(bytes(r.packed) == b"".join(t.to_bytes(4, "little") for t in r.tokens) for r in found)
+    assert all(r.decoded == r.text for r in found)
 
 
 def test_heap_and_empty_table(spark, ranks):
