@@ -6,6 +6,7 @@ from tests.oracle import assert_same, rows_of, sql_rows
 
 CASES = [
     (text.flat_map_tokens, text.LINE_TOKENS_SQL),
+    (text.table_scan_select, text.ALL_WORDS_SQL),
     (text.word_count_to_text, text.WORD_COUNTS_SQL),
     (text.group_having, text.WORDS_SEEN_TWICE_SQL),
     (streams.running_word_count, text.RUNNING_WORD_COUNT_SQL),

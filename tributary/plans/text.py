@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tributary.functions.render import render_pair
 from tributary.operators import words
 from tributary.session import run_folder
 from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, scan_select
 
 _TOKENS = r"""
 SELECT line_id, unnest(range(len(toks)))::INTEGER AS position, unnest(toks) AS token FROM (
@@ -20,6 +22,8 @@ SELECT line_id, unnest(range(len(toks)))::INTEGER AS position, unnest(toks) AS t
 
 # One row per whitespace token of every line, with its position in the line.
 LINE_TOKENS_SQL = _TOKENS
+# One row per token occurrence.
+ALL_WORDS_SQL = f"SELECT token AS word FROM ({_TOKENS})"
 # Case-sensitive token counts over all lines.
 WORD_COUNTS_SQL = f"SELECT token AS word, count(*) AS count FROM ({_TOKENS}) GROUP BY token"
 # Words whose total frequency is exactly 2.
@@ -54,11 +58,22 @@ def word_count_to_text(spark: SparkSession, root: str, out: str | None = None) -
     return counts
 
 
+def _frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """One row (word, 1) per token occurrence."""
+    return _lines(spark, root).select(F.explode(words.whitespace_tokens(F.col("line"))).alias("word"),
+                                     F.lit(1).cast("bigint").alias("frequency"))
+
+
+def table_scan_select(spark: SparkSession, root: str) -> DataFrame:
+    """All words, selected from a table of words and frequencies that is registered and found by name."""
+    name = f"word_frequencies_{uuid.uuid4().hex[:8]}"
+    _frequencies(spark, root).createOrReplaceTempView(name)
+    return scan_select(spark, name, "word")
+
+
 def group_having(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """Words whose summed frequency equals ``n``."""
-    freq = _lines(spark, root).select(F.explode(words.whitespace_tokens(F.col("line"))).alias("word"),
-                                     F.lit(1).cast("bigint").alias("frequency"))
-    return freq.groupBy("word").agg(F.sum("frequency").alias("frequency")).where(F.col("frequency") == n)
+    return _frequencies(spark, root).groupBy("word").agg(F.sum("frequency").alias("frequency")).where(F.col("frequency") == n)
 
 
 def approx_top_words(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
