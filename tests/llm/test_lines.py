@@ -9,11 +9,11 @@ from tributary.llm import lines as ln
 
 def shingles(line):
     words = line.encode().split()
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
 def brute_force(rows):
-    lines = [((i is None, i or 0), n, line.split(), shingles(line)) for i, text in rows for n, line in enumerate((text or "").split("\n")) if len(line.encode().split()) >= 5]
+    lines = [((i is None, i or 0), n, line.split(), shingles(line)) for i, text in rows for n, line in enumerate((text or "").split("\n")) if line.encode().split()]
     out = {(i is None, i or 0): [0, 0, []] for i, _ in rows}
     for i, n, words, own in lines:
         near = {(j, m): tuple(w) for j, m, w, other in lines if (j, m) != (i, n) and len(own & other) * 5 >= 4 * len(own | other)}
@@ -38,6 +38,8 @@ def made_up_rows(n=60):
                 line[rng.choice([0, -1])] = rng.choice(vocabulary)
             lines.append(rng.choice([" ", "  "]).join(line))
         rows.append((5 * i + 1, rng.choice(["\n", "\n\n"]).join(lines)))
+    short = ["w1", "w1 w2", "w2 w1", "w1  w2 ", "a a a a", "a a a", " \t", "w1 w2 w3 日本"]
+    rows += [(5 * i + 2, "\n".join(rng.choices(short, k=3) + rng.choice(base)[:3])) for i in range(1, 12)]
     return rows + [(3, None), (4, ""), (None, " ".join(base[3])), (2, "a a a a a a a a\na a a a a a")]
 
 
@@ -58,10 +60,10 @@ def test_lines_are_cut_from_the_text(spark):
     docs = spark.createDataFrame([(1, f"x\n{line}\n\nx"), (2, f"{line}\nx\n{line} "), (3, None)], "doc_id int, text string").withColumn("cut", F.lit(7))
     left = ln.without_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id: r.text for r in left.collect()} == {1: f"x\n{line}\n\nx", 2: "x", 3: None}
+    assert {r.doc_id: r.text for r in left.collect()} == {1: f"x\n{line}\n", 2: "", 3: None}
 
 
 def test_no_lines(spark):
-    docs = spark.createDataFrame([(1, "too short")], "doc_id int, text string")
+    docs = spark.createDataFrame([(1, " \n\t\n")], "doc_id int, text string")
     assert result(ln.repeated_lines(docs)) == {(False, 1): [0, 0, []]}
     assert ln.repeated_lines(docs.limit(0)).collect() == []

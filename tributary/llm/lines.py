@@ -15,7 +15,7 @@ from tributary.llm.words import (byte_class, find_words, mix, span_hashes, text_
                                  window_starts, within, NOT_BLANK, Words)
 from tributary.session import ensure_python_package
 
-#: Words in a shingle, the tokens that lines are compared by.  Shorter lines are not compared.
+#: Words in a shingle, the tokens that lines are compared by.  A shorter line has one token, all its words in order.
 SHINGLE_WORDS = 5
 #: Jaccard similarity, as a fraction, from which two lines match.
 SIMILARITY = (4, 5)
@@ -29,8 +29,8 @@ CLUSTER_ROWS = 4000
 _NEW_LINE = byte_class(b"\n")
 
 
-def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, Words]]:
-    """For lines of at least five words: their text, their number in it, a hash, the first shingle of each, all shingles; and the lines' bytes."""
+def _line_shingles(texts: pa.Array, least: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, Words]]:
+    """For lines of at least ``least`` words: their text, their number in it, a hash, the first shingle of each, all shingles; and the lines' bytes."""
     data, offsets = text_bytes(texts)
     lines = find_words(data, offsets, _NEW_LINE)
     # Empty lines hold no words but count when lines are numbered.
@@ -40,7 +40,7 @@ def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     counts = words.counts[:len(lines.start)]
     hashes = span_hashes(data, words.start, words.stop)
     shingles = window_hashes(hashes, SHINGLE_WORDS)[window_starts(words.first, SHINGLE_WORDS)]
-    used = counts >= SHINGLE_WORDS
+    used = counts >= least
     first = np.concatenate(([0], np.cumsum(np.maximum(counts - SHINGLE_WORDS + 1, 0)[used])))
     # A line's hash takes in all its words in order.
     place = np.arange(len(hashes)) - np.repeat(words.first[:-1], words.counts)
@@ -134,8 +134,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All lines that have words.  Those too short for a shingle match only their copies, which have the same hash."""
     for block in text_slices(batches, "text"):
-        text, number, whole, _, _, _ = _line_shingles(block.column("text"))
+        text, number, whole, _, _, _ = _line_shingles(block.column("text"), 1)
         yield pa.RecordBatch.from_pydict({
             "id": block.column("id").take(pa.array(text)), "digest": block.column("digest").take(pa.array(text)),
             "number": number.astype(np.int32), "line": whole.view(np.int64)})
@@ -212,8 +213,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines that match an earlier one: a row per document with ``n_lines`` compared, ``n_links`` and ``removed``.
 
-    Lines are split at line feeds and compared if they have at least ``SHINGLE_WORDS`` words.  Two match if the Jaccard similarity of their sets of
-    shingles is at least ``SIMILARITY``.  ``removed`` lists the numbers (from 0) of lines with a match, or a copy, in a
+    Lines are split at line feeds and compared if they have any words.  Two match if the Jaccard similarity of their sets of
+    shingles is at least ``SIMILARITY``; lines of fewer than ``SHINGLE_WORDS`` words match if all their words are equal.  ``removed`` lists the numbers (from 0) of lines with a match, or a copy, in a
     document with a smaller id or further up; null ids come last.  ``n_links`` adds up, over the document's lines,
     how many different lines match.  ``digest`` (of the text) tells rows with equal ids apart; equal rows are one document
     and all get its result.  A null text has no lines.
