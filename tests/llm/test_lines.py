@@ -14,7 +14,7 @@ def shingles(line):
 
 def brute_force(rows):
     lines = [((i is None, i or 0), n, line.split(), shingles(line)) for i, text in rows for n, line in enumerate((text or "").split("\n")) if line.encode().split()]
-    out = {(i is None, i or 0): [0, 0, []] for i, _ in rows}
+    out = {(i is None, i or 0): [0, 0, [], []] for i, _ in rows}
     for i, n, words, own in lines:
         near = {(j, m): tuple(w) for j, m, w, other in lines if (j, m) != (i, n) and len(own & other) * 5 >= 4 * len(own | other)}
         got = out[i]
@@ -22,6 +22,7 @@ def brute_force(rows):
         got[1] += len(set(near.values()) - {tuple(words)})
         if any(at < (i, n) for at in near):
             got[2].append(n)
+            got[3].append(min(near))
     return out
 
 
@@ -44,7 +45,7 @@ def made_up_rows(n=60):
 
 
 def result(found):
-    return {(r.doc_id is None, r.doc_id or 0): [r.n_lines, r.n_links, r.removed] for r in found.collect()}
+    return {(r.doc_id is None, r.doc_id or 0): [r.n_lines, r.n_links, r.removed, [((e.doc_id is None, e.doc_id or 0), e.line) for e in r.earliest]] for r in found.collect()}
 
 
 def test_matches_a_comparison_of_all_lines(spark, monkeypatch):
@@ -65,5 +66,5 @@ def test_lines_are_cut_from_the_text(spark):
 
 def test_no_lines(spark):
     docs = spark.createDataFrame([(1, " \n\t\n")], "doc_id int, text string")
-    assert result(ln.repeated_lines(docs)) == {(False, 1): [0, 0, []]}
+    assert result(ln.repeated_lines(docs)) == {(False, 1): [0, 0, [], []]}
     assert ln.repeated_lines(docs.limit(0)).collect() == []

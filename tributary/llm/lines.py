@@ -211,11 +211,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Lines that match an earlier one: a row per document with ``n_lines`` compared, ``n_links`` and ``removed``.
+    """Lines that match an earlier one: a row per document with ``n_lines`` compared, ``n_links``, ``removed`` and ``earliest``.
 
     Lines are split at line feeds and compared if they have any words.  Two match if the Jaccard similarity of their sets of
     shingles is at least ``SIMILARITY``; lines of fewer than ``SHINGLE_WORDS`` words match if all their words are equal.  ``removed`` lists the numbers (from 0) of lines with a match, or a copy, in a
-    document with a smaller id or further up; null ids come last.  ``n_links`` adds up, over the document's lines,
+    document with a smaller id or further up; null ids come last.  ``earliest`` has, for each
+    of these, the document's id and the line's number of the earliest match.  ``n_links`` adds up, over the document's lines,
     how many different lines match.  ``digest`` (of the text) tells rows with equal ids apart; equal rows are one document
     and all get its result.  A null text has no lines.
 
@@ -245,14 +246,17 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     matched = groups.mapInArrow(_verify, "line bigint, links bigint, first struct<last:boolean,id:bigint,digest:int,number:int>")
     matched = matched.groupBy("line").agg(F.sum("links").alias("links"), F.min("first").alias("near"))
     known = classes.join(matched, "line", "left").select("line", F.coalesce("links", F.lit(0)).alias("links"), F.least("first", "near").alias("first"))
+    repeats = F.col("first") < place
+    match = F.struct(F.col("first.id").alias(id_column), F.col("first.number").alias("line"))
     judged = lines.distinct().join(known, "line").groupBy("id", "digest").agg(
         F.count("*").alias("n_lines"), F.sum("links").alias("n_links"),
-        F.array_sort(F.collect_list(F.when(F.col("first") < place, F.col("number")))).alias("removed"))
+        F.array_sort(F.collect_list(F.when(repeats, F.col("number")))).alias("removed"),
+        F.array_sort(F.collect_list(F.when(repeats, F.struct("number", match.alias("match"))))).getField("match").alias("earliest"))
     own = texts.select(F.col("id").alias(id_column), F.col("digest").alias("of"))
     same = own[id_column].eqNullSafe(judged.id) & (own.of == judged.digest)
     return own.join(judged, same, "left").select(
         id_column, F.col("of").alias("digest"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_links")),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+        *(F.coalesce(c, F.array().cast(judged.schema[c].dataType)).alias(c) for c in ("removed", "earliest")))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

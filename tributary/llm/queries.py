@@ -62,7 +62,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_matches(spark: SparkSession, root: str) -> DataFrame:
-    """For each document, how many of its lines match others and which repeat an earlier one."""
+    """For each document, how many of its lines match others, which repeat an earlier one, and where the earliest match of each is."""
     return repeated_lines(read_table(spark, root, "documents")).drop("digest")
 
 
