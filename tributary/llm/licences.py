@@ -1,9 +1,13 @@
-"""Licence notices in texts: a trained paragraph classifier whose findings a comparison with notice templates confirms."""
+"""Licence notices in texts: a trained classifier whose findings a comparison with notices and the standard licence texts confirms.
+
+The folder ``standard_licences`` holds the standard texts, in files whose names begin with the family.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +31,16 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "This software is distributed under the terms of the MIT license"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Released under the Mozilla Public License 2.0"],
 }
+#: Names of each family, as they stand in headings and after "SPDX-License-Identifier".
+NAMES = {
+    "Apache": "apache", "BSD": "bsd|0bsd", "Creative Commons": "creative commons|cc by|cc0|cc zero",
+    "GPL": r"[al]?gpl(?:v?\d)?|gnu (?:lesser |library |affero )?general public", "MIT": "mit", "MPL": r"mpl(?:v?\d)?|mozilla public"}
+#: A heading has at most this many words.
+HEADING_WORDS = 10
+#: Standard texts are compared in pieces of this many words, or up to half as many more at the end of a paragraph.
+PIECE_WORDS = 16
+#: Words that may differ between two places where a text agrees with a standard text.
+GAP_WORDS = 8
 #: Features are numbers of this many bits.
 BITS = 18
 #: Paragraphs of the corpus that a model learns other text from, at most.
@@ -42,6 +56,7 @@ class LicenceModel(NamedTuple):
 
     families: list[str]
     notices: dict[str, list[str]]
+    pieces: dict[str, list[str]]
     weights: np.ndarray
     sharpness: float
 
@@ -50,8 +65,56 @@ def _words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
+def standard_pieces(families: list[str]) -> dict[str, list[str]]:
+    """The paragraphs of each family's standard texts, cut into pieces; shorter paragraphs are left to the names in headings."""
+    pieces: dict[str, list[str]] = {family: [] for family in families}
+    for file in sorted(files("tributary.llm").joinpath("standard_licences").iterdir(), key=lambda f: f.name):
+        for family in families:
+            if file.name.startswith(family):
+                for paragraph in re.split(r"\n\s*\n", file.read_text("utf-8")):
+                    words = _words(paragraph)
+                    cuts = list(range(0, len(words) - PIECE_WORDS // 2 + 1, PIECE_WORDS))
+                    pieces[family] += [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:] + [len(words)])]
+    return pieces
+
+
+def _named(line: str) -> list[str]:
+    """Families that a heading or an SPDX line names."""
+    words = _words(line)
+    text = " ".join(words)
+    _, mark, identifiers = text.partition("spdx license identifier ")
+    if mark:
+        return [f for f, names in NAMES.items() if re.search(rf"\b(?:{names})\b", identifiers)]
+    if len(words) > HEADING_WORDS:
+        return []
+    between = r"(?: (?:v?\d+|version|clause|style|new|simplified|revised|modified|attribution|sa|nc|nd|zero|universal|international))*"
+    return [f for f, names in NAMES.items()
+            if re.search(rf"\b(?:{names}){between} licen[sc]ed?\b|^licen[sc]ed?(?: under)?(?: the)? (?:{names})\b", text)]
+
+
+def _triples(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes of three words in a row, whatever lines they are on; 0 where they are not in one text."""
+    if len(hashes) < 3:
+        return np.zeros(0, np.uint64)
+    return np.where(text[2:] == text[:-2], mix(mix(hashes[:-2] + hashes[1:-1]) + hashes[2:]), np.uint64(0))
+
+
+def _passages(triples: np.ndarray, text: np.ndarray, known: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of words, across lines, that agree with standard texts in places close to each other; long runs in overlapping parts."""
+    low = np.zeros(1 << BITS, bool)
+    low[known & np.uint64((1 << BITS) - 1)] = True
+    hits = np.flatnonzero(low[triples & np.uint64((1 << BITS) - 1)])
+    hits = hits[np.isin(triples[hits], known)]
+    if not len(hits):
+        return []
+    heads = np.flatnonzero(np.concatenate(([True], (np.diff(hits) > GAP_WORDS) | (text[hits[1:]] != text[hits[:-1]]))))
+    step = PIECE_WORDS * 3 // 2
+    return [(at, min(at + 2 * step, stop)) for start, stop in zip(hits[heads].tolist(), (hits[np.append(heads[1:], len(hits)) - 1] + 3).tolist())
+            if stop - start >= PIECE_WORDS // 4 for at in range(start, max(stop - step, start + 1), step)]
+
+
 def _features(texts: pa.Array):
-    """Paragraphs of all texts, and hashes of their words, pairs and triples with the paragraph of each."""
+    """Paragraphs of all texts, hashes of their words, pairs and triples with the paragraph of each, and the words with their hashes."""
     data, offsets = text_bytes(texts)
     lines = find_words(data, offsets, _LINE)
     lower = LOWER[data]
@@ -67,7 +130,7 @@ def _features(texts: pa.Array):
                 joined = mix(joined + h[k:len(h) - n + 1 + k])
             kinds.append((joined[same], owner[:len(owner) - n + 1][same]))
     feature = np.concatenate([k[0] for k in kinds]) >> np.uint64(64 - BITS)
-    return data, lines, feature.astype(np.int64), np.concatenate([k[1] for k in kinds])
+    return data, lines, feature.astype(np.int64), np.concatenate([k[1] for k in kinds]), words, h
 
 
 def _chances(feature: np.ndarray, owner: np.ndarray, n: int, weights: np.ndarray, sharpness: float = 1.0) -> np.ndarray:
@@ -79,11 +142,12 @@ def _chances(feature: np.ndarray, owner: np.ndarray, n: int, weights: np.ndarray
 
 
 def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, text_column: str = "text") -> LicenceModel:
-    """Multinomial logistic regression on ``notices`` with words left out or added, and on at most ``OTHER_PARAGRAPHS`` paragraphs of ``docs``.
+    """Multinomial logistic regression on ``notices`` and standard texts with words left out or added, and on at most ``OTHER_PARAGRAPHS`` paragraphs of ``docs``.
 
     A fifth of the paragraphs is held out to calibrate the probabilities.
     """
     families = sorted(notices)
+    pieces = standard_pieces(families)
     paragraphs = docs.select(F.explode(F.split(text_column, "\n")).alias("p")).where(F.length("p") > 0)
     picked = paragraphs.distinct().orderBy(F.xxhash64("p"), "p").limit(OTHER_PARAGRAPHS)
     others = [r.p for r in picked.collect() if not any(_confirmed(r.p, notices[f]) for f in families)]
@@ -91,11 +155,11 @@ def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, tex
     filler = _words(" ".join(others)) or ["text"]
     texts, label = list(others), [len(families)] * len(others)
     for k, family in enumerate(families):
-        for _ in range(100):
-            words = [w for w in _words(notices[family][rng.integers(len(notices[family]))]) if rng.random() > 0.1]
+        for source in [notices[family]] * 100 + [pieces[family]] * (200 if pieces[family] else 0):
+            words = [w for w in _words(source[rng.integers(len(source))]) if rng.random() > 0.1]
             texts.append(" ".join(list(rng.choice(filler, rng.integers(0, 8))) + words + list(rng.choice(filler, rng.integers(0, 8)))))
             label.append(k)
-    _, _, feature, owner = _features(pa.array(texts, pa.string()))
+    _, _, feature, owner, _, _ = _features(pa.array(texts, pa.string()))
     label = np.array(label)
     target = np.eye(len(families) + 1)[label]
     share = 1 / np.bincount(label, minlength=len(families) + 1).clip(1)[label]
@@ -114,19 +178,24 @@ def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, tex
     sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss)
     table = np.zeros((1 << BITS, len(families) + 1), np.float32)
     table[used] = weights
-    return LicenceModel(families, notices, table, sharpness)
+    return LicenceModel(families, notices, pieces, table, sharpness)
 
 
 def _confirmed(paragraph: str, notices: list[str]) -> bool:
-    have = set(_words(paragraph))
-    return any(len(have & want) >= CONFIRM_SHARE * len(want) for want in (set(_words(n)) for n in notices))
+    return _holds(set(_words(paragraph)), [set(_words(n)) for n in notices])
+
+
+def _holds(have: set[str], notices: list[set[str]]) -> bool:
+    return any(len(have & want) >= CONFIRM_SHARE * len(want) for want in notices)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id, ``licences`` (families noticed in it, sorted) and ``notices`` (paragraph number, family, probability).
 
     A paragraph, a line of text, has the licence that the model finds likeliest if that is not the unknown class and the paragraph has most
-    of the words of one of the family's notices.  A null text has no paragraphs.
+    of the words of one of the family's notices.  So has a passage that agrees with the standard texts and has most of the words of a
+    piece of the family's; it may run over several lines and counts for the one where it begins.  Headings and SPDX lines have the
+    licences they name.  A null text has no paragraphs.
     """
     ensure_python_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -135,11 +204,24 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         wanted = np.zeros(1 << BITS, bool)
-        _, _, telling, _ = _features(pa.array([n for f in known.families for n in known.notices[f]]))
+        _, _, telling, *_ = _features(pa.array([n for f in known.families for n in known.notices[f]]))
         wanted[telling] = True
+        pieces = {f: [set(p.split()) for p in known.pieces[f]] for f in known.families}
+        *_, words, h = _features(pa.array([p for f in known.families for p in known.pieces[f]], pa.string()))
+        standard = np.setdiff1d(_triples(h, words.text), np.zeros(1, np.uint64))
+        *_, naming = _features(pa.array(["spdx license licence licensed licenced"]))
         for block in text_slices(batches, "text"):
-            data, lines, feature, owner = _features(block.column("text"))
-            found: list[list[dict]] = [[] for _ in range(block.num_rows)]
+            data, lines, feature, owner, words, h = _features(block.column("text"))
+            found: list[dict[tuple[int, str], float]] = [{} for _ in range(block.num_rows)]
+
+            def note(line: int, family: str, probability: float) -> None:
+                text = lines.text[line]
+                key = int(line - lines.first[text]), family
+                found[text][key] = max(found[text].get(key, 0.0), float(probability))
+
+            def line_text(line: int) -> str:
+                return data[lines.start[line]:lines.stop[line]].tobytes().decode("utf-8", "replace")
+
             # Only paragraphs with several words of some notice can be confirmed.
             some = np.bincount(owner, weights=wanted[feature], minlength=len(lines.start))[:len(lines.start)] >= 2
             number = np.cumsum(some) - 1
@@ -150,12 +232,27 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
                 for k in np.flatnonzero(best < len(known.families)):
                     line = np.flatnonzero(some)[k]
                     family = known.families[best[k]]
-                    if _confirmed(data[lines.start[line]:lines.stop[line]].tobytes().decode("utf-8", "replace"), known.notices[family]):
-                        text = lines.text[line]
-                        found[text].append({"paragraph": int(line - lines.first[text]), "family": family, "probability": float(chance[k, best[k]])})
+                    if _confirmed(line_text(line), known.notices[family]):
+                        note(line, family, chance[k, best[k]])
+
+            line_of = words.text
+            text_of = lines.text[line_of]
+            spans = _passages(_triples(h, text_of), text_of, standard)
+            named = [(line, family) for line in np.unique(line_of[np.isin(h, naming)]).tolist() for family in _named(line_text(line)) if family in pieces]
+            passages = [" ".join(_words(data[words.start[a]:words.stop[b - 1]].tobytes().decode("utf-8", "replace"))) or "-" for a, b in spans]
+            passages += [line_text(line) for line, _ in named]
+            if passages:
+                _, _, feature, owner, _, _ = _features(pa.array(passages, pa.string()))
+                chance = _chances(feature, owner, len(passages), known.weights, known.sharpness)
+                for (a, _), passage, row in zip(spans, passages, chance):
+                    best = int(row.argmax())
+                    if best < len(known.families) and _holds(set(passage.split()), pieces[known.families[best]]):
+                        note(line_of[a], known.families[best], row[best])
+                for (line, family), row in zip(named, chance[len(spans):]):
+                    note(line, family, row[known.families.index(family)])
             yield pa.RecordBatch.from_pydict({
-                "id": block.column("id"), "licences": pa.array([sorted({n["family"] for n in f}) for f in found], pa.list_(pa.string())),
-                "notices": pa.array(found, pa.list_(kind))})
+                "id": block.column("id"), "licences": pa.array([sorted({family for _, family in f}) for f in found], pa.list_(pa.string())),
+                "notices": pa.array([[{"paragraph": k, "family": family, "probability": p} for (k, family), p in sorted(f.items())] for f in found], pa.list_(kind))})
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(run, "id bigint, licences array<string>, notices array<struct<paragraph:int,family:string,probability:double>>"
