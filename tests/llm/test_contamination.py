@@ -38,12 +38,20 @@ def test_matches_a_comparison_of_all_windows(spark):
 
 
 def test_words_near_their_places(spark, tmp_path):
-    docs = spark.createDataFrame([(1, "one big two three"), (2, "one two big old three"), (3, "one two")], "doc_id int, text string")
+    docs = spark.createDataFrame([(1, "one big two three"), (2, "one two big old three"), (3, "one two"), (4, "one two a b c d three")], "doc_id int, text string")
     index = build_index(docs, str(tmp_path / "index"))
     items = spark.createDataFrame([("q", "one two three")], "item_id string, text string")
     names = {(r.shard, r.place): r.id for r in indexed_documents(index).collect()}
     near = lambda slop: sorted(names[r.shard, r.place] for r in find_phrases(index, items, slop=slop).collect())
-    assert (near(0), near(1), near(2)) == ([], [1], [1, 2])
+    assert (near(0), near(1), near(2)) == ([], [1, 2], [1, 2, 4])
+
+
+def test_nearness_does_not_depend_on_other_documents(spark, tmp_path):
+    items = spark.createDataFrame([("q", "one two three")], "item_id string, text string")
+    for frequent in ("one two", "two three", "one three"):
+        docs = spark.createDataFrame([(1, "x one x two x three"), (2, frequent)], "doc_id int, text string").coalesce(1)
+        found = find_phrases(build_index(docs, str(tmp_path / frequent)), items, slop=1).collect()
+        assert [[(s.start, s.stop) for s in r.spans] for r in found] == [[(1, 6)]]
 
 
 def test_no_documents_and_no_items(spark):

@@ -124,8 +124,13 @@ def _search_shard(row: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray, .
     place = postings[within(begin[rarest], have[rarest])] & 0xFFFFFFFF
     start = place - order[row_of, 0]
     document = np.searchsorted(first, place, side="right") - 1
+    if slop:
+        # Every start that the rarest word allows is tried, so that it does not matter which word that is.
+        shifts = np.arange(-slop, slop + 1)
+        start = (start[:, None] + shifts).ravel()
+        row_of, place, document = (np.repeat(values, len(shifts)) for values in (row_of, place, document))
     low, high = place.copy(), place.copy()
-    for k in range(1, order.shape[1]):
+    for k in range(0 if slop else 1, order.shape[1]):
         offset = order[row_of, k]
         term = phrases.terms[phrase[row_of], offset]
         wanted = start + offset
@@ -134,8 +139,8 @@ def _search_shard(row: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray, .
         found = postings[np.minimum(np.searchsorted(postings, (term << 32) + least), len(postings) - 1)]
         inside = (found >= (term << 32) + least) & (found <= (term << 32) + most)
         keep = (term < 0) | inside
-        found = np.where(term < 0, place, found & 0xFFFFFFFF)
-        low, high = np.minimum(low, found)[keep], np.maximum(high, found)[keep]
+        found = np.where(term < 0, low, found & 0xFFFFFFFF)
+        low, high = (np.minimum(low, found)[keep], np.maximum(high, found)[keep]) if k else (found[keep], found[keep])
         row_of, place, start, document = row_of[keep], place[keep], start[keep], document[keep]
     return phrase[row_of], document, low, high + 1
 
@@ -146,7 +151,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int
 
     A search starts from the word of the window that is rarest in an index row, and keeps the places at which the
     next rarest words also stand where the window has them.  With ``slop`` 0 these are exact phrases; otherwise
-    each word may stand up to ``slop`` words from its place.  An item of fewer words is one window, one of no words
+    each word may stand up to ``slop`` words from its place, counted from any one start that suits all words.  An item of fewer words is one window, one of no words
     is never found.  Returns a row for each document and item: ``shard`` and ``place`` as in
     ``indexed_documents``, ``item_id`` as a string and ``spans``, the runs of words found.
 
