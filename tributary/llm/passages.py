@@ -138,7 +138,7 @@ def flagged_runs(flags: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), runs)
 
 
-def _joined_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, stop: np.ndarray, text: np.ndarray) -> pa.Array:
+def joined_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, stop: np.ndarray, text: np.ndarray) -> pa.Array:
     """Each text's words, given by their bytes in order, with one space between them."""
     last = np.concatenate((text[1:] != text[:-1], [True]))[:len(text)]
     lengths = stop - start + ~last
@@ -176,7 +176,7 @@ def _remove(width: int):
             done.append(pa.RecordBatch.from_pydict({
                 "id": block.column("id"), "n_words": pa.array(words.counts.astype(np.int64)),
                 "n_removed": pa.array(sums_by_text(removed, words.first)), "removed": flagged_runs(removed, words.first),
-                "text": _joined_words(data, offsets, words.start[kept], words.stop[kept], words.text[kept])}))
+                "text": joined_words(data, offsets, words.start[kept], words.stop[kept], words.text[kept])}))
         return pa.Table.from_batches(done)
 
     return run

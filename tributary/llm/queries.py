@@ -16,6 +16,7 @@ from tributary.llm.passages import remove_repeated_passages
 from tributary.llm.piece_counts import count_pieces, read_vocabulary
 from tributary.llm.quality import COUNTS, judge_quality, train_quality
 from tributary.llm.ratings import rate, train_ratings
+from tributary.llm.repetitions import collapse_runs
 from tributary.llm.strings import remove_repeated_strings
 from tributary.sources.tables import read_table
 
@@ -81,3 +82,15 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier in the corpus."""
     found = remove_repeated_strings(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeating_runs(docs: DataFrame) -> DataFrame:
+    """How many runs of repeating words each document has, the one that repeats most often, and digests of all runs and of the text without repeats."""
+    found = collapse_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    most = F.array_min(F.transform("runs", lambda r: F.struct((-r.length / r.period).alias("order"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length"))))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
