@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.byte_pairs import encode, read_ranks
+from tributary.llm.clusters import cluster_vectors
 from tributary.llm.contamination import contaminated_documents
 from tributary.llm.fingerprints import near_duplicates
 from tributary.llm.licences import scan_licences, train_licences
 from tributary.llm.lines import repeated_lines
+from tributary.llm.metric_tree import build_index, greatest_products
 from tributary.llm.passages import remove_repeated_passages
 from tributary.llm.piece_counts import count_pieces, read_vocabulary
 from tributary.llm.quality import COUNTS, judge_quality, train_quality
@@ -94,3 +96,19 @@ def repeating_runs(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids for each vector of ``embeddings``, with squared distances summed by cluster and over all."""
+    found = cluster_vectors(read_table(spark, root, "embeddings"))
+    digests = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(found.centroids)], "cluster int, centroid string")
+    sums = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())).join(digests, "cluster")
+    return found.vectors.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def most_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 vectors of ``embeddings`` with the greatest inner product with each one whose id is divisible by 50."""
+    vectors = read_table(spark, root, "embeddings")
+    return greatest_products(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
