@@ -58,3 +58,10 @@ def test_no_documents_and_no_items(spark):
     docs, items = spark.createDataFrame([(1, "a")], "doc_id int, text string"), spark.createDataFrame([(1, "a")], "item_id int, text string")
     assert contaminated_documents(docs.limit(0), items).collect() == []
     assert [r.n_hit for r in contaminated_documents(docs, items.limit(0)).collect()] == [0]
+
+
+def test_items_without_an_id_are_not_listed(spark):
+    items = spark.createDataFrame([(None, "one two"), ("None", "three four"), ("", "five six")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "one two"), (2, "one two three four"), (3, "five six")], "doc_id int, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in contaminated_documents(docs, items, width=2).collect()}
+    assert found == {1: (2, []), 2: (4, ["None"]), 3: (2, [""])}

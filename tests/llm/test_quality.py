@@ -75,4 +75,11 @@ def test_without_labels_nothing_is_rejected_by_the_model(spark, labelled):
     model = train_quality(docs.limit(50), labels.limit(0))
     texts = spark.createDataFrame([(1, "one two three " * 3 + " ".join(map(str, range(40)))), (2, None)], "doc_id int, text string")
     assert [r.kept for r in judge_quality(texts, model).orderBy("doc_id").collect()] == [True, False]
-    assert rate(texts, train_ratings(docs.limit(50), labels.limit(0).withColumn("grade", F.lit(1)))).where("selected").count() == 2
+    assert [r.doc_id for r in rate(texts, train_ratings(docs.limit(50), labels.limit(0).withColumn("grade", F.lit(1)))).where("selected").collect()] == [1]
+
+
+def test_texts_without_words_are_never_selected(spark, labelled):
+    docs, labels, _ = labelled
+    model = train_ratings(docs, labels.withColumn("grade", F.expr("quality * (2 - toxic)")))
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, " \n\t"), (None, None)], "doc_id int, text string")
+    assert {(r.expected_grade, r.top_probability, r.selected) for r in rate(texts, model).collect()} == {(0.0, 0.0, False)}

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.exchange import saved
 from tributary.llm.words import text_bytes
 from tributary.session import ensure_python_package
 
@@ -129,7 +130,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
 
 
 def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tuple[pa.Array, pa.Array]:
-    """The corpus's most frequent words and the ids of each."""
+    """The corpus's most frequent words and the ids of each: all words from some count on, as many as ``COMMON_WORDS`` allows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _blocks(batches):
@@ -138,8 +139,12 @@ def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tu
             short = pc.less_equal(pc.binary_length(words), COMMON_BYTES)
             yield pa.RecordBatch.from_pydict({"word": words.filter(short), "n": n.filter(short)})
 
-    counted = split.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(split.sparkSession.sparkContext.defaultParallelism)
+    counted = saved(split.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    step = F.floor(F.log2("n") * 8)
+    words_by_step = sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True)
+    room = np.cumsum([r["count"] for r in words_by_step]) <= COMMON_WORDS
+    least = min((r.step for r, fits in zip(words_by_step, room) if fits), default=1 << 20)
+    most = counted.where(step >= least).repartition(split.sparkSession.sparkContext.defaultParallelism)
     pieces = F.arrow_udf(lambda words: _pieces(words, ranks), "array<int>")("word")
     found = most.withColumn("pieces", pieces).select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
     pa.default_memory_pool().release_unused()

@@ -167,7 +167,8 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int
                     phrase, document, start, stop = _search_shard(row, phrases, slop)
                     if not len(phrase):
                         continue
-                    names, item = np.unique(phrases.items[phrase].astype(str), return_inverse=True)
+                    # A leading letter keeps items without an id apart from those called "None" or "".
+                    names, item = np.unique(np.array(["" if i is None else f"i{i}" for i in phrases.items[phrase]]), return_inverse=True)
                     order = np.lexsort((stop, start, item, document))
                     item, document, start, stop = item[order], document[order], start[order], stop[order]
                     new = np.concatenate(([True], (item[1:] != item[:-1]) | (document[1:] != document[:-1])))
@@ -182,7 +183,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int
                     offsets = np.append(np.searchsorted(heads, rows), len(heads)).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({
                         "shard": np.full(len(rows), row["shard"]), "place": document[rows].astype(np.int32),
-                        "item_id": pa.array(names[item[rows]]), "spans": pa.ListArray.from_arrays(pa.array(offsets), spans)})
+                        "item_id": pa.array([name[1:] if name else None for name in names[item[rows]].tolist()], pa.string()), "spans": pa.ListArray.from_arrays(pa.array(offsets), spans)})
 
         return run
 
@@ -195,7 +196,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, width: int = 10, s
                            text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document: the id, ``n_words``, ``n_hit`` (words inside a found window), and ``items`` found in it.
 
-    ``spans`` lists the runs of words found, one list for each item.  ``items`` holds item ids as strings, sorted.
+    ``spans`` lists the runs of words found, one list for each item.  ``items`` holds item ids as strings, sorted; an item without
+    an id counts for the words it hits, but is not listed.
     Rows that share an id are separate documents.
     """
     spark: SparkSession = docs.sparkSession

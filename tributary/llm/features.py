@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.exchange import saved
 from tributary.llm.words import LOWER, Words, find_words, mix, span_hashes, text_bytes, text_slices
 from tributary.session import ensure_python_package
 
@@ -23,7 +24,7 @@ def _character_ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np
     """Features of every run of ``n`` bytes, and where each text's begin and end."""
     value = np.zeros(max(0, len(data) - n + 1), np.uint64)
     for k in range(n):
-        value = (value << np.uint64(8)) | data[k:len(data) - n + 1 + k]
+        value = (value << np.uint64(8)) | data[k:k + len(value)]
     features = (value * np.uint64(0x9E3779B97F4A7C15 + 2 * n)) >> np.uint64(64 - BITS)
     first = np.minimum(offsets[:-1], len(features))
     return features.astype(np.int32), first, np.maximum(first, offsets[1:] - n + 1)
@@ -69,10 +70,10 @@ class Levels(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.scale * score[:, None], -500, 500)))
 
 
-def training_sample(docs: DataFrame, ratings: DataFrame, levels: int, rows: int = TRAINING_ROWS) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """(level, features, counts) of a bounded sample of the rated documents, spread over the levels.
+def training_sample(docs: DataFrame, ratings: DataFrame, levels: int, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``place``, ``level``, ``features`` and ``counts`` of a bounded sample of the rated documents, spread over the levels.
 
-    ``docs`` has (id, text) and ``ratings`` (id, level).  The sample is the same on every run.
+    ``docs`` has (id, text) and ``ratings`` (id, level).  The sample is the same on every run, and kept in the shared folder.
     """
     ensure_python_package(docs.sparkSession)
     chosen = None
@@ -90,10 +91,53 @@ def training_sample(docs: DataFrame, ratings: DataFrame, levels: int, rows: int
                 "counts": [np.minimum(c, 65535).astype(np.uint16).tobytes() for _, c in found]})
 
     rated = docs.join(F.broadcast(chosen), "id").select("id", "level", "text")
-    sample = rated.mapInArrow(run, "id bigint, level int, features binary, counts binary").toArrow().sort_by([("id", "ascending"), ("features", "ascending")])
-    columns = [sample.column(name).combine_chunks() for name in ("level", "features", "counts")]
-    return [(level.as_py(), np.frombuffer(features.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.uint16))
-            for level, features, counts in zip(*columns)]
+    found = rated.mapInArrow(run, "id bigint, level int, features binary, counts binary")
+    placed = found.repartition(1).sortWithinPartitions("id", "features").withColumn("place", F.monotonically_increasing_id())
+    return saved(placed.select("place", "level", "features", "counts"), "training-sample")
+
+
+def _held(place: np.ndarray) -> np.ndarray:
+    """A fifth of the sample is held back for calibration."""
+    return place % 5 == 4
+
+
+def _marking_features(levels: int, least_z: float):
+    """The features that mark a lower level; a text lists a feature once, so memory does not grow with the sample."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, texts = np.zeros((levels, 1 << BITS), np.int32), np.zeros(levels, np.int64)
+        for batch in batches:
+            used = ~_held(batch.column("place").to_numpy())
+            for row in np.flatnonzero(used).tolist():
+                level = batch.column("level")[row].as_py()
+                texts[level] += 1
+                seen[level][np.frombuffer(batch.column("features")[row].as_buffer(), np.int32)] += 1
+        texts = np.maximum(texts, 1)
+        good, n_good = seen[-1], texts[-1]
+        marks = np.zeros(1 << BITS, bool)
+        for bad, n_bad in zip(seen[:-1], texts[:-1]):
+            both = (good + bad) / (n_good + n_bad)
+            z = (bad / n_bad - good / n_good) / np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n_good + 1 / n_bad))
+            marks |= (z > least_z) & (good < 0.02 * n_good)
+        yield pa.RecordBatch.from_pydict({"feature": pa.array(np.flatnonzero(marks).astype(np.int32))})
+
+    return run
+
+
+def _only(marks: np.ndarray):
+    """Numbers the features in ``marks`` and leaves out the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.frombuffer(f.as_buffer(), np.int32) for f in batch.column("features")]
+            counts = [np.frombuffer(c.as_buffer(), np.uint16) for c in batch.column("counts")]
+            kept = [np.isin(f, marks) for f in texts]
+            yield pa.RecordBatch.from_pydict({
+                "place": batch.column("place"), "level": batch.column("level"),
+                "columns": pa.array([np.searchsorted(marks, f[k]) for f, k in zip(texts, kept)], pa.list_(pa.int32())),
+                "counts": pa.array([c[k] for c, k in zip(counts, kept)], pa.list_(pa.int32()))})
+
+    return run
 
 
 def _fit(x: tuple[np.ndarray, np.ndarray, np.ndarray], level: np.ndarray, thresholds: int, size: int, steps: int = 400,
@@ -120,43 +164,28 @@ def _fit(x: tuple[np.ndarray, np.ndarray, np.ndarray], level: np.ndarray, thresh
     return theta[:size], theta[size:]
 
 
-def fit_levels(sample: list[tuple[int, np.ndarray, np.ndarray]], levels: int, least_z: float = 4.5) -> Levels:
+def fit_levels(sample: DataFrame, levels: int, least_z: float = 4.5) -> Levels:
     """Fit ordered levels to a sample; the highest level is the one that most texts should reach.
 
     Only features that mark a lower level are used: clearly more frequent there than at the top, and rare at the top.  A
-    text without any of them stays at the top however long it is.  Weights are fitted on four fifths of the
-    sample, thresholds and the scale of scores on the rest, which calibrates the probabilities.
+    text without any of them stays at the top however long it is.  They are chosen in a Spark task, and only their counts
+    come to the driver.  Weights are fitted on four fifths of the sample, thresholds and the scale of scores on the rest,
+    which calibrates the probabilities.
     """
     weights = np.zeros(1 << BITS, np.float32)
-    level = np.array([s[0] for s in sample], np.int64)
-    top = level == levels - 1
-    if len(np.unique(level)) < levels:
+    if sample.select("level").distinct().count() < levels:
         return Levels(weights, np.full(levels - 1, -50.0), 1.0)
-    held = np.arange(len(sample)) % 5 == 4
-
-    def seen(which: np.ndarray) -> np.ndarray:
-        """In how many of the chosen texts each feature occurs; a text lists a feature once."""
-        total = np.zeros(1 << BITS, np.int32)
-        for k in np.flatnonzero(which):
-            total[sample[k][1]] += 1
-        return total
-
-    good, n_good = seen(top & ~held), max(1, int((top & ~held).sum()))
-    marks = np.zeros(1 << BITS, bool)
-    for k in range(levels - 1):
-        bad, n_bad = seen((level == k) & ~held), max(1, int(((level == k) & ~held).sum()))
-        both = (good + bad) / (n_good + n_bad)
-        z = (bad / n_bad - good / n_good) / np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n_good + 1 / n_bad))
-        marks |= (z > least_z) & (good < 0.02 * n_good)
-    number = np.cumsum(marks) - 1
-    used = [(s[1][marks[s[1]]], s[2][marks[s[1]]]) for s in sample]
-    row = np.repeat(np.arange(len(sample)), [len(features) for features, _ in used])
-    column = number[np.concatenate([features for features, _ in used])]
-    value = np.concatenate([counts for _, counts in used]).astype(float)
+    marks = sample.select("place", "level", "features").coalesce(1).mapInArrow(_marking_features(levels, least_z), "feature int")
+    marks = marks.toArrow().column("feature").to_numpy()
+    texts = sample.mapInArrow(_only(marks), "place bigint, level int, columns array<int>, counts array<int>").toArrow().sort_by("place").combine_chunks()
+    level, held = texts.column("level").to_numpy().astype(np.int64), _held(texts.column("place").to_numpy())
+    columns, counts = texts.column("columns").combine_chunks(), texts.column("counts").combine_chunks()
+    row = np.repeat(np.arange(len(level)), columns.value_lengths().to_numpy())
+    column, value = columns.flatten().to_numpy(), counts.flatten().to_numpy().astype(float)
     train = ~held[row]
     place = np.cumsum(~held) - 1
-    fitted, _ = _fit((place[row[train]], column[train], value[train]), level[~held], levels - 1, int(marks.sum()))
+    fitted, _ = _fit((place[row[train]], column[train], value[train]), level[~held], levels - 1, len(marks))
     weights[marks] = np.minimum(fitted, 0)
-    score = np.bincount(row, weights=weights[marks][column] * value, minlength=len(sample))[held]
+    score = np.bincount(row, weights=weights[marks][column] * value, minlength=len(level))[held]
     scale, thresholds = _fit((np.arange(len(score)), np.zeros(len(score), int), np.maximum(score, -20)), level[held], levels - 1, 1, steps=1500, penalty=0)
     return Levels(weights, thresholds, float(scale[0]))

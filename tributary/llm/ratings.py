@@ -28,8 +28,8 @@ def train_ratings(docs: DataFrame, ratings: DataFrame, grades: int = GRADES, row
 def rate(docs: DataFrame, model: Levels, select_from: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id, ``expected_grade``, ``top_probability`` (of the highest grade) and ``selected``.
 
-    A document is selected from ``select_from`` of top probability.  A null or empty text has no features and gets the grade of a
-    text without faults.
+    A document is selected from ``select_from`` of top probability.  A text without words, null ones included, gets the lowest
+    grade for certain and is never selected.
     """
     ensure_python_package(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model)
@@ -37,10 +37,11 @@ def rate(docs: DataFrame, model: Levels, select_from: float = 0.5, id_column: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, "text"):
             data, offsets = text_bytes(block.column("text"))
-            above = weights.value.above(scores(data, offsets, find_words(data, offsets), weights.value.weights))
+            words = find_words(data, offsets)
+            above = weights.value.above(scores(data, offsets, words, weights.value.weights)) * (words.counts > 0)[:, None]
             top = np.ascontiguousarray(above[:, -1])
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(above.sum(axis=1)), pa.array(top), pa.array(top >= select_from)],
+                [block.column("id"), pa.array(above.sum(axis=1)), pa.array(top), pa.array((top >= select_from) & (words.counts > 0))],
                 ["id", "expected_grade", "top_probability", "selected"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
