@@ -82,7 +82,7 @@ def training_sample(docs: DataFrame, ratings: DataFrame, levels: int, rows: int
         chosen = part if chosen is None else chosen.unionByName(part)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, "text"):
+        for block in text_slices(batches, "text", 1 << 20):
             data, offsets = text_bytes(block.column("text"))
             kinds = list(text_features(data, offsets, find_words(data, offsets)))
             found = [np.unique(np.concatenate([f[a[i]:b[i]] for f, a, b in kinds]), return_counts=True) for i in range(block.num_rows)]

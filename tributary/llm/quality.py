@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
-from tributary.llm.exchange import spare_name
 from tributary.llm.features import TRAINING_ROWS, Levels, fit_levels, scores, training_sample
 from tributary.llm.words import (NOT_BLANK, Words, byte_class, covered, find_words, mix, span_hashes, sums_by_text, text_bytes,
                                  text_slices, window_hashes, window_starts)
@@ -20,6 +20,8 @@ _SYMBOL = ~byte_class(b"#*$%&|<>")
 _LINE = byte_class(b"\n")
 #: Words in a window that counts as repeated when a text has it twice.
 REPEAT_WORDS = 8
+#: Text that a task judges at once; its features take some fifty times as much memory.
+BLOCK_BYTES = 1 << 20
 #: A text is kept from this probability of being good.
 KEEP_FROM = 0.5
 
@@ -66,6 +68,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     return model
 
 
+def _verdicts(model: Broadcast, texts: pa.Array) -> dict[str, np.ndarray]:
+    """The counts and verdicts of some texts, by column name."""
+    data, offsets = text_bytes(texts)
+    words = find_words(data, offsets)
+    found = text_counts(data, offsets, words)
+    failed = (found["n_words"] < 20) | (100 * found["n_repeat_words"] > 30 * found["n_words"])
+    chance = model.value.above(scores(data, offsets, words, model.value.weights))[:, 0]
+    return found | {"base_failed": failed, "good_probability": chance, "kept": ~failed & (chance >= KEEP_FROM)}
+
+
 def judge_quality(docs: DataFrame, model: Levels, text_column: str = "text") -> DataFrame:
     """``docs`` with the counts of each text, ``base_failed``, ``good_probability`` and ``kept``; columns of those names are replaced.
 
@@ -76,16 +88,11 @@ def judge_quality(docs: DataFrame, model: Levels, text_column: str = "text") ->
     ensure_python_package(docs.sparkSession)
     names = (*COUNTS, "base_failed", "good_probability", "kept")
     docs = docs.select([c for c in docs.columns if c not in names or c == text_column])
-    weights = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, text_column):
-            data, offsets = text_bytes(block.column(text_column))
-            words = find_words(data, offsets)
-            found = text_counts(data, offsets, words)
-            failed = (found["n_words"] < 20) | (100 * found["n_repeat_words"] > 30 * found["n_words"])
-            chance = weights.value.above(scores(data, offsets, words, weights.value.weights))[:, 0]
-            found |= {"base_failed": failed, "good_probability": chance, "kept": ~failed & (chance >= KEEP_FROM)}
+        for block in text_slices(batches, text_column, BLOCK_BYTES):
+            found = _verdicts(shared, block.column(text_column))
             yield pa.RecordBatch.from_arrays(block.columns + [pa.array(found[n]) for n in names], block.schema.names + list(names))
 
     schema = StructType(list(docs.schema.fields))
@@ -96,6 +103,11 @@ def judge_quality(docs: DataFrame, model: Levels, text_column: str = "text") ->
 
 def good_documents(docs: DataFrame, model: Levels, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
-    row = spare_name(docs, "row")
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), F.col(text_column).alias("text_judged"))
-    return judge_quality(packed, model, "text_judged").where("kept").select(f"{row}.*")
+    ensure_python_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_slices(batches, text_column, BLOCK_BYTES):
+            yield block.filter(pa.array(_verdicts(shared, block.column(text_column))["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
