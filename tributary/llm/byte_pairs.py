@@ -26,9 +26,11 @@ TABLE_MAPS = 65_521
 #: Words of more bytes are merged with a heap: folding takes time that grows with the square of the length.
 FOLD_BYTES = 200
 #: Words whose distinct ones are encoded together.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 #: Texts that go to Python at once; their lists of words take several times the room of the texts.
 BATCH_ROWS = 1000
+#: Texts whose tokens are put together at once.
+SPELLED_ROWS = 200
 #: Most frequent words of the corpus, encoded once and sent to all tasks; at most about 30 MB.
 COMMON_WORDS = 1 << 19
 #: Longer words are not sent to all tasks.
@@ -202,8 +204,8 @@ def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.R
             codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
             ids, counts = batch.column("ids")[row].values, batch.column("counts")[row].values.to_numpy()
             ends = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
-            for at in range(0, len(ids), 1000):
-                part = ends[at:at + 1001]
+            for at in range(0, len(ids), SPELLED_ROWS):
+                part = ends[at:at + SPELLED_ROWS + 1]
                 found = words.take(pa.array(codes[part[0]:part[-1]]))
                 sizes = np.concatenate(([0], np.cumsum(pc.list_value_length(found).to_numpy(), dtype=np.int64)))
                 offsets = sizes[part - part[0]].astype(np.int32)
@@ -212,7 +214,8 @@ def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.R
                     None, pa.py_buffer(offsets * 4), pa.py_buffer(np.ascontiguousarray(tokens.to_numpy(), "<i4"))])
                 lists = pa.ListArray.from_arrays(pa.array(offsets), tokens)
                 back = {} if table is None else {"decoded": _joined(lists, table)}
-                yield pa.RecordBatch.from_pydict({"id": ids[at:at + 1000], "tokens": lists, "packed": packed} | back)
+                yield pa.RecordBatch.from_pydict({"id": ids[at:at + SPELLED_ROWS], "tokens": lists, "packed": packed} | back)
+                pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
