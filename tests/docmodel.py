@@ -51,11 +51,9 @@ def apply_in_order(store_rows, write_rows, ops=None):
             else:
                 res = "not_found"
         elif op == "update":
-            if body is None:
-                res = "error"
-            elif not cur:
+            if not cur:
                 res = "not_found"
-            elif cur["obj"] is None:
+            elif body is None or cur["obj"] is None:
                 res = "error"
             else:
                 patch = True

@@ -70,7 +70,7 @@ def test_windowed_word_count_over_several_batches(spark, small, tmp_path):
 def test_keyed_step_function_stream_resumes_state(spark, small, tmp_path):
     import shutil
 
-    from tributary.plans import udfs
+    from tributary.operators import alerts
     from tributary.streaming.steps import keyed_steps_stream
 
     _split_table(spark, small, "topic_records", str(tmp_path / "parts"), 3, ["ts", "partition", "offset"])
@@ -84,7 +84,7 @@ def test_keyed_step_function_stream_resumes_state(spark, small, tmp_path):
         stream = spark.readStream.schema(read_table(spark, small, "topic_records").schema).option(
             "maxFilesPerTrigger", "1").parquet(str(staged) + "/*")
         recs = records.person_records(stream, trim=True).select("partition", "offset", "name", "height", "ts")
-        return keyed_steps_stream(spark, recs, "name", ["ts", "partition", "offset"], udfs.named_alert_step, schema, work)
+        return keyed_steps_stream(spark, recs, "name", ["ts", "partition", "offset"], alerts.named_alert_step, schema, work)
 
     shutil.copytree(parts[0], staged / parts[0].name)
     run()

@@ -51,3 +51,20 @@ def height_alerts_named(records: DataFrame, low: int = 175, high: int = 180, thr
         .when(F.abs(F.col("height").cast("bigint") - F.col("_prev")) > threshold, F.concat(F.col("name"), F.lit(","), F.lit(CHANGE_BIG)))
     )
     return staged.select("partition", "offset", "name", "height", alert.alias("alert")).where(F.col("alert").isNotNull())
+
+
+def named_alert_step(row: dict, state):
+    """Step function: alert on out-of-range heights and on jumps of more than 10 from the previous height."""
+    h, name = row["height"], row["name"]
+    out_of_range = h < 175 or h > 180
+    alert = None
+    if state is None:
+        if out_of_range:
+            alert = f"{name}, {NOT_STANDARD}"
+    elif out_of_range:
+        alert = f"{name},{NOT_STANDARD}"
+    elif abs(h - state) > 10:
+        alert = f"{name},{CHANGE_BIG}"
+    outputs = [] if alert is None else [{"partition": row["partition"], "offset": row["offset"], "name": name,
+                                         "height": h, "alert": alert}]
+    return outputs, h

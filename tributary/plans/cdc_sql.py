@@ -104,7 +104,7 @@ SELECT id,
 FROM last WHERE op = 'set'"""
 
 _ALL_ROWS = f"""
-SELECT schema_name, table_name, logfile, log_offset, ri, p.event_type AS event_type, p.rows[ri + 1] AS r FROM (
+SELECT schema_name, table_name, execute_time, logfile, log_offset, ri, p.event_type AS event_type, p.rows[ri + 1] AS r FROM (
   SELECT *, unnest(range(len(p.rows))) AS ri FROM (
     SELECT *, from_json(payload, '{_PAYLOAD_TYPE}') AS p FROM ({DISTINCT_ENTRIES_SQL})
     WHERE entry_type = 'ROWDATA' AND {_OK}))"""
@@ -128,3 +128,19 @@ WITH ops AS (
 SELECT schema_name, table_name, id, CAST(ci AS INTEGER) AS column_index, image[ci + 1].name AS column_name,
        image[ci + 1].value AS value
 FROM (SELECT *, unnest(range(len(image))) AS ci FROM last WHERE op = 'set')"""
+
+# Every version of every captured row and column, with the times between which it held.
+ROW_HISTORY_SQL = f"""
+WITH ops AS (
+  SELECT schema_name, table_name, {_ID.format(img='r.after')} AS id, execute_time, logfile, log_offset, ri, 1 AS starts, r.after AS image
+  FROM ({_ALL_ROWS}) WHERE event_type IN ('INSERT', 'UPDATE')
+  UNION ALL
+  SELECT schema_name, table_name, {_ID.format(img='r.before')}, execute_time, logfile, log_offset, ri, 0, NULL
+  FROM ({_ALL_ROWS}) WHERE event_type = 'DELETE' OR (event_type IN ('INSERT', 'UPDATE')
+    AND {_ID.format(img='r.before')} IS DISTINCT FROM {_ID.format(img='r.after')})
+), placed AS (
+  SELECT *, sum(starts) OVER w AS version, lead(execute_time) OVER w AS valid_to FROM ops WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY schema_name, table_name, id ORDER BY logfile, log_offset, ri)
+)
+SELECT schema_name, table_name, id, CAST(version AS INTEGER) AS version, c.name AS column_name, c.value AS value, execute_time AS valid_from, valid_to
+FROM (SELECT *, unnest(image) AS c FROM placed WHERE starts = 1)"""

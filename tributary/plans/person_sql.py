@@ -219,3 +219,13 @@ SELECT p.partition, p."offset", k.key, p.name,
 FROM ({PERSONS_TRIMMED_SQL}) p
 JOIN (SELECT DISTINCT partition, "offset", key FROM topic_records) k USING (partition, "offset")
 WHERE k.key IS DISTINCT FROM p.name"""
+
+# Alerts by the state of each name on each topic partition, in offset order.
+PARTITION_ALERTS_SQL = f"""
+SELECT * FROM (
+  SELECT partition, "offset", name, height,
+         CASE WHEN (height < 175 OR height > 180) AND prev IS NULL THEN name || ', your height is not standard,please be care of yourself'
+              WHEN height < 175 OR height > 180 THEN name || ',your height is not standard,please be care of yourself'
+              WHEN abs(CAST(height AS BIGINT) - prev) > 10 THEN name || ',your height change big,over the range of threshold' END AS alert
+  FROM (SELECT *, lag(height) OVER (PARTITION BY partition, name ORDER BY "offset") AS prev FROM ({PERSONS_TRIMMED_SQL})))
+WHERE alert IS NOT NULL"""

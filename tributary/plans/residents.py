@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tributary.functions.render import render_account
 from tributary.functions.rows import keep_rows
 from tributary.operators import bitmap, lookups
+from tributary.operators.sessions import activity_sessions
 from tributary.session import ensure_python_package, run_folder
 from tributary.sources import logs
 from tributary.sources.tables import read_table, stream_table
@@ -84,6 +85,14 @@ HOURLY_LOG_ACTIVITY_SQL = f"""
 SELECT id, CAST(floor(time / 3600) AS INTEGER) AS hour, count(*) AS lines, count(DISTINCT content) AS messages
 FROM ({_LOG_PARSED}) WHERE error IS NULL GROUP BY id, floor(time / 3600)"""
 
+# Runs of lines per source id with at most 1,800 seconds from one to the next.
+LOG_SESSIONS_SQL = f"""
+SELECT id, CAST(min(time) AS INTEGER) AS start_time, CAST(max(time) AS INTEGER) AS end_time, count(*) AS lines
+FROM (SELECT id, time, sum(CASE WHEN time - before > 1800 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY time) AS session
+      FROM (SELECT id, CAST(time AS BIGINT) AS time, lag(CAST(time AS BIGINT)) OVER (PARTITION BY id ORDER BY time) AS before
+            FROM ({_LOG_PARSED}) WHERE error IS NULL))
+GROUP BY id, session"""
+
 # The resident table itself, as the CSV round trip must return it.
 RESIDENT_ROWS_SQL = "SELECT id, seq, name, gender_code, address FROM residents"
 
@@ -181,6 +190,12 @@ def log_source_activity(spark: SparkSession, root: str) -> DataFrame:
     return logs.hourly_activity(source_log(spark, root))
 
 
+def log_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
+    """Sessions of activity per source id: runs of lines with at most ``gap`` seconds from one to the next."""
+    good = keep_rows(source_log(spark, root), F.col("error").isNull())
+    return activity_sessions(good, ["id"], "time", gap)
+
+
 def csv_table_copy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Residents through a named '|'-delimited CSV sink (one file, overwrite) and back.
 

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from tributary.functions.analysis import analyze, fuzzy_distance, wildcard_to_like
 from tributary.operators import documents
 from tributary.operators.lookups import bounded_broadcast
-from tributary.session import ensure_rdd_checkpoint_dir
+from tributary.plans import docs
+from tributary.session import ensure_rdd_checkpoint_dir, run_folder
 from tributary.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-# Fields compared as numbers in range queries: (collection, field).
-NUMERIC_FIELDS = {("log", "id")}
+NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return documents.stored_documents(read_table(spark, root, "doc_store"))
+def _docs(spark: SparkSession, root: str, store: DataFrame | None = None) -> DataFrame:
+    return documents.stored_documents(read_table(spark, root, "doc_store") if store is None else store)
 
 
 def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -82,10 +82,10 @@ def search_postings(spark: SparkSession, root: str, out: str | None = None) -> D
     return post
 
 
-def search_match_all(spark: SparkSession, root: str) -> DataFrame:
+def search_match_all(spark: SparkSession, root: str, store: DataFrame | None = None) -> DataFrame:
     """Every document of each match-all request's collection."""
     reqs = bounded_broadcast(_requests(spark, root, "match_all").select("request_id", "index_name"))
-    return _docs(spark, root).join(reqs, "index_name").select("request_id", "doc_id")
+    return _docs(spark, root, store).join(reqs, "index_name").select("request_id", "doc_id")
 
 
 def _match_hits(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
@@ -149,33 +149,61 @@ def search_fuzzy(spark: SparkSession, root: str, postings_path: str | None = Non
         & (F.levenshtein(t, r["query_text"]) <= fuzzy_distance(r["query_text"])))
 
 
-def search_range(spark: SparkSession, root: str, postings_path: str | None = None) -> DataFrame:
-    """Inclusive range on fields[0]: numeric fields by value, text fields term by term."""
-    reqs = _requests(spark, root, "range")
-    numeric = F.lit(False)
-    for index, field in NUMERIC_FIELDS:
-        numeric = numeric | ((F.col("index_name") == index) & (F.col("fields")[0] == field))
-    text_reqs = reqs.where(~numeric)
-    num_reqs = reqs.where(numeric)
-    lo, hi = F.col("range_from"), F.col("range_to")
+def range_hits(reqs: DataFrame, docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Hits of range requests on ``fields[0]``: inclusive, by value on number fields and term by term on text.
+
+    A field is a number field of a collection if some document there holds a number in it and none a text.
+    """
+    asked = reqs.select("request_id", "index_name", F.col("fields")[0].alias("field"), "range_from", "range_to")
+    values = docs.withColumn("_fields", F.from_json("source", "map<string,variant>")).join(
+        bounded_broadcast(asked.select("index_name", "field").distinct()), "index_name").select(
+        "index_name", "doc_id", "field", F.element_at("_fields", F.col("field")).alias("_value"))
+    values = values.withColumn("_type", F.schema_of_variant("_value"))
+    numeric = values.groupBy("index_name", "field").agg(
+        (F.bool_or(F.col("_type").rlike(NUMBER)) & ~F.bool_or(F.col("_type") == "STRING")).alias("_numeric")).where("_numeric").drop("_numeric")
     text_hits = _term_predicate_hits(
-        _occurrences(spark, root, postings_path), text_reqs,
+        occurrences, reqs.withColumn("field", F.col("fields")[0]).join(numeric, ["index_name", "field"], "left_anti"),
         lambda t, r: (r["range_from"].isNull() | (t >= r["range_from"])) & (r["range_to"].isNull() | (t <= r["range_to"])))
-    docs = _docs(spark, root)
-    r = bounded_broadcast(num_reqs.select("request_id", "index_name", F.col("fields")[0].alias("field"), lo.alias("lo"), hi.alias("hi")))
-    joined = docs.join(r, "index_name")
-    numeric_id = documents.field_type(F.col("v"), "id").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
-    value = F.when(numeric_id, F.try_variant_get("v", "$.id", "double"))
-    in_range = value.isNotNull() & (F.col("lo").isNull() | (value >= F.col("lo").try_cast("double"))) & \
-        (F.col("hi").isNull() | (value <= F.col("hi").try_cast("double")))
-    num_hits = joined.where((F.col("field") == "id") & in_range).select("request_id", "doc_id")
-    return text_hits.unionByName(num_hits).distinct()
+    value = F.try_variant_get("_value", "$", "double")
+    inside = (F.col("range_from").isNull() | (value >= F.col("range_from").try_cast("double"))) & \
+        (F.col("range_to").isNull() | (value <= F.col("range_to").try_cast("double")))
+    number_hits = values.where(F.col("_type").rlike(NUMBER)).join(
+        bounded_broadcast(asked.join(numeric, ["index_name", "field"])), ["index_name", "field"]).where(inside)
+    return text_hits.unionByName(number_hits.select("request_id", "doc_id")).distinct()
+
+
+def search_range(spark: SparkSession, root: str, postings_path: str | None = None, store: DataFrame | None = None) -> DataFrame:
+    """Inclusive range on fields[0]: numeric fields by value, text fields term by term."""
+    return range_hits(_requests(spark, root, "range"), _docs(spark, root, store), _occurrences(spark, root, postings_path))
+
+
+def search_after_writes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply all write requests, index the resulting collections, and answer every search request against them.
+
+    Returns per request the documents hit, and how many of these a write created or changed.  ``folder`` receives the new
+    ``collections`` and their ``postings``.
+    """
+    folder = folder or run_folder(spark, "document_service")
+    collections, index = f"{folder}/collections", f"{folder}/postings"
+    results = docs.doc_apply_writes(spark, root, collections)
+    store = spark.read.parquet(collections)
+    documents.write_postings_index(documents.postings(documents.stored_documents(store)), index)
+    hits = search_match_all(spark, root, store).unionByName(search_range(spark, root, index, store))
+    for search in (search_match, search_multi_match, search_prefix, search_bool, search_all_fields, search_term, search_wildcard, search_fuzzy):
+        hits = hits.unionByName(search(spark, root, index))
+    changed = results.where(F.col("result").isin("created", "updated")).select("index_name", "doc_id").distinct().withColumn("_changed", F.lit(True))
+    requests = read_table(spark, root, "search_requests").select("request_id", "index_name")
+    found = hits.join(requests, "request_id").join(changed, ["index_name", "doc_id"], "left").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("total_hits"), F.count("_changed").alias("changed_hits"))
+    return requests.join(found, "request_id", "left").select(
+        "request_id", F.coalesce("total_hits", F.lit(0)).cast("bigint").alias("total_hits"),
+        F.coalesce("changed_hits", F.lit(0)).cast("bigint").alias("changed_hits"))
 
 
 def search_agg_max(spark: SparkSession, root: str) -> DataFrame:
     """Per collection, the greatest numeric ``views`` as a double (null when none)."""
     docs = _docs(spark, root)
-    numeric = documents.field_type(F.col("v"), "views").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+    numeric = documents.field_type(F.col("v"), "views").rlike(NUMBER)
     views = F.when(numeric, F.try_variant_get("v", "$.views", "double"))
     per = docs.groupBy("index_name").agg(F.max(views).alias("max_views"))
     names = read_table(spark, root, "doc_store").select("index_name").distinct()

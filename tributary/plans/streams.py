@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from tributary.operators import records
 from tributary.session import run_folder
 from tributary.sources.tables import stream_table
+from tributary.operators.alerts import named_alert_step
+from tributary.streaming import counters, keyed
 from tributary.streaming import text as text_streams
 from tributary.streaming import topic as topic_streams
 from tributary.streaming.running import running_count_stream
+from tributary.streaming.steps import keyed_steps_stream
 
+#: Counters of person records: name and SQL condition.
+PERSON_COUNTERS = {"total": "true", "adult": "age > 17", "young": "age <= 17"}
 ORDER = records.RECORD_ORDER
 
 
@@ -71,31 +76,45 @@ def windowed_word_count(spark: SparkSession, root: str, folder: str | None = Non
 
 
 def _keyed_person_stream(spark: SparkSession, root: str, step, schema: str, folder: str) -> DataFrame:
-    from tributary.streaming.steps import keyed_steps_stream
-
     recs = records.person_records(topic_streams.topic_stream(spark, root), trim=True)
     return keyed_steps_stream(spark, recs, "name", ORDER, step, schema, folder)
 
 
+def keyed_state_udf_stream(spark: SparkSession, root: str, step=named_alert_step, folder: str | None = None) -> DataFrame:
+    """A user step function over the state of each name on each topic partition, in offset order; state outlasts restarts."""
+    recs = records.person_records(topic_streams.topic_stream(spark, root), trim=True)
+    return keyed_steps_stream(spark, recs.select("partition", "offset", "name", "height"), ["partition", "name"], ["offset"], step,
+                              keyed.ALERT_SCHEMA, folder or run_folder(spark, "keyed_state_udf_stream"))
+
+
+def job_counters_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Total, adult and young person records after the stream has passed all of them on, labelled.
+
+    ``tributary.streaming.counters.read_counters`` gives the same row for ``folder`` while the stream runs.
+    """
+    recs = records.classify(records.person_records(topic_streams.topic_stream(spark, root), trim=True))
+    return counters.counted_stream(spark, recs, PERSON_COUNTERS, folder or run_folder(spark, "job_counters_stream"))
+
+
+def sliding_time_max_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Tallest record per name in 10-second windows starting every 5 seconds, revised by every later record."""
+    recs = records.person_records(topic_streams.topic_stream(spark, root), trim=True, deduplicate=False)
+    return topic_streams.revised_window_max(spark, recs, "10 seconds", "5 seconds", folder or run_folder(spark, "sliding_time_stream"))
+
+
 def tumbling_count_max_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Tallest of each full group of three records per name, from the topic read as a stream."""
-    from tributary.streaming import keyed
-
     return _keyed_person_stream(spark, root, keyed.tumbling_count_step(3), keyed.COUNT_WINDOW_SCHEMA,
                                 folder or run_folder(spark, "tumbling_count_stream"))
 
 
 def sliding_count_max_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """At every second record per name, the tallest of the last five, from the topic read as a stream."""
-    from tributary.streaming import keyed
-
     return _keyed_person_stream(spark, root, keyed.sliding_count_step(5, 2), keyed.SLIDING_WINDOW_SCHEMA,
                                 folder or run_folder(spark, "sliding_count_stream"))
 
 
 def keyed_state_alerts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Height alerts per name with the previous height kept as stream state."""
-    from tributary.streaming import keyed
-
     return _keyed_person_stream(spark, root, keyed.height_alert_step(), keyed.ALERT_SCHEMA,
                                 folder or run_folder(spark, "alerts_stream"))

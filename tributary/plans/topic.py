@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.rows import keep_rows
-from tributary.operators import partitions, records
+from tributary.operators import consumers, partitions, records
 from tributary.operators.ordered import previous_max
 from tributary.sources.tables import read_table
 
@@ -75,3 +75,39 @@ def topic_key_audit(spark: SparkSession, root: str) -> DataFrame:
               .when(F.lower("key") == F.lower("name"), "case").otherwise("mismatch"))
     audited = good.select("partition", "offset", "key", "name", status.alias("status"))
     return audited.where(F.col("status").isNotNull())
+
+
+# Each commit with the partition's end at its time, and at the time of the group's next commit.
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", ts FROM topic_records),
+     e AS (SELECT partition, max("offset") + 1 AS last_end FROM r GROUP BY partition),
+     c AS (SELECT *, lead(committed_at) OVER (PARTITION BY group_id, partition ORDER BY committed_at, commit_id) AS next_at FROM consumer_offsets),
+     x AS (SELECT c.*, e.last_end,
+                  coalesce((SELECT min(r."offset") FROM r WHERE r.partition = c.partition AND r.ts > c.committed_at), e.last_end) AS end_offset,
+                  coalesce((SELECT min(r."offset") FROM r WHERE r.partition = c.partition AND r.ts > c.next_at), e.last_end) AS next_end
+           FROM c LEFT JOIN e USING (partition))
+SELECT commit_id, group_id, partition, committed_at, committed_offset, end_offset, end_offset - committed_offset AS lag,
+       next_end - committed_offset AS peak_lag
+FROM x"""
+
+# Where every group resumes on every partition, and what it would read or skip.
+RESUME_POINTS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset" FROM topic_records),
+     e AS (SELECT partition, min("offset") AS first_offset, max("offset") + 1 AS last_end FROM r GROUP BY partition),
+     c AS (SELECT group_id, partition, arg_max(committed_offset, (committed_at, commit_id)) AS last_commit FROM consumer_offsets GROUP BY ALL),
+     g AS (SELECT *, NOT coalesce(last_commit BETWEEN first_offset AND last_end, false) AS reset
+           FROM (SELECT DISTINCT group_id FROM consumer_offsets) CROSS JOIN e LEFT JOIN c USING (group_id, partition))
+SELECT group_id, partition, last_commit, reset, CASE WHEN reset THEN last_end ELSE last_commit END AS resume_offset,
+       CASE WHEN reset THEN 0 ELSE (SELECT count(*) FROM r WHERE r.partition = g.partition AND r."offset" >= g.last_commit) END AS pending,
+       CASE WHEN reset THEN (SELECT count(*) FROM r WHERE r.partition = g.partition AND r."offset" >= coalesce(g.last_commit, 0)) ELSE 0 END AS skipped
+FROM g"""
+
+
+def topic_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each commit of a consumer group trails the newest offset, when it is made and just before the next."""
+    return consumers.consumer_lag(read_table(spark, root, "consumer_offsets"), read_table(spark, root, "topic_records"))
+
+
+def topic_resume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Where each consumer group would resume on each topic partition, and how many records it would read or skip."""
+    return consumers.resume_points(read_table(spark, root, "consumer_offsets"), read_table(spark, root, "topic_records"))

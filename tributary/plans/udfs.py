@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import folds, records
-from tributary.operators.alerts import CHANGE_BIG, NOT_STANDARD
+from tributary.operators.alerts import named_alert_step
 from tributary.operators.lookups import bounded_broadcast
 from tributary.plans.person_sql import PERSONS_TRIMMED_SQL
 from tributary.sources.collection import from_rows
@@ -54,23 +54,6 @@ def group_reduce_udf(spark: SparkSession, root: str) -> DataFrame:
                              bounds_from=read_table(spark, root, "topic_records"))
 
 
-def named_alert_step(row: dict, state):
-    """Step function: alert on out-of-range heights and on jumps of more than 10 from the previous height."""
-    h, name = row["height"], row["name"]
-    out_of_range = h < 175 or h > 180
-    alert = None
-    if state is None:
-        if out_of_range:
-            alert = f"{name}, {NOT_STANDARD}"
-    elif out_of_range:
-        alert = f"{name},{NOT_STANDARD}"
-    elif abs(h - state) > 10:
-        alert = f"{name},{CHANGE_BIG}"
-    outputs = [] if alert is None else [{"partition": row["partition"], "offset": row["offset"], "name": name,
-                                         "height": h, "alert": alert}]
-    return outputs, h
-
-
 def keyed_state_udf(spark: SparkSession, root: str, step=named_alert_step) -> DataFrame:
     """A user step function over per-name state, called once per record in record order."""
     recs = _persons(spark, root).select("partition", "offset", "name", "height", *[c for c in ORDER if c not in ("partition", "offset")])

@@ -15,7 +15,7 @@ def run_until_drained(stream: DataFrame, folder: str, handler=None, sink_format:
     """
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
     if handler is not None:
-        writer = writer.foreachBatch(handler)
+        writer = writer.outputMode(output_mode).foreachBatch(handler)
     else:
         writer = writer.format(sink_format or "parquet").outputMode(output_mode).option("path", f"{folder}/data")
         if partition_by:

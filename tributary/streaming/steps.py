@@ -1,11 +1,7 @@
 """A user step function over per-key state, run on a stream across micro-batches and restarts.
 
-Each micro-batch is walked like :func:`tributary.operators.folds.keyed_steps`
-(hash-partitioned by key, sorted, one call per record in order), starting each
-key from the state saved by earlier batches.  The state must be
-JSON-serialisable; the states after a batch are written as a versioned table
-next to the checkpoint, so a restart continues from them and a replayed batch
-starts from the same saved states.
+The state of each key lives in Spark's state store, so a restart on the same
+folder continues from it and a replayed batch starts from the same state.
 """
 
 from __future__ import annotations
@@ -15,67 +11,55 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tributary.session import ensure_python_package
-from tributary.streaming.runner import latest_before, read_batches, run_until_drained, write_batch
+from tributary.streaming.runner import run_until_drained
 
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
-    """Rows of two kinds (outputs, key states) in one frame, absent values as None."""
-    return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in names})
 
+class KeyedSteps(StatefulProcessor):
+    """Calls ``step(row, state) -> (outputs, state)`` for each row of a key, in ``order`` within the micro-batch."""
 
-def _walker(key: str, step: Callable, names: list[str]):
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, rows = object(), None, []
+    def __init__(self, step: Callable, order: list[str], names: list[str]):
+        self.step, self.order, self.names = step, order, names
 
-        def flush():
-            rows.append({"_kind": "state", "_key": current, "_state": json.dumps(state)})
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.saved = handle.getValueState("state", "state string")
 
-        started = False
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                if not started or row[key] != current:
-                    if started:
-                        flush()
-                    current, started = row[key], True
-                    saved = row.get("_saved")
-                    state = json.loads(saved) if isinstance(saved, str) else None
-                emitted, state = step(row, state)
-                for out in emitted:
-                    rows.append(dict(out, _kind="out", _key=None, _state=None))
-            if rows:
-                yield _frame(rows, names)
-                rows = []
-        if started:
-            flush()
-            yield _frame(rows, names)
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = self.saved.get()
+        state = None if before is None else json.loads(before[0])
+        outputs = []
+        for row in pd.concat(list(rows)).sort_values(self.order).to_dict("records"):
+            emitted, state = self.step(row, state)
+            outputs += emitted
+        self.saved.update((json.dumps(state),))
+        yield pd.DataFrame({n: pd.Series([out.get(n) for out in outputs], dtype=object) for n in self.names})
 
-    return walk
+    def close(self) -> None:
+        pass
 
 
-def keyed_steps_stream(spark: SparkSession, stream: DataFrame, key: str, order: list[str], step: Callable,
+def keyed_steps_stream(spark: SparkSession, stream: DataFrame, keys: str | list[str], order: list[str], step: Callable,
                        schema: str, folder: str) -> DataFrame:
-    """Drain ``stream`` through ``step(row, state) -> (outputs, state)`` per key; return all outputs so far."""
-    ensure_python_package(spark)
-    out_names = [f.strip().split()[0] for f in schema.split(",")]
-    key_type = stream.schema[key].dataType.simpleString()
-    names = out_names + ["_kind", "_key", "_state"]
-    walk_schema = f"{schema}, _kind string, _key {key_type}, _state string"
-    out_dir, state_dir = f"{folder}/output", f"{folder}/states"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, state_dir, batch_id)
-        saved = (spark.read.parquet(prev) if prev else
-                 spark.createDataFrame([], f"{key} {key_type}, _saved string"))
-        rows = batch.join(saved, key, "left").repartition(key).sortWithinPartitions(key, *order)
-        walked = rows.mapInPandas(_walker(key, step, names), walk_schema).persist()
-        write_batch(walked.where(F.col("_kind") == "out").select(*out_names), out_dir, batch_id)
-        touched = walked.where(F.col("_kind") == "state").select(F.col("_key").alias(key), F.col("_state").alias("_saved"))
-        kept = saved.join(touched.select(key), key, "left_anti")
-        write_batch(kept.unionByName(touched), state_dir, batch_id)
-        walked.unpersist()
+    """Drain ``stream`` through ``step(row, state) -> (outputs, state)`` per key; return all outputs so far.
 
-    run_until_drained(stream, folder, handler=handle)
-    return read_batches(spark, out_dir, schema)
+    A key has no state (None) at first; after that, the last one returned, which must
+    be JSON-serialisable.  Rows of a later micro-batch follow all rows of earlier ones.  One task holds a key's rows
+    of one micro-batch at a time.
+    """
+    ensure_python_package(spark)
+    names = [f.strip().split()[0] for f in schema.split(",")]
+    stepped = stream.groupBy(*([keys] if isinstance(keys, str) else keys)).transformWithStateInPandas(
+        KeyedSteps(step, order, names), outputStructType=schema, outputMode="Append", timeMode="None")
+    # Only this store offers the state that the processor declares; the session's own choice comes back afterwards.
+    store = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, ROCKSDB_STORE)
+    try:
+        run_until_drained(stepped, folder)
+    finally:
+        spark.conf.set(STORE_SETTING, store)
+    return spark.read.schema(schema).parquet(f"{folder}/data")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.render import render_person
 from tributary.operators import records
-from tributary.operators.windows import KEEP
+from tributary.operators.windows import KEEP, time_window_max
 from tributary.sources.tables import stream_table
 from tributary.streaming.runner import read_batches, run_until_drained, write_batch
 
@@ -93,3 +93,21 @@ def watermarked_window_max(spark: SparkSession, stream: DataFrame, folder: str,
                      *[F.col(f"r.{c}").alias(c) for c in KEEP])
     run_until_drained(out, folder, output_mode="append")
     return spark.read.parquet(f"{folder}/data")
+
+
+def revised_window_max(spark: SparkSession, recs: DataFrame, size: str, slide: str, folder: str) -> DataFrame:
+    """Tallest record per name and event-time window, kept up to date however late records come.
+
+    Every micro-batch appends the windows that it changed to ``folder``; the latest row of a window is its result.  Copies of a
+    record change nothing, so they need no removal.  Without a watermark, state grows with the number of windows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("revision", F.lit(batch_id)), f"{folder}/revisions", batch_id)
+
+    run_until_drained(time_window_max(recs, "name", size, slide), folder, handler=handle, output_mode="update")
+    columns = ["window_end", *KEEP]
+    rows = read_batches(spark, f"{folder}/revisions", "name string, window_start timestamp, window_end timestamp, partition int, "
+                        "offset bigint, age int, height int, gender string, revision int")
+    latest = rows.groupBy("name", "window_start").agg(F.max_by(F.struct(*columns), "revision").alias("last"))
+    return latest.select("name", "window_start", "last.*")
