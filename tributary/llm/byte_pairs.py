@@ -55,7 +55,7 @@ def merge_table(ranks: dict[bytes, int]) -> Column:
     for (left, right), rank in _merges(ranks).items():
         key = (left << 20) + right
         table[key % TABLE_MAPS][str(key)] = rank
-    return F.from_json(F.lit(json.dumps(table)), "array<map<string,int>>").cast("array<map<bigint,int>>")
+    return F.from_json(F.lit(json.dumps([row or None for row in table], separators=(",", ":"))), "array<map<string,int>>").cast("array<map<bigint,int>>")
 
 
 def merged(pieces: Column, table: Column) -> Column:
@@ -146,7 +146,8 @@ def common_words(split: DataFrame, ranks: dict[bytes, int], table: Column) -> tu
     words_by_step = sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True)
     room = np.cumsum([r["count"] for r in words_by_step]) <= COMMON_WORDS
     least = min((r.step for r, fits in zip(words_by_step, room) if fits), default=1 << 20)
-    most = counted.where(step >= least).repartition(split.sparkSession.sparkContext.defaultParallelism)
+    # Spark prints a plan again after each of its shuffles, with the whole table of merges in it; this plan has none.
+    most = saved(counted.where(step >= least).select("word").repartition(split.sparkSession.sparkContext.defaultParallelism), "common-words")
     pieces = F.arrow_udf(lambda words: _pieces(words, ranks), "array<int>")("word")
     found = most.withColumn("pieces", pieces).select("word", merged(F.col("pieces"), table).alias("ids")).toArrow().combine_chunks()
     pa.default_memory_pool().release_unused()
