@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import ctypes
 import heapq
 import json
 from collections.abc import Iterator
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.exchange import saved
-from tributary.llm.words import text_bytes
+from tributary.llm.words import release_memory, text_bytes
 from tributary.session import ensure_python_package
 
 #: The split pattern of the rank files, for regular expressions in Java with Unicode character classes.
@@ -108,14 +107,6 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-def _release_memory() -> None:
-    """Give memory that is no longer used back to the system; Spark's Python workers keep that of earlier stages."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def _pieces(words: pa.Array, ranks: dict[bytes, int]) -> pa.ListArray:
     """Each word as the tokens of its bytes."""
     byte_token = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
@@ -125,7 +116,7 @@ def _pieces(words: pa.Array, ranks: dict[bytes, int]) -> pa.ListArray:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Ids and lists of words, joined until a block has ``BLOCK_WORDS`` words."""
-    _release_memory()
+    release_memory()
     ids, texts, size = [], [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -136,7 +127,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             if size >= BLOCK_WORDS:
                 yield pa.concat_arrays(ids), pa.concat_arrays(texts)
                 ids, texts, size = [], [], 0
-                _release_memory()
+                release_memory()
     if ids:
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
 
@@ -209,7 +200,7 @@ def _joined(tokens: pa.ListArray, table: pa.Array) -> pa.Array:
 
 def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The token ids of each text, from the numbers of its words and the ids of each word; decoded again if there is a ``table``."""
-    _release_memory()
+    release_memory()
     for batch in batches:
         for row in range(batch.num_rows):
             words = pa.concat_arrays([*(batch.column(name)[row].values for name in ("words", "long")), common.value[1]])
@@ -227,7 +218,7 @@ def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.R
                 lists = pa.ListArray.from_arrays(pa.array(offsets), tokens)
                 back = {} if table is None else {"decoded": _joined(lists, table)}
                 yield pa.RecordBatch.from_pydict({"id": ids[at:at + SPELLED_ROWS], "tokens": lists, "packed": packed} | back)
-            _release_memory()
+            release_memory()
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:

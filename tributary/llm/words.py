@@ -7,6 +7,7 @@ a 64-bit hash, so that no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,8 +36,17 @@ ALPHANUMERIC = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
 LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system; Spark's Python workers keep that of earlier stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of text, or one row where it is longer."""
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
