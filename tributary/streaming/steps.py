@@ -10,9 +10,11 @@ import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+import tributary
 from tributary.session import ensure_python_package
 from tributary.streaming.runner import run_until_drained
 
@@ -53,8 +55,13 @@ def keyed_steps_stream(spark: SparkSession, stream: DataFrame, keys: str | list[
     """
     ensure_python_package(spark)
     names = [f.strip().split()[0] for f in schema.split(",")]
-    stepped = stream.groupBy(*([keys] if isinstance(keys, str) else keys)).transformWithStateInPandas(
-        KeyedSteps(step, order, names), outputStructType=schema, outputMode="Append", timeMode="None")
+    # Spark also loads the processor in a process beside the driver, which has no copy of this package.
+    cloudpickle.register_pickle_by_value(tributary)
+    try:
+        stepped = stream.groupBy(*([keys] if isinstance(keys, str) else keys)).transformWithStateInPandas(
+            KeyedSteps(step, order, names), outputStructType=schema, outputMode="Append", timeMode="None")
+    finally:
+        cloudpickle.unregister_pickle_by_value(tributary)
     # Only this store offers the state that the processor declares; the session's own choice comes back afterwards.
     store = spark.conf.get(STORE_SETTING)
     spark.conf.set(STORE_SETTING, ROCKSDB_STORE)
