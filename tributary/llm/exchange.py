@@ -12,20 +12,30 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.session import ensure_python_package, run_folder
 
 
-def part_count(spark: SparkSession) -> int:
-    """As many parts as the session gives a shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Bytes of stored input for which a shuffle gets one part; a task holds all that one part receives.
+PART_BYTES = 16 << 20
 
 
-def bucket_count(spark: SparkSession) -> int:
+def part_count(docs: DataFrame) -> int:
+    """As many parts as the session gives a shuffle partitions, or more where the files that ``docs`` reads are larger.
+
+    Their sizes are those that the optimizer knows; no job runs.  Sources of unknown size do not count.
+    """
+    leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    stored = sum(size for size in sizes if size < 1 << 60)
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-stored // PART_BYTES))
+
+
+def bucket_count(docs: DataFrame) -> int:
     """A prime number of document buckets, at least as many as parts, so that patterns in the ids do not fill a few."""
-    n = part_count(spark) * 2 + 1
+    n = part_count(docs) * 2 + 1
     while any(n % k == 0 for k in range(3, int(n**0.5) + 1, 2)):
         n += 2
     return n

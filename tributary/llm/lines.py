@@ -23,6 +23,8 @@ SIMILARITY = (4, 5)
 COUNTERS = 1 << 20
 #: Lines that share a token are paired one by one up to this many, and linked in a chain by size beyond.
 PAIRED_ROWS = 16
+#: Shingles that are put in order at once, unless a single line has more.
+SORTED_SHINGLES = 1 << 17
 #: Lines of a cluster that one task compares with as many others.
 CLUSTER_ROWS = 4000
 
@@ -34,8 +36,8 @@ def _line_shingles(texts: pa.Array, least: int = SHINGLE_WORDS) -> tuple[np.ndar
     data, offsets = text_bytes(texts)
     lines = find_words(data, offsets, _NEW_LINE)
     # Empty lines hold no words but count when lines are numbered.
-    breaks = np.concatenate(([0], np.cumsum(data == 10)))
-    number = breaks[lines.start] - breaks[offsets[lines.text]]
+    breaks = np.flatnonzero(data == 10)
+    number = np.searchsorted(breaks, lines.start) - np.searchsorted(breaks, offsets[lines.text])
     words = find_words(data, np.append(lines.start, len(data)) if len(lines.start) else np.array([0, len(data)]))
     counts = words.counts[:len(lines.start)]
     hashes = span_hashes(data, words.start, words.stop)
@@ -73,38 +75,47 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """A fixed number of counters (two bytes each) over the shingles of all lines."""
-    parts = min(part_count(texts.sparkSession), 256)
+    parts = min(part_count(texts), 256)
     counted = by_part(texts.select("text").mapInArrow(_count_shingles(parts), packed_schema("counts")), parts, _add_counts, packed_schema("counts"))
     found = sorted((row.part, bytes(row.counts)) for row in counted.collect())
     return np.concatenate([np.frombuffer(counts, np.uint16) for _, counts in found]) if found else np.zeros(COUNTERS, np.uint16)
 
 
+def _rarest(shingles: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of lines with ``sizes`` shingles each, one line after the other: the tokens of all prefixes, their line, its number of tokens, their place in it."""
+    top, bottom = SIMILARITY
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    token = (counts[shingles % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16))
+    order = np.lexsort((token, line))
+    token = token[order]
+    fresh = np.concatenate(([True], (token[1:] != token[:-1]) | (line[1:] != line[:-1])))
+    token, line = token[fresh], line[fresh]
+    size = np.bincount(line, minlength=len(sizes))
+    place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+    used = place <= (size - -(-size * top // bottom))[line]
+    return token[used], line[used], size[line[used]].astype(np.int32), place[used].astype(np.int32)
+
+
 def _prefixes(parts: int, counts):
     """The rarest shingles of each line, as many as any match must share one of."""
-    top, bottom = SIMILARITY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, "text", 8 << 20):
             _, _, whole, first, shingles, _ = _line_shingles(block.column("text"))
             if not len(whole):
                 continue
-            _, lines = np.unique(whole, return_index=True)
-            sizes = np.diff(first)[lines]
-            take = within(first[lines], sizes)
-            line = np.repeat(np.arange(len(lines)), sizes)
-            token = (counts.value[shingles[take] % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(48)) | (shingles[take] >> np.uint64(16))
-            order = np.lexsort((token, line))
-            token = token[order]
-            fresh = np.concatenate(([True], (token[1:] != token[:-1]) | (line[1:] != line[:-1])))
-            token, line = token[fresh], line[fresh]
-            size = np.bincount(line, minlength=len(lines))
-            place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
-            used = place <= (size - -(-size * top // bottom))[line]
-            token, line, place = token[used], line[used], place[used]
+            whole, lines = np.unique(whole, return_index=True)
+            first, sizes = first[lines], np.diff(first)[lines]
+            ends = np.cumsum(sizes)
+            cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], SORTED_SHINGLES))).tolist() + [len(lines)]
+            found = []
+            for a, b in zip(cuts, cuts[1:]):
+                token, line, size, place = _rarest(shingles[within(first[a:b], sizes[a:b])], sizes[a:b], counts.value)
+                found.append((token, whole[a:b][line], size, place))
+            token, line, size, place = (np.concatenate(values) for values in zip(*found))
             part = (mix(token) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
-            yield packed_rows(part[order], {"tokens": token[order], "lines": whole[lines][line[order]],
-                                            "sizes": size[line[order]].astype(np.int32), "places": place[order].astype(np.int32)})
+            yield packed_rows(part[order], {"tokens": token[order], "lines": line[order], "sizes": size[order], "places": place[order]})
 
     return run
 
@@ -226,7 +237,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     ensure_python_package(spark)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.hash(text_column).alias("digest"), F.col(text_column).alias("text"))
-    parts = part_count(spark)
+    parts = part_count(docs)
     counts = spark.sparkContext.broadcast(shingle_counts(texts))
     prefixes = texts.select("text").mapInArrow(_prefixes(parts, counts), packed_schema("tokens", "lines", "sizes", "places"))
     roots = components(by_part(prefixes, parts, _candidates, "a bigint, b bigint"))

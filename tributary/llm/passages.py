@@ -201,7 +201,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_column: str =
     """
     spark = docs.sparkSession
     ensure_python_package(spark)
-    parts, buckets = part_count(spark), bucket_count(spark)
+    parts, buckets = part_count(docs), bucket_count(docs)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
                         F.hash(text_column).alias("digest"))
     hashed = texts.mapInArrow(_hash_windows(width, parts, buckets), packed_schema(*MARKS, "hashes") + ", marks boolean")

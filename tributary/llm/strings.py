@@ -254,7 +254,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, id_column: str =
     """
     spark = docs.sparkSession
     ensure_python_package(spark)
-    parts, buckets = part_count(spark), bucket_count(spark)
+    parts, buckets = part_count(docs), bucket_count(docs)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("digest"))
     runs = by_part(texts.mapInArrow(_hash_runs(width, parts, buckets), _ROWS), parts, _compare_runs(buckets), _ROWS)
     fetched = with_notes(texts, runs, buckets, _fetch_text(width, parts, buckets), _ROWS, "id")
