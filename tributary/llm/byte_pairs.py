@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.exchange import saved
+from tributary.llm.exchange import from_planes, saved, to_planes
 from tributary.llm.words import release_memory, text_bytes
 from tributary.session import ensure_python_package
 
@@ -175,7 +175,7 @@ def _number_words(ranks: dict[bytes, int], common: Broadcast):
             rest = words.filter(pa.array(kind == 1)).to_pylist()
             yield pa.RecordBatch.from_pydict({
                 "ids": one(ids), "counts": one(pc.fill_null(pc.list_value_length(texts), 0)),
-                "codes": [place[codes].tobytes()], "words": one(_pieces(words.filter(pa.array(kind == 0)), ranks)),
+                "codes": [to_planes(place[codes])], "words": one(_pieces(words.filter(pa.array(kind == 0)), ranks)),
                 "long": pa.array([[merge_long(w, ranks) for w in rest]], pa.list_(pa.list_(pa.int32())))})
 
     return run
@@ -204,7 +204,7 @@ def _spell_out(common: Broadcast, table: pa.Array | None, batches: Iterator[pa.R
     for batch in batches:
         for row in range(batch.num_rows):
             words = pa.concat_arrays([*(batch.column(name)[row].values for name in ("words", "long")), common.value[1]])
-            codes = np.frombuffer(batch.column("codes")[row].as_buffer(), np.int32)
+            codes = from_planes(batch.column("codes")[row], "i4")
             ids, counts = batch.column("ids")[row].values, batch.column("counts")[row].values.to_numpy()
             ends = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
             for at in range(0, len(ids), SPELLED_ROWS):
@@ -226,18 +226,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
 
     A text is split by ``SPLIT_PATTERN``, and the bytes of every match are merged by rank.  The ``COMMON_WORDS`` most frequent
     words are encoded first and sent to all tasks.  Texts are taken in blocks: the other distinct words of a block are
-    encoded once and then stand for all their occurrences, so no words travel between tasks.  The session's limit on rows in an Arrow batch is lowered to ``BATCH_ROWS``.  Null and empty texts have no tokens.
+    encoded once and then stand for all their occurrences, so no words travel between tasks.  The blocks are written to the
+    shared folder, and their texts are put together when the result is read.  Null and empty texts have no tokens.
     With ``decode``, a column ``decoded`` has the bytes that the tokens stand for, found in the same tasks.
     """
-    ensure_python_package(docs.sparkSession)
-    if int(docs.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
-        docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark = docs.sparkSession
+    ensure_python_package(spark)
     split = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.regexp_extract_all(text_column, F.lit(SPLIT_PATTERN), F.lit(0)).alias("found"))
     table = merge_table(ranks)
-    common = docs.sparkSession.sparkContext.broadcast(common_words(split, ranks, table))
-    numbered = split.mapInArrow(_number_words(ranks, common), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
-    encoded = numbered.withColumn("words", F.transform("words", lambda word: merged(word, table)))
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = spark.conf.get(limit)
+    # Both jobs over lists of words run here, so the session's own limit is back before any other query starts.
+    spark.conf.set(limit, str(min(int(rows), BATCH_ROWS) if int(rows) > 0 else BATCH_ROWS))
+    try:
+        common = spark.sparkContext.broadcast(common_words(split, ranks, table))
+        numbered = split.mapInArrow(_number_words(ranks, common), "ids array<bigint>, counts array<int>, codes binary, words array<array<int>>, long array<array<int>>")
+        encoded = saved(numbered.withColumn("words", F.transform("words", lambda word: merged(word, table))), "encoded-words")
+    finally:
+        spark.conf.set(limit, rows)
     schema = "id bigint, tokens array<int>, packed binary" + (", decoded binary" if decode else "")
     return encoded.mapInArrow(partial(_spell_out, common, _piece_table(ranks) if decode else None), schema).withColumnRenamed("id", id_column)
 
