@@ -6,7 +6,7 @@ import pytest
 
 from tributary.operators.consumers import consumer_lag, resume_points
 from tributary.operators.sessions import STRETCH, activity_sessions
-from tributary.plans import cdc, cdc_sql, person_sql, residents, streams, topic
+from tributary.plans import cdc, cdc_sql, person_sql, residents, streams, text, topic
 from tests.oracle import assert_same
 
 CASES = [
@@ -14,6 +14,10 @@ CASES = [
     (topic.topic_consumer_lag, topic.CONSUMER_LAG_SQL),
     (topic.topic_resume_check, topic.RESUME_POINTS_SQL),
     (cdc.cdc_row_history, cdc_sql.ROW_HISTORY_SQL),
+    (cdc.cdc_transactions, cdc_sql.TRANSACTIONS_SQL),
+    (cdc.cdc_order_balances, cdc_sql.ORDER_BALANCES_SQL),
+    (residents.cogroup_udf, residents.RESIDENTS_PER_ENTRY_SQL),
+    (text.trending_words, text.TRENDING_WORDS_SQL),
     (streams.keyed_state_udf_stream, person_sql.PARTITION_ALERTS_SQL),
     (streams.job_counters_stream, person_sql.PERSON_COUNTERS_SQL),
     (streams.sliding_time_max_stream, person_sql.TALLEST_PER_SLIDING_TIME_WINDOW_SQL),
@@ -48,3 +52,29 @@ def test_lag_and_resume_without_records_or_commits(spark):
     resumed = sorted(tuple(r)[:2] + tuple(r)[3:] for r in resume_points(commits, records).collect())
     assert resumed == [("g", 0, False, 5, 3, 0), ("g", 1, True, 5, 0, 1), ("h", 0, False, 99, 1, 0), ("h", 1, True, 5, 0, 1)]
     assert resume_points(commits, records.limit(0)).count() == 0
+
+
+def test_transactions_that_cross_stretches_of_the_log(spark):
+    """The same transactions come out however the log file is cut; the entries are made up for this test."""
+    kinds = {"b": "TRANSACTIONBEGIN", "e": "TRANSACTIONEND", "d": "ROWDATA"}
+    good = '{"event_type": "INSERT", "rows": [{"before": [], "after": []}, {"before": [], "after": []}]}'
+    at = dt.datetime(2026, 3, 2)
+    log = "dbddedbdbebddddd"
+    entries = spark.createDataFrame([("f", k, kinds[c], at, (good if k % 2 else "{") if c == "d" else None) for k, c in enumerate(log)],
+                                    "logfile string, log_offset bigint, entry_type string, execute_time timestamp, payload string")
+    want = [(1, 4, 2, 2, 1), (6, None, 1, 2, 0), (8, 9, 0, 0, 0), (10, None, 5, 6, 2)]
+    for stretch in (1, 3, 5, 100):
+        found = sorted((r.begin_offset, r.end_offset, r.entries, r.changed_rows, r.bad_entries) for r in cdc.transactions(entries, stretch).collect())
+        assert found == want
+
+
+def test_user_function_gets_both_groups_whole(spark, small):
+    def sizes(code, residents_of, entries):
+        yield entries.iloc[:0].assign(residents=0)[["code", "residents"]]
+        yield type(entries)({"code": [code], "residents": [sum(map(len, residents_of)) * 1000 + len(entries)]})
+
+    found = residents.cogroup_udf(spark, small, sizes, None, "code int, residents bigint")
+    assert_same(found, small, """
+        SELECT coalesce(a.code, b.code), coalesce(a.n, 0) * 1000 + coalesce(b.n, 0)
+        FROM (SELECT gender_code AS code, count(*) AS n FROM residents WHERE gender_code IS NOT NULL GROUP BY 1) a
+        FULL JOIN (SELECT code, count(*) AS n FROM gender_codes GROUP BY 1) b ON a.code = b.code""")

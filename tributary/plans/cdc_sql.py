@@ -144,3 +144,31 @@ WITH ops AS (
 )
 SELECT schema_name, table_name, id, CAST(version AS INTEGER) AS version, c.name AS column_name, c.value AS value, execute_time AS valid_from, valid_to
 FROM (SELECT *, unnest(image) AS c FROM placed WHERE starts = 1)"""
+
+# Transactions of each log file: the entries between a begin marker and the next marker.
+TRANSACTIONS_SQL = f"""
+WITH entries AS ({DISTINCT_ENTRIES_SQL}), data AS (
+  SELECT logfile, log_offset, json_array_length(payload, '$.rows') AS n, 0 AS bad FROM entries WHERE entry_type = 'ROWDATA' AND {_OK}
+  UNION ALL SELECT logfile, log_offset, 0, 1 FROM entries WHERE entry_type = 'ROWDATA' AND NOT coalesce({_OK}, false)
+), markers AS (
+  SELECT logfile, log_offset, entry_type, execute_time, lead(log_offset) OVER w AS next_offset, lead(entry_type) OVER w AS next_type
+  FROM entries WHERE entry_type <> 'ROWDATA' WINDOW w AS (PARTITION BY logfile ORDER BY log_offset))
+SELECT m.logfile, m.log_offset AS begin_offset, CASE WHEN next_type = 'TRANSACTIONEND' THEN next_offset END AS end_offset, execute_time,
+       count(d.log_offset) AS entries, CAST(coalesce(sum(d.n), 0) AS BIGINT) AS changed_rows, CAST(coalesce(sum(d.bad), 0) AS BIGINT) AS bad_entries
+FROM markers m LEFT JOIN data d ON d.logfile = m.logfile AND d.log_offset > m.log_offset AND (next_offset IS NULL OR d.log_offset < next_offset)
+WHERE entry_type = 'TRANSACTIONBEGIN' GROUP BY ALL"""
+
+_AMOUNT = r"CASE WHEN regexp_full_match({0}, '[+-]?[0-9]{{1,16}}([.][0-9]{{1,2}})?') THEN CAST({0} AS DECIMAL(18,2)) END"
+
+# Orders with the sum of their payments, from the last image of every row.
+ORDER_BALANCES_SQL = f"""
+WITH cells AS (SELECT * FROM ({MIRRORED_TABLE_CELLS_SQL}) WHERE schema_name = 'shop'), orders AS (
+  SELECT id, max(value) FILTER (column_name = 'cust_id') AS cust_id, max(value) FILTER (column_name = 'status') AS status,
+         max(value) FILTER (column_name = 'amount') AS amount FROM cells WHERE table_name = 'orders' GROUP BY id
+), payment AS (
+  SELECT id, max(value) FILTER (column_name = 'order_id') AS order_id, max(value) FILTER (column_name = 'amount') AS amount
+  FROM cells WHERE table_name = 'payment' GROUP BY id
+), paid AS (SELECT order_id, count(*) AS n, coalesce(sum({_AMOUNT.format('amount')}), 0) AS total FROM payment GROUP BY order_id)
+SELECT o.id, cust_id, status, {_AMOUNT.format('o.amount')} AS amount, coalesce(n, 0) AS payments, coalesce(total, 0) AS paid,
+       {_AMOUNT.format('o.amount')} - coalesce(total, 0) AS due
+FROM orders o LEFT JOIN paid p ON p.order_id = o.id"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tributary.functions.render import render_account
 from tributary.functions.rows import keep_rows
 from tributary.operators import bitmap, lookups
+from tributary.operators.groups import cogroup_apply
 from tributary.operators.sessions import activity_sessions
 from tributary.session import ensure_python_package, run_folder
 from tributary.sources import logs
@@ -41,6 +43,13 @@ SELECT g.code, f.first_id, g.seq, g.gender FROM gender_codes g
 JOIN (SELECT gender_code, arg_min(id, seq) AS first_id FROM residents WHERE gender_code IS NOT NULL GROUP BY gender_code) f
   ON f.gender_code = g.code"""
 
+# Residents per dictionary row: those of its code that came after it and not after the code's next row.
+RESIDENTS_PER_ENTRY_SQL = """
+SELECT g.code, g.seq, g.gender, count(r.id) AS residents
+FROM (SELECT *, lead(seq) OVER (PARTITION BY code ORDER BY seq) AS following FROM gender_codes WHERE code IS NOT NULL) g
+LEFT JOIN residents r ON r.gender_code = g.code AND r.seq > g.seq AND (g.following IS NULL OR r.seq <= g.following)
+GROUP BY g.code, g.seq, g.gender"""
+
 # Residents named exactly 'root' diverted with a keyed message; the rest passed.
 DIVERTED_RESIDENTS_SQL = """
 SELECT id, CASE WHEN name = 'root' THEN 'diverted' ELSE 'passed' END AS route,
@@ -152,6 +161,32 @@ def cogroup(spark: SparkSession, root: str) -> DataFrame:
     return codes.join(first, codes["code"] == first["gender_code"]).select("code", "first_id", "seq", "gender")
 
 
+def residents_per_entry(code: int, residents: Iterator[pd.DataFrame], entries: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Each dictionary row of a code with the number of residents that arrived while it was the code's latest."""
+    entries = entries.sort_values("seq")
+    counts = np.zeros(len(entries) + 1, np.int64)
+    for part in residents:
+        counts += np.bincount(np.searchsorted(entries["seq"], part["seq"], side="left"), minlength=len(counts))
+    yield entries[["code", "seq", "gender"]].assign(residents=counts[1:])
+
+
+def add_residents(parts: DataFrame) -> DataFrame:
+    """Sums of what :func:`residents_per_entry` counted in slices of a code's residents."""
+    return parts.groupBy("code", "seq", "gender").agg(F.sum("residents").alias("residents"))
+
+
+def cogroup_udf(spark: SparkSession, root: str, fn=residents_per_entry, combine=add_residents,
+                schema: str = "code int, seq bigint, gender string, residents bigint", slices: int = 16) -> DataFrame:
+    """A user's function over the residents and dictionary rows of each code; here, residents per dictionary row.
+
+    ``combine`` puts together the results for ``slices`` of a code's residents.  Where it is None, ``fn`` gets all
+    residents of a code in one call.
+    """
+    res = _residents(spark, root).withColumn("code", F.col("gender_code"))
+    found = cogroup_apply(res, _codes(spark, root), "code", fn, schema, slices if combine else 1)
+    return combine(found) if combine else found
+
+
 def divert_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route residents named exactly ``root`` to a separate topic keyed by id; pass the rest.
 

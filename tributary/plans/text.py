@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.render import render_pair
 from tributary.operators import words
 from tributary.session import run_folder
 from tributary.sources import sinks
-from tributary.sources.tables import read_table, scan_select
+from tributary.sources.tables import read_table, scan_select, stream_table
+from tributary.streaming.text import windowed_word_count
 
 _TOKENS = r"""
 SELECT line_id, unnest(range(len(toks)))::INTEGER AS position, unnest(toks) AS token FROM (
@@ -39,6 +40,17 @@ SELECT to_timestamp(b * 10) AS window_start, to_timestamp(b * 10 + 10) AS window
 FROM ({_TOKENS}) t JOIN (SELECT line_id, epoch_us(ts) // 10000000 AS b FROM text_lines) l USING (line_id)
 GROUP BY b, t.token"""
 
+# Per hour, the ten words whose count rose most against the clock hour before.
+TRENDING_WORDS_SQL = f"""
+WITH counts AS (
+  SELECT date_trunc('hour', l.ts) AS hour, t.token AS word, count(*) AS n
+  FROM ({_TOKENS}) t JOIN (SELECT line_id, ts FROM text_lines) l USING (line_id) WHERE t.token <> '' GROUP BY ALL)
+SELECT hour, CAST(rank AS INTEGER) AS rank, word, n AS count, previous FROM (
+  SELECT c.*, coalesce(p.n, 0) AS previous,
+         row_number() OVER (PARTITION BY c.hour ORDER BY c.n - coalesce(p.n, 0) DESC, c.word) AS rank
+  FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.hour = c.hour - INTERVAL 1 HOUR
+  WHERE c.n > coalesce(p.n, 0)) WHERE rank <= 10"""
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_lines")
@@ -79,3 +91,23 @@ def group_having(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
 def approx_top_words(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """The ``top`` heavy hitters with estimated counts, from bounded-size summaries."""
     return words.approx_top_words(_lines(spark, root), top=top)
+
+
+def rising_words(counts: DataFrame, top: int = 10) -> DataFrame:
+    """Per hour, the ``top`` words of hourly ``counts`` (window_start, word, count) that rose most against the clock hour before.
+
+    Every count is also added, as ``previous``, to the hour after it, so no join is needed.  Ties go by word.
+    """
+    hour = F.col("window_start")
+    now = counts.select(hour.alias("hour"), "word", "count", F.lit(0).cast("bigint").alias("previous"))
+    before = counts.select((hour + F.expr("INTERVAL 1 HOUR")).alias("hour"), "word", F.lit(0).cast("bigint").alias("count"), F.col("count").alias("previous"))
+    both = now.unionByName(before).groupBy("hour", "word").agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    order = Window.partitionBy("hour").orderBy((F.col("count") - F.col("previous")).desc(), "word")
+    ranked = both.where(F.col("count") > F.col("previous")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("hour", "rank", "word", "count", "previous")
+
+
+def trending_words(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The ten words of each hour whose count rose most, from lines read as a stream."""
+    counts = windowed_word_count(spark, stream_table(spark, root, "text_lines"), folder or run_folder(spark, "trending_words"), "1 hour")
+    return rising_words(counts.where(F.col("word") != ""))
