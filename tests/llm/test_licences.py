@@ -1,5 +1,6 @@
 """Licence notices planted in ordinary documents are found, and only those."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.llm.licences import scan_licences, train_licences
@@ -48,3 +49,18 @@ def test_usual_statements_in_other_words_and_over_several_lines(spark, small):
     docs = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(rows)], "doc_id int, text string")
     found = {r.doc_id: ",".join(r.licences) for r in scan_licences(docs, model).collect()}
     assert [(found[i], text) for i, (_, text, _) in enumerate(rows)] == [(family, text) for family, text, _ in rows]
+
+
+def test_sentences_that_only_mention_a_licence(spark, small):
+    """Wordings that the model was not trained on; all are made up for the test."""
+    mentions = ["We no longer use the MIT license", "Which is better, GPL license or BSD license?",
+                "The MIT license is shorter than the GPL license", "Why was the BSD license changed?"]
+    model = train_licences(read_table(spark, small, "documents"))
+    docs = spark.createDataFrame(list(enumerate(mentions)), "doc_id int, text string")
+    assert {mentions[r.doc_id]: r.licences for r in scan_licences(docs, model).collect()} == {text: [] for text in mentions}
+
+
+@pytest.mark.xfail(reason="words that no training row has do not count against a licence's name")
+def test_mention_in_words_that_the_model_has_never_seen(spark, small):
+    docs = spark.createDataFrame([(1, "Nobody here likes the Apache license")], "doc_id int, text string")
+    assert scan_licences(docs, train_licences(read_table(spark, small, "documents"))).first().licences == []

@@ -35,6 +35,20 @@ NOTICES = {
 NAMES = {
     "Apache": "apache", "BSD": "bsd|0bsd", "Creative Commons": "creative commons|cc by|cc0|cc zero",
     "GPL": r"[al]?gpl(?:v?\d)?|gnu (?:lesser |library |affero )?general public", "MIT": "mit", "MPL": r"mpl(?:v?\d)?|mozilla public"}
+#: Names to fill into headings and mentions that the model learns from.
+TITLES = {
+    "Apache": ["Apache", "Apache 2.0"], "BSD": ["BSD", "BSD 2-Clause", "BSD 3-Clause"], "Creative Commons": ["Creative Commons", "CC BY 4.0", "CC0 1.0"],
+    "GPL": ["GPL", "GPL 2.0 or later", "LGPL", "AGPL 3.0 only", "GNU General Public"], "MIT": ["MIT"], "MPL": ["MPL", "MPL 2.0", "Mozilla Public"]}
+#: Lines that state a licence by its name.
+STATEMENTS = ["{0} License", "The {0} License", "{0} License, Version 2.0", "The {0} License ({0})", "License: {0}", "SPDX-License-Identifier: {0}",
+              "SPDX-License-Identifier: {0} OR {0}", "Licensed under the {0} License", "Released under the {0} license"]
+#: Sentences that speak of a licence without placing anything under it.
+MENTIONS = ["We stopped using the {0} license last year", "Is the {0} license better than the {1} license?", "They no longer accept the {0} license",
+            "What does the {0} license allow?", "Which one would you choose, the {0} license or the {1} license?", "Many people prefer the {0} license to the {1} license",
+            "I read an article about the {0} license", "The {0} license is not compatible with the {1} license", "Some companies avoid the {0} license",
+            "How do {0} license and {1} license differ?", "This has nothing to do with the {0} license", "We do not use the {0} license or the {1} license",
+            "Everybody talked about the {0} license", "Our team hates the {0} license", "A friend recommended the {0} license",
+            "She explained why the {0} license was written", "Do you know whether {0} license or {1} license is older?"]
 #: A heading has at most this many words.
 HEADING_WORDS = 10
 #: Standard texts are compared in pieces of this many words, or up to half as many more at the end of a paragraph.
@@ -78,6 +92,11 @@ def standard_pieces(families: list[str]) -> dict[str, list[str]]:
     return pieces
 
 
+def _whole_line(line: str) -> str:
+    """``line`` between words that mark its ends, by which a heading differs from a name within a sentence."""
+    return f"linebegins {line} lineends"
+
+
 def _named(line: str) -> list[str]:
     """Families that a heading or an SPDX line names."""
     words = _words(line)
@@ -142,8 +161,10 @@ def _chances(feature: np.ndarray, owner: np.ndarray, n: int, weights: np.ndarray
 
 
 def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, text_column: str = "text") -> LicenceModel:
-    """Multinomial logistic regression on ``notices`` and standard texts with words left out or added, and on at most ``OTHER_PARAGRAPHS`` paragraphs of ``docs``.
+    """Multinomial logistic regression on licence notices and on other text.
 
+    It learns the families from ``notices`` and standard texts with words left out or added, and from ``STATEMENTS``; the unknown
+    class from ``MENTIONS`` and at most ``OTHER_PARAGRAPHS`` paragraphs of ``docs``.
     A fifth of the paragraphs is held out to calibrate the probabilities.
     """
     families = sorted(notices)
@@ -159,6 +180,16 @@ def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, tex
             words = [w for w in _words(source[rng.integers(len(source))]) if rng.random() > 0.1]
             texts.append(" ".join(list(rng.choice(filler, rng.integers(0, 8))) + words + list(rng.choice(filler, rng.integers(0, 8)))))
             label.append(k)
+        titles = TITLES.get(family, [family])
+        for form in STATEMENTS * 12:
+            texts.append(_whole_line(form.format(titles[rng.integers(len(titles))])))
+            label.append(k)
+        for form in MENTIONS * 12:
+            other = TITLES.get(families[rng.integers(len(families))], [family])
+            around = [" ".join(rng.choice(filler, rng.integers(0, 4))) for _ in range(2)]
+            sentence = form if rng.random() < 0.5 else f"{around[0]} {rng.choice(filler)} the {{0}} license {around[1]}"
+            texts.append(_whole_line(sentence.format(titles[rng.integers(len(titles))], other[rng.integers(len(other))])))
+            label.append(len(families))
     _, _, feature, owner, _, _ = _features(pa.array(texts, pa.string()))
     label = np.array(label)
     target = np.eye(len(families) + 1)[label]
@@ -194,8 +225,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
 
     A paragraph, a line of text, has the licence that the model finds likeliest if that is not the unknown class and the paragraph has most
     of the words of one of the family's notices.  So has a passage that agrees with the standard texts and has most of the words of a
-    piece of the family's; it may run over several lines and counts for the one where it begins.  Headings and SPDX lines have the
-    licences they name.  A null text has no paragraphs.
+    piece of the family's; it may run over several lines and counts for the one where it begins.  Headings and SPDX lines have those of the
+    licences they name that the model finds likelier than the unknown class.  A null text has no paragraphs.
     """
     ensure_python_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -240,7 +271,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
             spans = _passages(_triples(h, text_of), text_of, standard)
             named = [(line, family) for line in np.unique(line_of[np.isin(h, naming)]).tolist() for family in _named(line_text(line)) if family in pieces]
             passages = [" ".join(_words(data[words.start[a]:words.stop[b - 1]].tobytes().decode("utf-8", "replace"))) or "-" for a, b in spans]
-            passages += [line_text(line) for line, _ in named]
+            passages += [_whole_line(line_text(line)) for line, _ in named]
             if passages:
                 _, _, feature, owner, _, _ = _features(pa.array(passages, pa.string()))
                 chance = _chances(feature, owner, len(passages), known.weights, known.sharpness)
@@ -249,7 +280,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
                     if best < len(known.families) and _holds(set(passage.split()), pieces[known.families[best]]):
                         note(line_of[a], known.families[best], row[best])
                 for (line, family), row in zip(named, chance[len(spans):]):
-                    note(line, family, row[known.families.index(family)])
+                    if row[known.families.index(family)] > row[-1]:
+                        note(line, family, row[known.families.index(family)])
             yield pa.RecordBatch.from_pydict({
                 "id": block.column("id"), "licences": pa.array([sorted({family for _, family in f}) for f in found], pa.list_(pa.string())),
                 "notices": pa.array([[{"paragraph": k, "family": family, "probability": p} for (k, family), p in sorted(f.items())] for f in found], pa.list_(kind))})
