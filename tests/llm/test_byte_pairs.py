@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -42,3 +43,25 @@ def test_heap_and_empty_table(spark, ranks):
         word = "".join(rng.choices("etaoin shrdlué", k=n))
         assert bp.merge_long(word.encode(), ranks) == known.encode_ordinary(word)
     assert bp.encode(spark.createDataFrame([], "doc_id int, text string"), ranks).collect() == []
+
+
+def test_distinct_words_are_merged_in_steps(ranks):
+    known = tiktoken.Encoding("known", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("etaoin shrdlué日", k=rng.randint(1, 70))) for _ in range(500)} | {"the", " the", "x" * 201})
+    assert bp.word_ids(pa.array(words), bp.merge_table(ranks)).to_pylist() == [known.encode_ordinary(w) for w in words]
+    assert bp.word_ids(pa.array([], pa.string()), bp.merge_table(ranks)).to_pylist() == []
+
+
+def test_texts_are_split_once(spark, ranks):
+    # A second pass over all texts would double the work of splitting them.
+    split = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            split.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(1, "one two"), (2, "two three")], "doc_id int, text string").mapInArrow(passed, "doc_id int, text string")
+    assert len(bp.encode(docs, ranks).collect()) == 2
+    assert split.value == 2
