@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tributary.llm import lines as ln
@@ -68,3 +69,12 @@ def test_no_lines(spark):
     docs = spark.createDataFrame([(1, " \n\t\n")], "doc_id int, text string")
     assert result(ln.repeated_lines(docs)) == {(False, 1): [0, 0, [], []]}
     assert ln.repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_only_linked_lines_leave_their_task(spark):
+    texts = spark.createDataFrame([(f"one two three four five {k}\nalone among all of the others {k}",) for k in range(200)], "text string")
+    lines = ln._line_shingles(pa.array([r.text for r in texts.collect()]))[2].view("int64").tolist()
+    linked = set(lines[::40])
+    marks = ln.line_marks(spark.createDataFrame([(line,) for line in linked], "line bigint"))
+    found = texts.mapInArrow(ln._line_texts(spark.sparkContext.broadcast(marks)), "line bigint, shingles binary").collect()
+    assert linked <= {r.line for r in found} and len(found) <= len(linked) + 2
