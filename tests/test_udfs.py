@@ -1,7 +1,11 @@
+import random
+
+import pandas as pd
 import pytest
 
 from tributary.plans import person_sql as q
 from tributary.plans import udfs
+from tributary.streaming import steps
 from tests.oracle import assert_same
 
 
@@ -43,3 +47,12 @@ def test_group_fold_with_groups_spanning_batches(spark, small):
         assert_same(udfs.group_reduce_udf(spark, small), small, udfs.NAME_HEIGHT_FOLD_SQL)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+
+
+def test_rows_of_a_frequent_key_are_sorted_in_runs():
+    rng = random.Random(3)
+    rows = [{"ts": pd.Timestamp(rng.randrange(40), unit="s", tz="UTC"), "offset": k, "name": rng.choice(["a", None])} for k in range(3000)]
+    frames = (pd.DataFrame(rows[at:at + 70]) for at in range(0, len(rows), 70))
+    found = steps.in_order(frames, ["ts", "offset"], limit=200)
+    assert list(found) == sorted(rows, key=lambda row: (row["ts"], row["offset"]))
+    assert list(steps.in_order(iter([]), ["ts"])) == []
