@@ -1,12 +1,16 @@
 """Inputs that only large or foreign tables have: folders of part files, very long words, odd payloads, shuffled rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same
 from tributary.functions.analysis import analyze
+from tributary.operators import ordered
 from tributary.operators.ordered import default_buckets
 from tributary.operators.partitions import rebalance
-from tributary.plans import streams
+from tributary.plans import person_sql, persons, streams
 from tributary.plans.cdc import payload_ok
 from tributary.sources.tables import read_table
 
@@ -47,3 +51,10 @@ def test_rebalance_keeps_rows_that_come_out_of_a_shuffle(spark):
 def test_ranges_follow_the_size_of_the_input(spark):
     assert default_buckets(spark.range(10)) == 1
     assert default_buckets(spark.range(100_000_000)) > default_buckets(spark.range(20_000_000)) > 1
+
+
+def test_time_windows_of_large_tables_use_parts_of_bounded_size(spark, small, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_BYTES", os.path.getsize(f"{small}/topic_records.parquet") // 30)
+    got = persons.sliding_time_max(spark, small)
+    assert got.rdd.getNumPartitions() > 29
+    assert_same(got, small, person_sql.TALLEST_PER_SLIDING_TIME_WINDOW_SQL)

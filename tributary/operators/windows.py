@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import running_count
+from tributary.operators.ordered import running_count, spread_by_size
 
 KEEP = ["partition", "offset", "age", "height", "gender"]
 
@@ -27,7 +27,8 @@ def time_window_max(records: DataFrame, key: str, size: str, slide: str | None =
     """
     order = order or ["ts", "partition", "offset"]
     win = F.window(F.col(ts).cast("timestamp"), size, slide) if slide else F.window(F.col(ts).cast("timestamp"), size)
-    agg = records.groupBy(key, win.alias("w")).agg(_tallest(order).alias("_r"))
+    placed = spread_by_size(records.withColumn("w", win), [key, "w"])
+    agg = placed.groupBy(key, "w").agg(_tallest(order).alias("_r"))
     return agg.select(
         key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         *[F.col(f"_r.{c}").alias(c) for c in KEEP],
