@@ -73,3 +73,23 @@ def test_range_compares_number_fields_by_value(spark):
                                  "request_id int, index_name string, fields array<string>, query_text string, range_from string, range_to string")
     found = search.range_hits(reqs, docs, documents.term_occurrences(docs))
     assert sorted(tuple(r) for r in found.collect()) == [(1, "1"), (1, "2"), (2, "2"), (3, "1")]
+
+
+def test_blocks_of_documents_pass_on_only_their_best_hits(spark, small, monkeypatch):
+    from functools import partial
+
+    from pyspark.sql import functions as F
+
+    from tributary.operators import matching
+
+    post = spark.range(60).select(F.lit("blog").alias("index_name"), F.lit("title").alias("field"), F.lit("sun").alias("term"),
+                                  F.format_string("%02d", "id").alias("doc_id"), F.lit(1).alias("tf"), F.lit(1).alias("field_len"), (F.col("id") < 7).alias("marked"))
+    asked = [(n, False, "title", "blog", "sun", "sun", 1.0, 1.0) for n in range(3)]
+    clauses = spark.createDataFrame(asked, "request_id bigint, excluded boolean, field string, index_name string, first_term string, last_term string, idf double, avgdl double")
+    found = matching.answers(post, clauses, 2, block_rows=25, clause_rows=2).toPandas()
+    assert len(found) == 3 * 2 * 3  # requests, best hits and blocks
+    assert found.groupby("request_id")[["hits", "marked_hits"]].sum().values.tolist() == [[60, 7]] * 3
+    assert set(found.groupby("request_id")["doc_id"].min()) == {"00"}
+
+    monkeypatch.setattr(matching, "answers", partial(matching.answers, block_rows=200, clause_rows=5))
+    assert_same(search.search_top_hits(spark, small), small, q.TOP_HITS_SQL)
