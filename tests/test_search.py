@@ -93,3 +93,19 @@ def test_blocks_of_documents_pass_on_only_their_best_hits(spark, small, monkeypa
 
     monkeypatch.setattr(matching, "answers", partial(matching.answers, block_rows=200, clause_rows=5))
     assert_same(search.search_top_hits(spark, small), small, q.TOP_HITS_SQL)
+
+
+def test_hits_after_writes_are_counted_in_blocks_of_documents(spark, small, monkeypatch):
+    from tests.oracle import rows_of
+    from tributary.operators import matching
+
+    expected, kinds, answers = rows_of(search.search_after_writes(spark, small)), [], matching.answers
+
+    def in_small_blocks(post, clauses, size):
+        asked = clauses.select("request_id").distinct().join(spark.read.parquet(f"{small}/search_requests.parquet"), "request_id")
+        kinds.extend(r.kind for r in asked.select("kind").distinct().collect())
+        return answers(post, clauses, size, block_rows=200, clause_rows=5)
+
+    monkeypatch.setattr(matching, "answers", in_small_blocks)
+    assert rows_of(search.search_after_writes(spark, small)) == expected
+    assert {"match", "multi_match", "bool", "query_string", "prefix"} <= set(kinds)
