@@ -56,3 +56,40 @@ def test_rows_of_a_frequent_key_are_sorted_in_runs():
     found = steps.in_order(frames, ["ts", "offset"], limit=200)
     assert list(found) == sorted(rows, key=lambda row: (row["ts"], row["offset"]))
     assert list(steps.in_order(iter([]), ["ts"])) == []
+
+
+def test_few_rows_of_a_key_are_sorted_with_nulls_last():
+    rows = [{"ts": ts, "offset": offset} for ts, offset in [(None, 2.0), (3.0, None), (3.0, 5.0), (None, 1.0), (1.0, 9.0)]]
+    frames = [pd.DataFrame(rows[:2]), pd.DataFrame(rows[2:])]
+    found = [row["offset"] for row in steps.in_order(iter(frames), ["ts", "offset"])]
+    assert found[:2] == [9.0, 5.0] and pd.isna(found[2]) and found[3:] == [1.0, 2.0]
+
+
+def test_keys_without_outputs_send_no_frames():
+    class Saved:
+        value = None
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    def step(row, state):
+        count = (state or 0) + 1
+        return ([{"count": count}] if count % 3 == 0 else []), count
+
+    saved = Saved()
+    keyed = steps.KeyedSteps(step, ["n"], ["count", "note"])
+    keyed.init(saved)
+
+    def outputs(rows):
+        frames = keyed.handleInputRows(("a",), iter([pd.DataFrame({"n": range(rows)})]), None)
+        return [frame.to_dict("records") for frame in frames]
+
+    assert outputs(2) == []
+    assert outputs(4) == [[{"count": 3, "note": None}, {"count": 6, "note": None}]]
+    assert saved.get() == ("6",)
