@@ -78,3 +78,27 @@ def test_user_function_gets_both_groups_whole(spark, small):
         SELECT coalesce(a.code, b.code), coalesce(a.n, 0) * 1000 + coalesce(b.n, 0)
         FROM (SELECT gender_code AS code, count(*) AS n FROM residents WHERE gender_code IS NOT NULL GROUP BY 1) a
         FULL JOIN (SELECT code, count(*) AS n FROM gender_codes GROUP BY 1) b ON a.code = b.code""")
+
+
+def test_sliding_windows_are_merged_only_after_a_second_micro_batch(spark, tmp_path):
+    def arrive(part, rows):
+        columns = "partition int, offset bigint, key string, value string, ts timestamp"
+        spark.createDataFrame([(0, k, None, value, dt.datetime(2026, 3, 2, 0, 0, second)) for k, value, second in rows], columns).coalesce(1) \
+            .write.parquet(f"{tmp_path}/topic_records{part}.parquet")
+
+    def run():
+        return streams.sliding_time_max_stream(spark, str(tmp_path), str(tmp_path / "work"))
+
+    def tallest(found):
+        return {(r.name, r.window_start.second): (r.window_end.second, r.offset, r.height) for r in found.collect()}
+
+    arrive("", [(1, "ann,30,170,f", 12), (1, "ann,30,170,f", 12), (2, "ann,30,165,f", 16), (3, "bob,40,180,m", 12), (4, "bob,40", 13)])
+    first = run()
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert first.count() == 5
+    assert tallest(first) == {("ann", 5): (15, 1, 170), ("ann", 10): (20, 1, 170), ("ann", 15): (25, 2, 165),
+                              ("bob", 5): (15, 3, 180), ("bob", 10): (20, 3, 180)}
+    arrive("_late", [(5, "ann,30,175,f", 17), (6, "bob,40,170,m", 12)])
+    second = run()
+    assert second.count() == 5
+    assert tallest(second) == tallest(first) | {("ann", 10): (20, 5, 175), ("ann", 15): (25, 5, 175)}

@@ -14,7 +14,7 @@ from tributary.functions.render import render_person
 from tributary.operators import records
 from tributary.operators.windows import KEEP, time_window_max
 from tributary.sources.tables import stream_table
-from tributary.streaming.runner import read_batches, run_until_drained, write_batch
+from tributary.streaming.runner import committed_batches, read_batches, run_until_drained, write_batch
 
 TOPIC_COLUMNS = ["partition", "offset", "key", "value", "ts"]
 
@@ -109,5 +109,8 @@ def revised_window_max(spark: SparkSession, recs: DataFrame, size: str, slide: s
     columns = ["window_end", *KEEP]
     rows = read_batches(spark, f"{folder}/revisions", "name string, window_start timestamp, window_end timestamp, partition int, "
                         "offset bigint, age int, height int, gender string, revision int")
+    if len(committed_batches(spark, f"{folder}/revisions")) < 2:
+        # A micro-batch holds each of its windows once, so a single one has nothing to replace.
+        return rows.drop("revision")
     latest = rows.groupBy("name", "window_start").agg(F.max_by(F.struct(*columns), "revision").alias("last"))
     return latest.select("name", "window_start", "last.*")
