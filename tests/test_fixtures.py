@@ -97,3 +97,17 @@ def test_scan_select_by_name(spark, small):
     read_table(spark, small, "text_lines").createOrReplaceTempView("lines_by_name")
     got = scan_select(spark, "lines_by_name", "line")
     assert got.columns == ["line"] and got.count() == read_table(spark, small, "text_lines").count()
+
+
+def test_previous_record_across_ranges_with_null_values_and_keys(spark):
+    from tributary.operators.alerts import with_previous
+
+    rows = [("a", -5, 1), ("a", -3, None), ("a", -1, 3), ("a", 2, 4), ("a", 6, None), ("a", 7, 5), ("b", 4, 8), ("c", -9, None), ("c", 9, 6),
+            (None, 1, 9), (None, 2, 9)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").repartition(3)
+    # Rows without a key are kept, but their numbers mean nothing.
+    found = {(r.k, r.o): (r.v, r.k and r._n, r.before) for r in with_previous(df, "k", ["o"], "v", "before").collect()}
+    assert found == {("a", -5): (1, 1, None), ("a", -3): (None, 2, 1), ("a", -1): (3, 3, None), ("a", 2): (4, 4, 3), ("a", 6): (None, 5, 4),
+                     ("a", 7): (5, 6, None), ("b", 4): (8, 1, None), ("c", -9): (None, 1, None), ("c", 9): (6, 2, None),
+                     (None, 1): (9, None, None), (None, 2): (9, None, None)}
+    assert with_previous(df.limit(0), "k", ["o"], "v", "before").count() == 0

@@ -28,3 +28,8 @@ def test_scan_reads_only_needed_columns(spark, small):
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     schemas = [line for line in formatted.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("key" not in s for s in schemas)
+
+
+def test_height_alerts_join_records_only_with_carried_totals(spark, small):
+    for job in (persons.keyed_state_alerts, persons.optional_state_alerts):
+        assert _plan(job(spark, small)).count("LeftOuter") == 1, job.__name__

keyed_state_alerts: find the previous height while numbering records

Symptom: keyed_state_alerts shuffled several times the size of the topic.
Evidence: all records were joined with themselves to find each previous one, and each side of that join shuffled them again to count them by range; 30 MB were written and 45 MB read for 260,000 records.
Fix: running_count can now return values of the key's previous row, taken within each range and carried from one range to the next like the counts. The carried table is aggregated before its shuffle, so whole records are shuffled once after copies are removed. A frequent name is still spread over the ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 603 s, shuffle 3.28 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 4657 -> 2624 s, shuffle 20.78 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 437 -> 436 MB; with hot keys, at 1 GB of input CPU 845 -> 557 s, shuffle 3.28 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -13,16 +13,13 @@ CHANGE_BIG = "your height change big,over the range of threshold"
 
 def with_previous(records: DataFrame, key: str, order: list[str], value: str, out: str,
                   bounds_from: DataFrame | None = None) -> DataFrame:
-    """Attach the previous record's ``value`` within ``key`` (null for the first).
+    """Attach the previous record's ``value`` within ``key`` (null for the first), and the record's number as ``_n``.
 
-    Records are numbered per key without a per-key window, then each is joined
-    with its predecessor on (key, number); the join key is unique per row, so a
-    hot key spreads over all tasks.
+    The previous record is found within ranges of ``order``, so a hot key
+    spreads over all tasks.  A record without a key has no previous one.
     """
-    numbered = running_count(records, [key], order, out="_n", bounds_from=bounds_from)
-    prev = numbered.select(F.col(key).alias("_pk"), (F.col("_n") + 1).alias("_pn"), F.col(value).alias(out))
-    joined = numbered.join(prev, (numbered[key] == prev["_pk"]) & (numbered["_n"] == prev["_pn"]), "left")
-    return joined.drop("_pk", "_pn")
+    numbered = running_count(records, [key], order, out="_n", bounds_from=bounds_from, previous={out: value})
+    return numbered.withColumn(out, F.when(F.col(key).isNotNull(), F.col(out)))
 
 
 def height_alerts(records: DataFrame, low: int = 175, high: int = 180, threshold: int = 10,

@@ -82,25 +82,32 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "running_count",
-                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+                  buckets: int | None = None, bounds_from: DataFrame | None = None,
+                  previous: dict[str, str] | None = None) -> DataFrame:
     """Number each row 1, 2, 3, ... within its key, in ``order`` (inclusive count).
 
-    Key columns must not be null.  The per-bucket sizes are aggregated from the
-    windowed rows, which are already partitioned by (key, bucket), so the
-    windowed rows are shuffled once and the carry table is small.
+    ``previous`` maps new columns to the columns whose value in the key's row
+    before they take (null for the first row).  Key columns must not be null.
+    The carry table is aggregated before its shuffle, so that whole rows are
+    shuffled once.
     """
+    previous = previous or {}
     staged = with_range_bucket(df, order[0], buckets, bounds_from)
+    last = {f"_last_{name}": F.max_by(col, F.struct(*order)) for name, col in previous.items()}
+    across = Window.partitionBy(*keys).orderBy(BUCKET)
+    carry = staged.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(name) for name, c in last.items()]).select(
+        *keys, BUCKET, F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        *[F.lag(name).over(across).alias(name) for name in last])
+
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     windowed = staged.withColumn("_local", F.row_number().over(local))
-    carry = (
-        windowed.groupBy(*keys, BUCKET).agg(F.max("_local").alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .drop("_n")
-    )
+    for name, col in previous.items():
+        windowed = windowed.withColumn(name, F.lag(col).over(local))
     joined = windowed.join(carry, keys + [BUCKET], "left")
+    for name in previous:
+        joined = joined.withColumn(name, F.when(F.col("_local") == 1, F.col(f"_last_{name}")).otherwise(F.col(name)))
     return joined.withColumn(out, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
-        "_before", "_local", BUCKET)
+        "_before", "_local", BUCKET, *last)
 
 
 def previous_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
